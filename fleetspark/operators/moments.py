@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetspark.session import ship_package
+
 _PARTIAL_SCHEMA = T.StructType([T.StructField("idx", T.IntegerType()), T.StructField("val", T.DoubleType())])
 
 
@@ -55,6 +57,7 @@ def pairwise_moments(df: DataFrame, cols: list[str], center: np.ndarray) -> dict
         flat = np.concatenate([n.ravel(), sa.ravel(), saa.ravel(), sab.ravel()])
         yield pd.DataFrame({"idx": np.arange(len(flat), dtype=np.int32), "val": flat})
 
+    ship_package(df.sparkSession)
     selected = df.select(*[F.col(x).cast("double").alias(x) for x in cols])
     total = _reduce(selected.mapInPandas(part, _PARTIAL_SCHEMA), 4 * k * k)
     n, sa, saa, sab = (total[i * k * k:(i + 1) * k * k].reshape(k, k) for i in range(4))
@@ -82,6 +85,7 @@ def gram(df: DataFrame, cols: list[str], center: np.ndarray | None = None) -> tu
         flat = np.concatenate([[count], s, g.ravel()])
         yield pd.DataFrame({"idx": np.arange(len(flat), dtype=np.int32), "val": flat})
 
+    ship_package(df.sparkSession)
     selected = df.select(*[F.col(x).cast("double").alias(x) for x in cols])
     total = _reduce(selected.mapInPandas(part, _PARTIAL_SCHEMA), 1 + k + k * k)
     return total[0], total[1:1 + k], total[1 + k:].reshape(k, k)

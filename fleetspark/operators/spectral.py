@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetspark.operators.labels import per_cycle_rows
+from fleetspark.session import ship_package
 
 
 # ---------------------------------------------------------------- kernels
@@ -93,6 +94,7 @@ def positive_spectrum(x: np.ndarray, step: int = 1):
 # ---------------------------------------------------------------- grouped jobs
 
 def _series_frame(df: DataFrame, cols: list[str], by: str, order: str, per_cycle: bool) -> DataFrame:
+    ship_package(df.sparkSession)
     base = per_cycle_rows(df, cols, by, order) if per_cycle else df
     return base.select(by, order, *cols)
 
@@ -112,9 +114,7 @@ def principal_reconstruction(df: DataFrame, cols: list[str], by: str = "unit_id"
         out = pd.DataFrame({by: pdf[by].to_numpy(), order: pdf[order].to_numpy()})
         for c, oc in zip(cols, out_cols):
             rec = principal_kernel(pdf[c].to_numpy(dtype=float), percent)
-            out[oc] = rec if rec is not None else np.nan
-            if rec is None:
-                out[oc] = None
+            out[oc] = rec if rec is not None else None
         return out.tail(1) if only_last else out
 
     return frame.groupBy(by).applyInPandas(run, schema)
@@ -257,13 +257,14 @@ def series_arrays(df: DataFrame, cols: list[str], by: str = "unit_id", order: st
     frame = _series_frame(df, cols, by, order, per_cycle)
     packed = frame.groupBy(by).agg(F.array_sort(F.collect_list(F.struct(order, *cols))).alias("_s"))
     return packed.select(by, F.size("_s").cast("long").alias("n"),
-                         *[F.transform("_s", lambda s, c=c: s[c]).alias(c) for c in cols])
+                         *[F.col("_s").getField(c).alias(c) for c in cols])
 
 
 def reconstruct_arrays(arrays: DataFrame, cols: list[str], by: str = "unit_id",
                        prefix: str = "principal_recon_") -> DataFrame:
     """Apply the array reconstruction through SQL, as a registered function."""
     spark = arrays.sparkSession
+    ship_package(spark)
     register_sql_functions(spark)
     exprs = ", ".join(f"principal_reconstruction({c}) AS {prefix}{c}" for c in cols)
     return arrays.selectExpr(by, "n", *[e.strip() for e in exprs.split(",")])

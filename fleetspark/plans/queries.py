@@ -166,7 +166,7 @@ def maintenance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_workdir(spark, "maintenance_report")
     report = operational.maintenance_report(load(spark, data_dir, "maintenance_actions"))
     sinks.write_csv(report, out)
-    return spark.read.schema(report.schema).option("header", True).csv(out)
+    return sinks.read_csv_export(spark, out, report.schema)
 
 
 def archive_maintenance_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +174,7 @@ def archive_maintenance_actions(spark: SparkSession, data_dir: str) -> DataFrame
     out = new_workdir(spark, "maintenance_backup")
     actions = load(spark, data_dir, "maintenance_actions")
     sinks.write_csv(operational.archive_older_than(actions, ARCHIVE_AS_OF), out)
-    return spark.read.schema(actions.schema).option("header", True).csv(out)
+    return sinks.read_csv_export(spark, out, actions.schema)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

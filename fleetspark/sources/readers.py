@@ -33,7 +33,8 @@ def read_truth(spark: SparkSession, path: str, unit_col: str = "unit_id") -> Dat
 
 def read_csv_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Headered CSV with quoting; a declared schema, or inference when none is given."""
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema:
         reader = reader.schema(schema)
     else:

@@ -17,10 +17,17 @@ def write_csv(df: DataFrame, path: str) -> str:
     Spark writes the header in every part file, including the empty part of
     an empty result, so a reader always finds the column names.
     """
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
+def read_csv_export(spark, path: str, schema) -> "DataFrame":
+    """Read back a headered CSV export written by ``write_csv``, values untouched."""
+    return (spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
 def write_json_records(df: DataFrame, path: str) -> str:
     """One JSON object per row (JSON Lines), nulls kept as JSON null."""
     df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
