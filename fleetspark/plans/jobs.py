@@ -15,3 +15,46 @@ def batch_reduce(spark: SparkSession, raw: DataFrame, path: str, table: str = "s
     reduced = read_catalog_table(spark, table).select(*REDUCED_COLUMNS)
     sinks.write_parquet(reduced, path)
     return spark.read.parquet(path)
+
+
+def predict_readings(spark: SparkSession, lines: DataFrame, model_path: str, out_path: str) -> DataFrame:
+    """Parse raw telemetry lines, reduce, denoise per unit and score every (unit, cycle).
+
+    Rejected lines are skipped. The prediction is rounded half to even and
+    not clamped; null when a feature is missing. Written as JSON records.
+    """
+    from pyspark.sql import functions as F
+
+    from fleetspark.functions.parsing import parse_lines
+    from fleetspark.operators import ml, models
+    from fleetspark.plans.modeling import per_cycle_features
+
+    model = models.load_model(model_path)
+    features = models.model_features(model)
+    readings = parse_lines(lines).select(*REDUCED_COLUMNS)
+    feats = per_cycle_features(readings)
+    complete = ml.complete_rows(feats, features)
+    scored = models.score_rul(model, complete).select("unit_id", "time_in_cycles", "rul")
+    out = (feats.select("unit_id", "time_in_cycles").join(scored, ["unit_id", "time_in_cycles"], "left"))
+    sinks.write_json_records(out, out_path)
+    return spark.read.schema("unit_id bigint, time_in_cycles bigint, rul bigint").json(out_path)
+
+
+def predict_latest(spark: SparkSession, changes: DataFrame, model_path: str, work: str) -> DataFrame:
+    """Merge the change log, store the denoised target, and score each unit's newest reading."""
+    from fleetspark.operators import labels, ml, models, spectral
+    from fleetspark.operators.changes import merge_changes
+    from fleetspark.schemas import SIGNAL_COLUMNS
+
+    model = models.load_model(model_path)
+    features = models.model_features(model)
+    target = merge_changes(changes)
+    denoised = spectral.principal_reconstruction(target, SIGNAL_COLUMNS, per_cycle=False)
+    sinks.write_parquet(denoised, f"{work}/denoised_target")
+    stored = spark.read.parquet(f"{work}/denoised_target")
+    last = labels.unit_last_cycle(stored).withColumnRenamed("last_cycle", "time_in_cycles")
+    newest = stored.join(last, ["unit_id", "time_in_cycles"], "inner")
+    scored = models.score_rul(model, ml.complete_rows(newest, features)).select("unit_id", "time_in_cycles", "rul")
+    out = newest.select("unit_id", "time_in_cycles").join(scored, ["unit_id", "time_in_cycles"], "left")
+    sinks.write_json_records(out, f"{work}/predictions")
+    return spark.read.schema("unit_id bigint, time_in_cycles bigint, rul bigint").json(f"{work}/predictions")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetspark.plans import queries
+from fleetspark.plans.catalog import find
 from fleetspark.plans.oracle import reference_sql
 from tests.compare import assert_same_rows
 
@@ -11,5 +11,5 @@ SQL = reference_sql()
 
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(spark, sf001, name):
-    df = getattr(queries, name)(spark, sf001)
+    df = find(name)(spark, sf001)
     assert_same_rows(df, SQL[name], sf001)
