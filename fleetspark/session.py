@@ -19,7 +19,7 @@ WORKDIR_CONF = "spark.fleetspark.workdir"
 
 
 def build_session(master: str = "local[*]", app: str = "fleetspark", shuffle_partitions: int = 8,
-                  extra: dict | None = None) -> SparkSession:
+                  extra: dict | None = None, driver_memory: str = "16g") -> SparkSession:
     """Create (or reuse) a session with the settings every job here assumes.
 
     Adaptive execution stays on so joins pick broadcast or sort-merge from
@@ -29,6 +29,7 @@ def build_session(master: str = "local[*]", app: str = "fleetspark", shuffle_par
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -87,10 +87,37 @@ def conform(df: DataFrame, landing: T.StructType) -> DataFrame:
     return df.select(*cols, ok.alias("_ok"), F.col("_file"))
 
 
+def read_staged(spark: SparkSession, files: list[str], landing_schema: T.StructType) -> DataFrame:
+    """Read staged files with their own schemas, conformed to the landing columns.
+
+    Files sharing a schema are read in one scan; unreadable files are skipped.
+    The result carries ``_file`` and the ``_ok`` flag of ``conform``.
+    """
+    groups: dict[str, list[str]] = {}
+    for f in files:
+        try:
+            schema = spark.read.parquet(f).schema
+        except Exception:
+            continue
+        groups.setdefault(schema.json(), []).append(f)
+    parts = []
+    for paths in groups.values():
+        frame = (spark.read.option("ignoreCorruptFiles", True).parquet(*paths)
+                 .select("*", F.col("_metadata.file_path").alias("_file")))
+        parts.append(conform(frame, landing_schema))
+    if not parts:
+        return spark.createDataFrame([], T.StructType(
+            landing_schema.fields + [T.StructField("_ok", T.BooleanType()), T.StructField("_file", T.StringType())]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def load_files(spark: SparkSession, source: DataFrame, landing_schema: T.StructType, landing_path: str,
                ledger: str, table: str, load_id: str, files: list[str], loaded_at: dt.datetime) -> DataFrame:
-    """Write the conforming rows of ``source`` (which carries ``_file``) as one load, then commit it."""
-    conformed = conform(source, landing_schema).persist()
+    """Write the valid rows of a conformed ``source`` as one load, then commit it in the ledger."""
+    conformed = source.persist()
     (conformed.where("_ok").drop("_ok", "_file").withColumn("load_id", F.lit(load_id))
      .write.mode("append").partitionBy("load_id").parquet(landing_path))
     per_file = conformed.groupBy("_file").agg(F.count_if("_ok").alias("row_count"),
@@ -119,8 +146,7 @@ def copy_into(spark: SparkSession, stage: str, glob: str, landing_schema: T.Stru
     todo = [f for f in staged_files(spark, stage, glob, pattern) if f not in done]
     if not todo:
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    source = (spark.read.option("ignoreCorruptFiles", True).parquet(*todo)
-              .select("*", F.col("_metadata.file_path").alias("_file")))
+    source = read_staged(spark, todo, landing_schema)
     return load_files(spark, source, landing_schema, landing_path, ledger, table, f"copy-{uuid.uuid4().hex}",
                       todo, loaded_at)
 
@@ -151,7 +177,7 @@ def auto_ingest(spark: SparkSession, stage: str, glob: str, source_schema: T.Str
         batch = batch.where(F.regexp_extract("_file", r"[^/]*$", 0).rlike(f"^(?:{regex})$"))
         files = sorted(r["_file"] for r in batch.select("_file").distinct().collect())
         if files:
-            load_files(spark, batch, landing_schema, landing_path, ledger, table, load_id, files,
+            load_files(spark, conform(batch, landing_schema), landing_schema, landing_path, ledger, table, load_id, files,
                        dt.datetime.now().replace(microsecond=0))
 
     stream = (spark.readStream.schema(source_schema).option("pathGlobFilter", glob)
