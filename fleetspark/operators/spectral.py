@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetspark.operators import spectral_long
 from fleetspark.operators.labels import per_cycle_rows
 from fleetspark.session import ship_package
 
@@ -93,6 +94,27 @@ def positive_spectrum(x: np.ndarray, step: int = 1):
 
 # ---------------------------------------------------------------- grouped jobs
 
+# A series longer than this many points is transformed by the distributed
+# path (``spectral_long``) instead of inside one grouped task.
+MAX_SERIES_POINTS = 1 << 20
+
+
+def split_by_length(frame: DataFrame, by: str, max_points: int):
+    """(short units' rows, long units' rows or None), by the number of points per unit.
+
+    The list of long units is bounded by rows / max_points.
+    """
+    counts = frame.groupBy(by).agg(F.count("*").alias("_n")).where(F.col("_n") > max_points)
+    long_units = [r[by] for r in counts.select(by).collect()]
+    if not long_units:
+        return frame, None
+    return frame.where(~F.col(by).isin(long_units)), frame.where(F.col(by).isin(long_units))
+
+
+def _last_only(df: DataFrame, by: str, order: str) -> DataFrame:
+    last = df.groupBy(by).agg(F.max(order).alias(order))
+    return df.join(last, [by, order], "left_semi")
+
 def _series_frame(df: DataFrame, cols: list[str], by: str, order: str, per_cycle: bool) -> DataFrame:
     ship_package(df.sparkSession)
     base = per_cycle_rows(df, cols, by, order) if per_cycle else df
@@ -102,9 +124,9 @@ def _series_frame(df: DataFrame, cols: list[str], by: str, order: str, per_cycle
 def principal_reconstruction(df: DataFrame, cols: list[str], by: str = "unit_id",
                              order: str = "time_in_cycles", percent: int = 30,
                              per_cycle: bool = True, only_last: bool = False,
-                             prefix: str = "principal_recon_") -> DataFrame:
+                             prefix: str = "principal_recon_", max_points: int = MAX_SERIES_POINTS) -> DataFrame:
     """Adds ``principal_recon_<col>`` per (unit, cycle); ``only_last`` keeps each unit's newest cycle."""
-    frame = _series_frame(df, cols, by, order, per_cycle)
+    frame, long_frame = split_by_length(_series_frame(df, cols, by, order, per_cycle), by, max_points)
     out_cols = [f"{prefix}{c}" for c in cols]
     schema = T.StructType([T.StructField(by, T.LongType()), T.StructField(order, T.LongType())]
                           + [T.StructField(c, T.DoubleType()) for c in out_cols])
@@ -117,14 +139,19 @@ def principal_reconstruction(df: DataFrame, cols: list[str], by: str = "unit_id"
             out[oc] = rec if rec is not None else None
         return out.tail(1) if only_last else out
 
-    return frame.groupBy(by).applyInPandas(run, schema)
+    out = frame.groupBy(by).applyInPandas(run, schema)
+    if long_frame is not None:
+        extra = spectral_long.principal(long_frame, cols, by, order, percent, prefix)
+        out = out.unionByName(_last_only(extra, by, order) if only_last else extra)
+    return out
 
 
 def peak_reconstruction(df: DataFrame, cols: list[str], by: str = "unit_id",
                         order: str = "time_in_cycles", mirror: str = "reference",
-                        per_cycle: bool = True, prefix: str = "peak_recon_") -> DataFrame:
+                        per_cycle: bool = True, prefix: str = "peak_recon_",
+                        max_points: int = MAX_SERIES_POINTS) -> DataFrame:
     """Adds ``peak_recon_<col>`` per (unit, cycle) from the spectral peaks of each series."""
-    frame = _series_frame(df, cols, by, order, per_cycle)
+    frame, long_frame = split_by_length(_series_frame(df, cols, by, order, per_cycle), by, max_points)
     out_cols = [f"{prefix}{c}" for c in cols]
     schema = T.StructType([T.StructField(by, T.LongType()), T.StructField(order, T.LongType())]
                           + [T.StructField(c, T.DoubleType()) for c in out_cols])
@@ -137,7 +164,10 @@ def peak_reconstruction(df: DataFrame, cols: list[str], by: str = "unit_id",
             out[oc] = rec if rec is not None else None
         return out
 
-    return frame.groupBy(by).applyInPandas(run, schema)
+    out = frame.groupBy(by).applyInPandas(run, schema)
+    if long_frame is not None:
+        out = out.unionByName(spectral_long.peak(long_frame, cols, by, order, mirror, prefix))
+    return out
 
 
 _SPECTRUM_SCHEMA = T.StructType([
@@ -148,8 +178,8 @@ _SPECTRUM_SCHEMA = T.StructType([
 
 
 def _spectrum_job(df: DataFrame, cols: list[str], by: str, order: str, step: int, per_cycle: bool,
-                  select) -> DataFrame:
-    frame = _series_frame(df, cols, by, order, per_cycle)
+                  select, frame: DataFrame | None = None) -> DataFrame:
+    frame = _series_frame(df, cols, by, order, per_cycle) if frame is None else frame
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="mergesort")
@@ -173,28 +203,51 @@ def _spectrum_job(df: DataFrame, cols: list[str], by: str, order: str, step: int
 
 
 def magnitude_spectrum(df: DataFrame, cols: list[str], by: str = "unit_id", order: str = "time_in_cycles",
-                       step: int = 1, per_cycle: bool = True) -> DataFrame:
+                       step: int = 1, per_cycle: bool = True, max_points: int = MAX_SERIES_POINTS) -> DataFrame:
     """Unscaled |X_k| at k = 1 .. (n - 1) div 2 per unit and column (null when the series has gaps)."""
+    frame, long_frame = split_by_length(_series_frame(df, cols, by, order, per_cycle), by, max_points)
+
     def select(n, bins, freqs, mags):
         return pd.DataFrame({"n": n, "bin": bins, "frequency": freqs, "magnitude": mags})
-    return _spectrum_job(df, cols, by, order, step, per_cycle, select)
+    out = _spectrum_job(df, cols, by, order, step, per_cycle, select, frame)
+    if long_frame is not None:
+        mags, _ = spectral_long.magnitudes(long_frame, cols, by, order, step)
+        out = out.unionByName(mags.select("unit_id", "sensor", "n", F.col("k").alias("bin"),
+                                          (F.col("k") / F.col("n")).alias("frequency"),
+                                          F.col("m").alias("magnitude")))
+    return out
 
 
 def spectrum_peaks(df: DataFrame, cols: list[str], by: str = "unit_id", order: str = "time_in_cycles",
-                   step: int = 1, per_cycle: bool = True) -> DataFrame:
+                   step: int = 1, per_cycle: bool = True, max_points: int = MAX_SERIES_POINTS) -> DataFrame:
     """Local maxima of each magnitude spectrum (end bins never count; flat runs once, at the middle)."""
+    frame, long_frame = split_by_length(_series_frame(df, cols, by, order, per_cycle), by, max_points)
+
     def select(n, bins, freqs, mags):
         if np.isnan(mags).any():
             return None
         idx = local_peaks(mags)
         return pd.DataFrame({"n": n, "bin": bins[idx], "frequency": freqs[idx], "magnitude": mags[idx]})
-    out = _spectrum_job(df, cols, by, order, step, per_cycle, select)
-    return out.select("unit_id", "sensor", "bin", "frequency", "magnitude")
+    out = _spectrum_job(df, cols, by, order, step, per_cycle, select, frame).select(
+        "unit_id", "sensor", "bin", "frequency", "magnitude")
+    if long_frame is not None:
+        mags, _ = spectral_long.magnitudes(long_frame, cols, by, order, step)
+        complete = mags.join(mags.where(F.col("m").isNull()).select("unit_id", "sensor").distinct(),
+                             ["unit_id", "sensor"], "left_anti")
+        peaks = spectral_long.peak_bins(complete.select("unit_id", "sensor", "k", "m"))
+        found = complete.join(peaks, ["unit_id", "sensor", "k"], "left_semi")
+        out = out.unionByName(found.select("unit_id", "sensor", F.col("k").alias("bin"),
+                                           (F.col("k") / F.col("n")).alias("frequency"),
+                                           F.col("m").alias("magnitude")))
+    return out
 
 
 def principal_frequencies(df: DataFrame, cols: list[str], by: str = "unit_id", order: str = "time_in_cycles",
-                          percent: int = 30, step: int = 1, per_cycle: bool = True) -> DataFrame:
+                          percent: int = 30, step: int = 1, per_cycle: bool = True,
+                          max_points: int = MAX_SERIES_POINTS) -> DataFrame:
     """The floor(percent * n / 100) strongest positive bins (rounded magnitudes, ties to smaller bin)."""
+    frame, long_frame = split_by_length(_series_frame(df, cols, by, order, per_cycle), by, max_points)
+
     def select(n, bins, freqs, mags):
         if np.isnan(mags).any():
             return None
@@ -203,7 +256,6 @@ def principal_frequencies(df: DataFrame, cols: list[str], by: str = "unit_id", o
         return pd.DataFrame({"n": n, "bin": bins[order_idx], "frequency": freqs[order_idx],
                              "magnitude": mags[order_idx], "rank": np.arange(1, m + 1)})
     schema_cols = ["unit_id", "sensor", "bin", "frequency", "magnitude"]
-    frame = _series_frame(df, cols, by, order, per_cycle)
     out_schema = T.StructType([T.StructField("unit_id", T.LongType()), T.StructField("sensor", T.StringType()),
                                T.StructField("n", T.LongType()), T.StructField("bin", T.LongType()),
                                T.StructField("frequency", T.DoubleType()),
@@ -227,7 +279,15 @@ def principal_frequencies(df: DataFrame, cols: list[str], by: str = "unit_id", o
             return pd.DataFrame({f.name: pd.Series(dtype="object") for f in out_schema.fields})
         return pd.concat(parts, ignore_index=True)
 
-    return frame.groupBy(by).applyInPandas(run, out_schema).select(*schema_cols, "rank")
+    out = frame.groupBy(by).applyInPandas(run, out_schema).select(*schema_cols, "rank")
+    if long_frame is not None:
+        _, spec = spectral_long.magnitudes(long_frame, cols, by, order, step)
+        top = spectral_long.top_bins(spec, percent, positive_only=True)
+        out = out.unionByName(top.select("unit_id", "sensor", F.col("k").alias("bin"),
+                                         (F.col("k") / F.col("n")).alias("frequency"),
+                                         F.sqrt(F.col("re") ** 2 + F.col("im") ** 2).alias("magnitude"),
+                                         (F.col("rank0") + 1).cast("int").alias("rank")))
+    return out
 
 
 # ---------------------------------------------------------------- array form, callable from SQL

@@ -1,0 +1,160 @@
+"""Spectral jobs for series above the single-task bound, fully distributed.
+
+Per-cycle rows of the long units are numbered within each unit (a global
+position minus the unit's first position), unpivoted to one row per (unit,
+sensor, t), and transformed with ``fft.dft``. Selecting the strongest bins,
+finding spectral peaks (including flat runs) and inverting are joins, sorts
+and grouped aggregates; no step gathers a whole series.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetspark.operators import fft
+from fleetspark.operators.ordering import with_global_position
+
+KEYS = ["unit_id", "sensor"]
+
+
+def _numbered(per_cycle: DataFrame, by: str, order: str) -> DataFrame:
+    ranked = with_global_position(per_cycle, [F.col(by).asc(), F.col(order).asc()], "_pos")
+    starts = ranked.groupBy(by).agg(F.min("_pos").alias("_start"), F.count("*").alias("n"))
+    return ranked.join(starts, by).withColumn("t", F.col("_pos") - F.col("_start")).drop("_pos", "_start")
+
+
+def _long_values(numbered: DataFrame, cols: list[str], by: str, order: str) -> DataFrame:
+    pairs = F.array(*[F.struct(F.lit(c).alias("sensor"), F.col(c).cast("double").alias("x")) for c in cols])
+    return numbered.select(F.col(by).alias("unit_id"), order, "t", "n", F.inline(pairs))
+
+
+def _missing(values: DataFrame) -> DataFrame:
+    return values.groupBy(*KEYS).agg(F.max(F.when(F.col("x").isNull() | F.isnan("x"), 1).otherwise(0))
+                                     .alias("_missing"))
+
+
+def spectra(values: DataFrame, lengths: list[int]) -> DataFrame:
+    """Full DFT (k = 0 .. n-1) of every complete series: (unit_id, sensor, n, k, re, im)."""
+    spark = values.sparkSession
+    complete = values.join(_missing(values).where("_missing = 0"), KEYS, "left_semi")
+    parts = []
+    for n in lengths:
+        series = complete.where(F.col("n") == n).select(*KEYS, "t", F.col("x").alias("re"), F.lit(0.0).alias("im"))
+        parts.append(fft.dft(spark, series, KEYS, n).withColumn("n", F.lit(n).cast("long")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _positions_in_series(df: DataFrame, order) -> DataFrame:
+    ranked = with_global_position(df, [F.col("unit_id").asc(), F.col("sensor").asc(), *order], "_pos")
+    starts = ranked.groupBy(*KEYS).agg(F.min("_pos").alias("_start"))
+    return ranked.join(starts, KEYS).withColumn("rank0", F.col("_pos") - F.col("_start")).drop("_pos", "_start")
+
+
+def top_bins(spec: DataFrame, percent: int, positive_only: bool) -> DataFrame:
+    """Bins kept by rank: floor(percent * n / 100) of them (rounded magnitude, then tie rules)."""
+    mag = F.bround(F.sqrt(F.col("re") ** 2 + F.col("im") ** 2), 6)
+    if positive_only:
+        rows = spec.where((F.col("k") >= 1) & (F.col("k") <= F.floor((F.col("n") - 1) / 2)))
+        order = [mag.desc(), F.col("k").asc()]
+    else:
+        rows = spec
+        order = [mag.desc(), F.least(F.col("k"), F.col("n") - F.col("k")).asc(), F.col("k").asc()]
+    ranked = _positions_in_series(rows, order)
+    return ranked.where(F.col("rank0") < F.floor(F.col("n") * percent / 100))
+
+
+def peak_bins(mags: DataFrame) -> DataFrame:
+    """Interior local maxima of (unit_id, sensor, k, m) in bin order; a flat run counts once, at its middle.
+
+    Runs of equal magnitude start where the value differs from the previous
+    bin (an equi-join on k - 1); runs are numbered in order with global
+    positions, and each run is compared with its neighbours by run number.
+    """
+    prev = mags.select(*KEYS, (F.col("k") + 1).alias("k"), F.col("m").alias("_prev"))
+    flagged = mags.join(prev, [*KEYS, "k"], "left")
+    starts = flagged.where(F.col("_prev").isNull() | (F.col("m") != F.col("_prev"))).select(*KEYS, "k", "m")
+    runs = _positions_in_series(starts, [F.col("k").asc()])
+    nxt = runs.select(*KEYS, (F.col("rank0") - 1).alias("rank0"), F.col("k").alias("_next_start"),
+                      F.col("m").alias("_next_m"))
+    before = runs.select(*KEYS, (F.col("rank0") + 1).alias("rank0"), F.col("m").alias("_prev_m"))
+    joined = runs.join(nxt, [*KEYS, "rank0"], "left").join(before, [*KEYS, "rank0"], "left")
+    peaks = joined.where(F.col("_next_m").isNotNull() & F.col("_prev_m").isNotNull()
+                         & (F.col("m") > F.col("_next_m")) & (F.col("m") > F.col("_prev_m")))
+    return peaks.select(*KEYS, F.floor((F.col("k") + F.col("_next_start") - 1) / 2).cast("long").alias("k"))
+
+
+def _inverted(values: DataFrame, kept: DataFrame, lengths: list[int]) -> DataFrame:
+    spark = values.sparkSession
+    parts = [fft.inverse_dft_real(spark, kept.where(F.col("n") == n).select(*KEYS, "k", "re", "im"), KEYS, n)
+             for n in lengths]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _pivot_back(values: DataFrame, inverted: DataFrame, value_expr, prefix: str, cols, by, order) -> DataFrame:
+    joined = values.join(_missing(values), KEYS).join(inverted, [*KEYS, "t"], "left")
+    v = F.when(F.col("_missing") == 1, F.lit(None).cast("double")).otherwise(value_expr)
+    rows = joined.select("unit_id", order, "sensor", v.alias("v"))
+    return (rows.groupBy(F.col("unit_id").alias(by), order).pivot("sensor", cols).agg(F.first("v"))
+            .select(by, order, *[F.col(c).alias(f"{prefix}{c}") for c in cols]))
+
+
+def prepare(per_cycle: DataFrame, cols: list[str], by: str, order: str, step: int = 1):
+    numbered = _numbered(per_cycle.select(by, order, *cols), by, order)
+    if step > 1:
+        numbered = (numbered.where(F.col("t") % step == 0).withColumn("t", (F.col("t") / step).cast("long"))
+                    .withColumn("n", F.floor((F.col("n") + step - 1) / step).cast("long")))
+    values = _long_values(numbered, cols, by, order)
+    lengths = sorted({r["n"] for r in numbered.select("n").distinct().collect()})
+    return values, lengths
+
+
+def principal(per_cycle: DataFrame, cols, by, order, percent, prefix) -> DataFrame:
+    values, lengths = prepare(per_cycle, cols, by, order)
+    kept = top_bins(spectra(values, lengths), percent, positive_only=False)
+    keep_none = F.floor(F.col("n") * percent / 100) == 0
+    value = F.when(keep_none, F.col("x")).otherwise(F.coalesce(F.col("value"), F.lit(0.0)))
+    return _pivot_back(values, _inverted(values, kept, lengths), value, prefix, cols, by, order)
+
+
+def magnitudes(per_cycle: DataFrame, cols, by, order, step: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Positive-bin magnitudes (null for series with gaps) and the full spectra."""
+    values, lengths = prepare(per_cycle, cols, by, order, step)
+    spec = spectra(values, lengths)
+    pos = spec.where((F.col("k") >= 1) & (F.col("k") <= F.floor((F.col("n") - 1) / 2)))
+    mags = pos.select(*KEYS, "n", "k", F.sqrt(F.col("re") ** 2 + F.col("im") ** 2).alias("m"))
+    missing_series = _missing(values).where("_missing = 1").join(
+        values.select(*KEYS, "n").distinct(), KEYS)
+    null_rows = [_bins_for(missing_series.where(F.col("n") == n), (n - 1) // 2) for n in lengths if n >= 3]
+    for part in null_rows:
+        mags = mags.unionByName(part.select(*KEYS, "n", "k", F.lit(None).cast("double").alias("m")))
+    return mags, spec
+
+
+def _bins_for(series: DataFrame, h: int) -> DataFrame:
+    # Bins 1..h for each listed series, by exploding a per-series sequence in chunks of 4096.
+    chunks = (h + 4095) // 4096
+    expanded = series.select(*KEYS, "n", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("_c"))
+    return expanded.select(*KEYS, "n", F.explode(F.sequence(F.col("_c") * 4096 + 1,
+                                                              F.least(F.col("_c") * 4096 + 4096, F.lit(h)))).alias("k"))
+
+
+def peak(per_cycle: DataFrame, cols, by, order, mirror, prefix) -> DataFrame:
+    values, lengths = prepare(per_cycle, cols, by, order)
+    spec = spectra(values, lengths)
+    half = spec.where(F.col("k") < F.floor(F.col("n") / 2)).select(
+        *KEYS, "k", F.sqrt(F.col("re") ** 2 + F.col("im") ** 2).alias("m"))
+    peaks = peak_bins(half)
+    at_peak = spec.join(peaks, [*KEYS, "k"], "left_semi")
+    twin = (F.col("n") - 1 - F.col("k")) if mirror == "reference" else F.pmod(F.col("n") - F.col("k"), F.col("n"))
+    mirrored = at_peak.select(*KEYS, "n", twin.alias("k"), "re", (-F.col("im")).alias("im"))
+    kept = at_peak.select(*KEYS, "n", "k", "re", "im").unionByName(mirrored)
+    value = F.coalesce(F.col("value"), F.lit(0.0))
+    return _pivot_back(values, _inverted(values, kept, lengths), value, prefix, cols, by, order)

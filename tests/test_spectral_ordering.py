@@ -109,3 +109,40 @@ def test_global_position_matches_python_sort(spark):
     assert [r["position"] for r in thin] == list(range(0, len(rows), 60))
     head = ordered_slice(df, order, 10, 5).orderBy("position").collect()
     assert [r["position"] for r in head] == list(range(5, 15))
+
+
+def _canon(df, keys):
+    rows = []
+    for r in df.collect():
+        d = r.asDict()
+        rows.append(tuple((k, None if v is None else (round(v, 6) if isinstance(v, float) else v))
+                          for k, v in sorted(d.items())))
+    return sorted(rows, key=lambda t: tuple(str(x) for x in t))
+
+
+def test_long_series_path_matches_grouped_path(spark):
+    rng = np.random.default_rng(21)
+    rows = []
+    for unit, n in ((1, 41), (2, 9), (3, 30)):
+        base = rng.normal(100, 2, n).round(2)
+        for c in range(n):
+            t50 = float(base[c]) + 1.0
+            if unit == 3 and c == 4:
+                t50 = float("nan")                  # a gap makes that series' outputs null
+            rows.append((unit, c + 1, float(base[c]), t50))
+    rows += [(1, 7, 50.0, 51.0)]                    # a cycle with two different rows: averaged
+    df = spark.createDataFrame(rows, "unit_id bigint, time_in_cycles bigint, t24 double, t50 double")
+    cols = ["t24", "t50"]
+    cases = [
+        (lambda mp: spectral.principal_reconstruction(df, cols, max_points=mp), None),
+        (lambda mp: spectral.principal_reconstruction(df, cols, only_last=True, max_points=mp), None),
+        (lambda mp: spectral.peak_reconstruction(df, cols, max_points=mp), None),
+        (lambda mp: spectral.magnitude_spectrum(df, cols, max_points=mp), None),
+        (lambda mp: spectral.magnitude_spectrum(df, cols, step=3, max_points=mp), None),
+        (lambda mp: spectral.spectrum_peaks(df, cols, max_points=mp), None),
+        (lambda mp: spectral.principal_frequencies(df, cols, max_points=mp), None),
+    ]
+    for build, _ in cases:
+        grouped = _canon(build(1 << 20), None)
+        distributed = _canon(build(8), None)
+        assert grouped == distributed
