@@ -62,3 +62,10 @@ def per_cycle_rows(df: DataFrame, value_cols: list[str], unit: str = "unit_id",
     distinct_rows = df.select(*distinct_cols).dropDuplicates()
     return (distinct_rows.groupBy(unit, cycle)
             .agg(*[F.avg(c).alias(c) for c in value_cols]))
+
+
+def drop_constant_sensors(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Drop the nominally constant columns that are present (26 reading columns become 18)."""
+    from fleetspark.schemas import CONSTANT_COLUMNS
+    drop = [c for c in (cols or CONSTANT_COLUMNS) if c in df.columns]
+    return df.drop(*drop)

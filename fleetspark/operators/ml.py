@@ -174,3 +174,11 @@ def rmse(df: DataFrame, label: str, prediction: str = "prediction", by: str | No
 
 def rmse_value(df: DataFrame, label: str, prediction: str = "prediction") -> float | None:
     return rmse(df, label, prediction).first()["rmse"]
+
+
+def assemble_features(df: DataFrame, label: str, exclude: list[str] | None = None, out: str = "features"):
+    """Every column except the label and ``exclude`` (the unit by default) as one vector column."""
+    from pyspark.ml.feature import VectorAssembler
+    skip = set([label] + (exclude if exclude is not None else ["unit_id"]))
+    inputs = [c for c in df.columns if c not in skip]
+    return VectorAssembler(inputCols=inputs, outputCol=out).transform(df), inputs

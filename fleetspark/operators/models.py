@@ -266,3 +266,96 @@ def model_features(model: PipelineModel) -> list[str]:
 def score_rul(model, df: DataFrame, name: str = "rul") -> DataFrame:
     """Integer remaining life: the prediction rounded half to even, not clamped."""
     return model.transform(df).withColumn(name, F.bround("prediction").cast("long"))
+
+
+# ------------------------------------------------------------ random search
+
+# Boosting search space: uniform draws within these inclusive ranges.
+BOOSTING_SPACE = {
+    "learning_rate": (0.01, 0.2),
+    "max_depth": (3, 10),
+    "min_rows_per_leaf": (1, 5),
+    "row_fraction": (0.6, 1.0),
+    "feature_fraction": (0.6, 1.0),
+    "min_gain": (0.0, 0.5),
+}
+
+
+def draw_candidates(n_iter: int, seed: int = 42, space: dict = BOOSTING_SPACE) -> list[dict]:
+    """Seeded uniform draws from the space (integers for depth and leaf size)."""
+    rng = np.random.default_rng(seed)
+    out = []
+    for i in range(n_iter):
+        c = {}
+        for name, (lo, hi) in space.items():
+            c[name] = int(rng.integers(lo, hi + 1)) if isinstance(lo, int) else float(rng.uniform(lo, hi))
+        c["candidate"] = i + 1
+        out.append(c)
+    return out
+
+
+def r2_value(df: DataFrame, label: str, prediction: str = "prediction") -> float | None:
+    row = df.agg(F.sum(F.pow(F.col(label) - F.col(prediction), 2)).alias("sse"),
+                 F.var_pop(label).alias("v"), F.count("*").alias("n")).first()
+    if not row["n"] or not row["v"]:
+        return None
+    return 1.0 - row["sse"] / (row["v"] * row["n"])
+
+
+def random_search(train: DataFrame, features: list[str], label: str, n_iter: int = 100, folds: int = 3,
+                  group_col: str = "unit_id", seed: int = 42, rounds: int = 100,
+                  parallelism: int = 8) -> DataFrame:
+    """Cross-validate seeded boosting candidates with folds that keep each group whole; rank by mean R^2.
+
+    Every (candidate, fold) fit is its own concurrent Spark job. MLlib's
+    minimum information gain stands in for the minimum split gain.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from fleetspark.operators.ml import row_uniform
+
+    spark = train.sparkSession
+    folded = train.withColumn("_fold", F.floor(row_uniform([group_col], seed) * folds).cast("int")).persist()
+    candidates = draw_candidates(n_iter, seed)
+
+    def run(task):
+        c, f = task
+        params = dict(maxIter=rounds, stepSize=c["learning_rate"], maxDepth=min(c["max_depth"], 30),
+                      minInstancesPerNode=c["min_rows_per_leaf"], subsamplingRate=c["row_fraction"],
+                      featureSubsetStrategy=str(c["feature_fraction"]), minInfoGain=c["min_gain"])
+        fit_rows = folded.where(F.col("_fold") != f)
+        model = boosted_trees(features, label, seed, **params).fit(fit_rows)
+        return (c["candidate"], f), r2_value(model.transform(folded.where(F.col("_fold") == f)), label)
+
+    tasks = [(c, f) for c in candidates for f in range(folds)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        scores = dict(pool.map(run, tasks))
+    folded.unpersist()
+    rows = []
+    for c in candidates:
+        vals = [scores[(c["candidate"], f)] for f in range(folds) if scores[(c["candidate"], f)] is not None]
+        rows.append((c["candidate"], c["learning_rate"], c["max_depth"], c["min_rows_per_leaf"], c["row_fraction"],
+                     c["feature_fraction"], c["min_gain"], float(np.mean(vals)) if vals else None))
+    ranked = sorted(rows, key=lambda r: (-(r[7] if r[7] is not None else -np.inf), r[0]))
+    rank = {r[0]: i + 1 for i, r in enumerate(ranked)}
+    return spark.createDataFrame(
+        [(*r, rank[r[0]]) for r in rows],
+        "candidate int, learning_rate double, max_depth int, min_rows_per_leaf int, row_fraction double, "
+        "feature_fraction double, min_gain double, mean_r2 double, rank int")
+
+
+def grid_search(kind: str, grid: dict[str, list], train: DataFrame, test: DataFrame, features: list[str],
+                label: str, folds: int = 5, fold_col: str = "fold", seed: int = 42,
+                parallelism: int = 8) -> list[dict]:
+    """Cross-validate every combination of the grid; the best has the lowest mean validation RMSE.
+
+    Returns one dict per combination with its parameters, the three RMSEs and ``is_best``.
+    """
+    import itertools
+    names = list(grid)
+    combos = [dict(zip(names, values)) for values in itertools.product(*[grid[n] for n in names])]
+    results = cross_validate_many([{"kind": kind, **c} for c in combos], train, test, features, label, folds,
+                                  fold_col, seed, parallelism)
+    best = min(range(len(combos)), key=lambda i: (results[i]["mean_validation_rmse"],
+                                                  tuple(combos[i][n] for n in names)))
+    return [{**c, **r, "is_best": i == best} for i, (c, r) in enumerate(zip(combos, results))]

@@ -219,3 +219,8 @@ def unit_life_summary(df: DataFrame, unit: str = "unit_id", cycle: str = "time_i
         F.count_if(F.col("_rows") > 1).alias("repeated_keys"))
         .withColumn("missing_cycles", F.col("last_cycle") - F.col("first_cycle") + 1 - F.col("n_cycles"))
         .select(unit, "first_cycle", "last_cycle", "n_rows", "n_cycles", "missing_cycles", "repeated_keys"))
+
+
+def row_count(df: DataFrame, name: str = "total_count") -> DataFrame:
+    """Total rows of a table, as a one-row frame."""
+    return df.agg(F.count("*").alias(name))

@@ -58,3 +58,15 @@ def predict_latest(spark: SparkSession, changes: DataFrame, model_path: str, wor
     out = newest.select("unit_id", "time_in_cycles").join(scored, ["unit_id", "time_in_cycles"], "left")
     sinks.write_json_records(out, f"{work}/predictions")
     return spark.read.schema("unit_id bigint, time_in_cycles bigint, rul bigint").json(f"{work}/predictions")
+
+
+def monitor_file(spark: SparkSession, path: str, rules=None) -> DataFrame:
+    """Every rule violation in a raw telemetry text file; no rows means no deviation."""
+    from fleetspark.operators.alerts import sensor_alerts
+    from fleetspark.sources.readers import read_sensor_text
+    return sensor_alerts(read_sensor_text(spark, path), ["unit_id", "time_in_cycles"], rules, with_message=True)
+
+
+def predict_file(spark: SparkSession, path: str, model_path: str, out_path: str) -> DataFrame:
+    """Predict remaining life for every (unit, cycle) of a raw telemetry text file; JSON records out."""
+    return predict_readings(spark, spark.read.text(path), model_path, out_path)

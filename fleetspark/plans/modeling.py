@@ -170,13 +170,11 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees at three learning rates; the winner has the lowest mean validation RMSE."""
     train = _folded_train(spark, data_dir)
     test = test_rows(spark, data_dir).persist()
-    rates = (0.001, 0.01, 0.1)
-    results = models.cross_validate_many([{"kind": "boosted_trees", "stepSize": r} for r in rates],
-                                         train, test, FEATURE_COLUMNS, "rul", parallelism=15)
-    rows = [[rate, r["mean_train_rmse"], r["mean_validation_rmse"], r["test_rmse"]]
-            for rate, r in zip(rates, results)]
-    best = min(range(len(rows)), key=lambda i: (rows[i][2], rows[i][0]))
-    return spark.createDataFrame([(*r, i == best) for i, r in enumerate(rows)],
+    results = models.grid_search("boosted_trees", {"stepSize": [0.001, 0.01, 0.1]}, train, test,
+                                 FEATURE_COLUMNS, "rul", parallelism=15)
+    rows = [(r["stepSize"], r["mean_train_rmse"], r["mean_validation_rmse"], r["test_rmse"], r["is_best"])
+            for r in results]
+    return spark.createDataFrame(rows,
                                  "learning_rate double, mean_train_rmse double, mean_validation_rmse double, "
                                  "test_rmse double, is_best boolean")
 
@@ -300,3 +298,12 @@ def open_unit_rul_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("unit_id", F.col("time_in_cycles").alias("last_cycle"), F.col("rul").alias("true_rul"),
                     "predicted_rul", (F.col("predicted_rul") - F.col("rul")).alias("error"),
                     F.coalesce("alert_rows", F.lit(0)).cast("long").alias("alert_rows")))
+
+
+def random_search(spark: SparkSession, data_dir: str, n_iter: int = 100, rounds: int = 100) -> DataFrame:
+    """Seeded random search over boosting settings, unit-grouped three-fold, ranked by mean R^2.
+
+    With the defaults this is 300 boosted-tree fits of 100 rounds each.
+    """
+    return models.random_search(train_rows(spark, data_dir), FEATURE_COLUMNS, "rul", n_iter=n_iter, folds=3,
+                                seed=SEED, rounds=rounds)

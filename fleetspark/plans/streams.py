@@ -21,7 +21,7 @@ from fleetspark.streaming import alerts as stream_alerting
 from fleetspark.streaming.latest import stream_latest_per_unit as run_latest
 from fleetspark.streaming.merge import stream_merge
 from fleetspark.streaming.messages import land_messages as run_landing
-from fleetspark.streaming.messages import message_stream, publishable
+from fleetspark.streaming.messages import message_stream, publishable, read_sensor_stream
 from fleetspark.streaming.versioned import VersionedTable
 
 LANDING_TABLE = "landing"
@@ -67,7 +67,7 @@ def stream_sensor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed readings streamed through the rule checks into checkpointed Parquet."""
     work = new_workdir(spark, "stream_alerts")
     landed = landed_readings(spark, data_dir, work)
-    stream = spark.readStream.schema(READING_SCHEMA).option("header", True).csv(landed)
+    stream = read_sensor_stream(spark, landed)
     _await(stream_alerting.stream_alerts(stream, f"{work}/alerts", f"{work}/alerts_checkpoint", available_now=True))
     return spark.read.parquet(f"{work}/alerts")
 

@@ -69,3 +69,10 @@ def quarantine_messages(stream: DataFrame, path: str, checkpoint: str, available
     writer = (rejects.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
     return writer.start(path)
+
+
+def read_sensor_stream(spark: SparkSession, path: str) -> DataFrame:
+    """New headered CSV reading files in a folder, against the 26-column schema (names matched ignoring case)."""
+    from fleetspark.schemas import READING_SCHEMA
+    return (spark.readStream.schema(READING_SCHEMA).option("header", True)
+            .option("enforceSchema", True).csv(path))

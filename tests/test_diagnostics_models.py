@@ -136,3 +136,16 @@ def test_saved_model_predicts_identically(spark, planted, tmp_path):
     assert a == b
     rounded = models.score_rul(again, df).select("prediction", "rul").collect()
     assert all(r["rul"] == round(r["prediction"]) for r in rounded)
+
+
+def test_random_search_small(spark, planted):
+    df, _, _ = planted
+    out = models.random_search(df, ["x1", "x2", "x3"], "y", n_iter=3, folds=3, rounds=3, parallelism=4).collect()
+    assert sorted(r["candidate"] for r in out) == [1, 2, 3]
+    assert sorted(r["rank"] for r in out) == [1, 2, 3]
+    best = min(out, key=lambda r: r["rank"])
+    assert best["mean_r2"] == max(r["mean_r2"] for r in out)
+    for r in out:
+        assert 0.01 <= r["learning_rate"] <= 0.2 and 3 <= r["max_depth"] <= 10 and 0.6 <= r["row_fraction"] <= 1
+    again = models.draw_candidates(3, 42)
+    assert [c["learning_rate"] for c in again] == [r["learning_rate"] for r in sorted(out, key=lambda r: r["candidate"])]

@@ -142,3 +142,15 @@ def test_copy_into_rules(spark, tmp_path):
         (1, 2, 3.5, None), (1, 3, 4.5, None)]
     history = ingest.load_history(ingest.read_ledger(spark, ledger), "landing", 2, dt.datetime.now())
     assert history.count() == 2
+
+
+def test_file_jobs_round_trip(spark, tmp_path):
+    from fleetspark.plans import jobs
+    from fleetspark.sources.readers import read_truth
+    raw = tmp_path / "raw.txt"
+    raw.write_text(_reading_line(1, 1) + "  \n" + _reading_line(1, 2, t2=519.67) + "\n\n" + _reading_line(2, 1))
+    alerts = jobs.monitor_file(spark, str(raw)).collect()
+    assert [(r["unit_id"], r["time_in_cycles"], r["sensor"]) for r in alerts] == [(1, 2, "t2")]
+    truth = tmp_path / "truth.txt"
+    truth.write_text("112 \n98 \n69 ")
+    assert sorted(tuple(r) for r in read_truth(spark, str(truth)).collect()) == [(1, 112), (2, 98), (3, 69)]
