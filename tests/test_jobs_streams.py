@@ -147,8 +147,11 @@ def test_copy_into_rules(spark, tmp_path):
 def test_file_jobs_round_trip(spark, tmp_path):
     from fleetspark.plans import jobs
     from fleetspark.sources.readers import read_truth
+    clean = ("{u} {c} 0.0023 0.0003 100.0 {t2} 642.58 1581.22 1398.91 14.62 21.61 554.42 2388.08 9056.40 "
+             "1.3 47.23 521.79 2388.06 8130.11 8.4024 0.03 393 2388 100.0 38.81 23.3552")
     raw = tmp_path / "raw.txt"
-    raw.write_text(_reading_line(1, 1) + "  \n" + _reading_line(1, 2, t2=519.67) + "\n\n" + _reading_line(2, 1))
+    raw.write_text(clean.format(u=1, c=1, t2=518.67) + "  \n" + clean.format(u=1, c=2, t2=519.67) + "\n\n"
+                   + clean.format(u=2, c=1, t2=518.67))
     alerts = jobs.monitor_file(spark, str(raw)).collect()
     assert [(r["unit_id"], r["time_in_cycles"], r["sensor"]) for r in alerts] == [(1, 2, "t2")]
     truth = tmp_path / "truth.txt"
