@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from fleetspark.schemas import KEY_COLUMNS, READING_COLUMNS
 
-PLAIN_DECIMAL = r"^[+-]?[0-9]+([.][0-9]+)?$"
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 
 
 def trimmed(value: Column) -> Column:
@@ -23,21 +21,30 @@ def trimmed(value: Column) -> Column:
     return F.regexp_replace(value, r"^\s+|\s+$", "")
 
 
+# A field reading "nan" in any letter case.
+NAN_TOKEN = r"(?i)(?<=^| )nan(?= |$)"
+# A field that is neither "NaN" nor a plain decimal: optional sign, digits, optional point and digits.
+BAD_TOKEN = r"(?<=^| )(?!NaN(?= |$))(?![+-]?[0-9]+(?:[.][0-9]+)?(?= |$))[^ ]+"
+
+
+def normalized(trimmed_value: Column) -> Column:
+    """The line with "nan" fields written as "NaN" and every other non-decimal field emptied.
+
+    After this, each field is a plain decimal, "NaN" or empty, so a plain
+    ``try_cast`` per field gives the reading (null when empty).
+    """
+    return F.regexp_replace(F.regexp_replace(trimmed_value, NAN_TOKEN, "NaN"), BAD_TOKEN, "")
+
+
 def _double_field(field: Column) -> Column:
-    return (F.when(F.lower(field) == "nan", F.lit(float("nan")))
-            .when(field.rlike(PLAIN_DECIMAL), field.cast("double")))
+    return field.try_cast("double")
 
 
 def _long_field(field: Column) -> Column:
-    # A key must be a whole number; "31.0" is accepted as 31, "31.5" is not a key.
-    as_double = F.when(field.rlike(PLAIN_DECIMAL), field.cast("double"))
-    return F.when(field.rlike(PLAIN_INTEGER), field.try_cast("long")).when(
-        as_double == F.floor(as_double), as_double.cast("long"))
+    return field.try_cast("long")
 
 
-def parsed_fields(value: Column) -> list[Column]:
-    """The 26 reading columns parsed from a raw line, in order."""
-    parts = F.split(trimmed(value), " ")
+def _field_exprs(parts: Column) -> list[Column]:
     out = []
     for i, name in enumerate(READING_COLUMNS):
         field = F.get(parts, i)
@@ -46,27 +53,48 @@ def parsed_fields(value: Column) -> list[Column]:
     return out
 
 
+def parsed_fields(value: Column) -> list[Column]:
+    """The 26 reading columns parsed from a raw line, in order."""
+    return _field_exprs(F.split(normalized(trimmed(value)), " "))
+
+
 def reject_reason(value: Column) -> Column:
     """'empty', 'bad_key' or null (accepted) for a raw line."""
     t = trimmed(value)
-    parts = F.split(t, " ")
+    return _reason(t, value.isNull(), F.split(normalized(t), " "))
+
+
+def _reason(trimmed_value: Column, is_null: Column, parts: Column) -> Column:
     unit = _long_field(F.get(parts, 0))
     cycle = _long_field(F.get(parts, 1))
-    return (F.when(value.isNull() | (F.length(t) == 0), F.lit("empty"))
+    return (F.when(is_null | (F.length(trimmed_value) == 0), F.lit("empty"))
             .when(unit.isNull() | cycle.isNull(), F.lit("bad_key")))
 
 
+def _split_once(df: DataFrame, value_col: str, keep: list[str]) -> DataFrame:
+    # Trim, normalise and split each line once; the field expressions read the array.
+    t = trimmed(F.col(value_col))
+    return df.select(*[F.col(c) for c in keep], F.col(value_col).alias("_value"), t.alias("_trimmed"),
+                     F.split(normalized(t), " ").alias("_parts"))
+
+
 def parse_lines(df: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Accepted lines as readings (26 columns, plus any ``keep`` columns first)."""
     keep = keep or []
-    reason = reject_reason(F.col(value_col))
-    return (df.where(reason.isNull())
-            .select(*[F.col(c) for c in keep], *parsed_fields(F.col(value_col))))
+    staged = _split_once(df, value_col, keep)
+    fields = _field_exprs(F.col("_parts"))
+    accepted = (F.col("_value").isNotNull() & (F.length("_trimmed") > 0)
+                & _long_field(F.get("_parts", 0)).isNotNull() & _long_field(F.get("_parts", 1)).isNotNull())
+    # A zero-or-one element array expanded by a generator: the generator reads the split array the
+    # projection below computed once, instead of a pushed-down filter repeating the whole parse.
+    rows = F.array_compact(F.array(F.when(accepted, F.struct(*[F.col(c) for c in keep], *fields))))
+    return staged.select(F.inline(rows))
 
 
 def rejected_lines(df: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Rejected lines with the untouched value and the reason."""
     keep = keep or []
-    return (df.select(*[F.col(c) for c in keep], F.col(value_col),
-                      reject_reason(F.col(value_col)).alias("reason"))
+    staged = _split_once(df, value_col, keep)
+    reason = _reason(F.col("_trimmed"), F.col("_value").isNull(), F.col("_parts"))
+    return (staged.select(*[F.col(c) for c in keep], F.col("_value").alias(value_col), reason.alias("reason"))
             .where(F.col("reason").isNotNull()))

@@ -96,3 +96,18 @@ def test_alert_plan_has_no_python(spark):
     for out in (alert_summary(df), sensor_alerts(df, ["unit_id"])):
         plan = out._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_plain_decimal_fields(spark):
+    from fleetspark.functions.parsing import normalized
+    cases = {"12": 12.0, "-3.5": -3.5, "+0.25": 0.25, "007": 7.0, "1e5": None, "5.": None, ".5": None,
+             "-.5": None, "1.2.3": None, "Infinity": None, "1.0d": None, "+": None, "": None, "5-3": None,
+             "NAN": "nan", "nan": "nan", "ERR": None, "-0.5": -0.5}
+    df = spark.createDataFrame([(k,) for k in cases], "f string")
+    parsed = normalized(F.col("f")).try_cast("double")
+    got = {r["f"]: r["v"] for r in df.select("f", parsed.alias("v")).collect()}
+    for k, expected in cases.items():
+        if expected == "nan":
+            assert got[k] != got[k], k
+        else:
+            assert got[k] == expected, k
