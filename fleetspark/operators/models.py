@@ -117,14 +117,31 @@ class SupportVectorModel:
         return df.mapInPandas(run, schema)
 
 
+def _svr_loss_parts(r: np.ndarray, epsilon: float, delta: float):
+    """Smoothed epsilon-insensitive loss: 0 inside the tube, quadratic for ``delta`` past it, then linear.
+
+    Returns (loss, derivative, second derivative) per residual.
+    """
+    excess = np.abs(r) - epsilon
+    sign = np.sign(r)
+    loss = np.where(excess <= 0, 0.0, np.where(excess <= delta, excess ** 2 / (2 * delta), excess - delta / 2))
+    deriv = np.where(excess <= 0, 0.0, np.where(excess <= delta, excess / delta, 1.0)) * sign
+    curv = np.where((excess > 0) & (excess <= delta), 1.0 / delta, 0.0)
+    return loss, deriv, curv
+
+
 def support_vector_regression(train: DataFrame, features: list[str], label: str, c: float = 500.0,
                               gamma: float = 0.01, epsilon: float = 2.0, components: int = 300,
-                              seed: int = 42, max_iter: int = 30, tol: float = 1e-6) -> SupportVectorModel:
-    """Minimise 0.5 |w|^2 + C sum max(0, |y - f(x)| - eps)^2 over random Fourier features.
-
-    Features are standardised with the train means and population deviations.
-    Each Newton step sums the active rows' gradient and Hessian per task
-    ((D+1)^2 numbers per task), so the driver holds only D+1 weights.
+                              seed: int = 42, max_iter: int = 30, delta: float = 1.0,
+                              tol: float = 1e-6) -> SupportVectorModel:
+    """Minimise 0.5 |w|^2 + C sum loss_eps(y - f(x)) over random Fourier features of an RBF kernel.
+
+    The loss is the epsilon-insensitive absolute loss, smoothed to a quadratic
+    over a band of width ``delta`` past the tube so Newton steps apply; each row
+    pulls with at most C. Features are standardised with the train means and
+    population deviations. Each iteration sums the loss, gradient and Hessian
+    per task ((D+1)^2 numbers per task) and backtracks on the objective, so the
+    driver holds only the D+1 weights.
     """
     ship_package(train.sparkSession)
     stats = train.agg(*[F.avg(f).alias(f"m{i}") for i, f in enumerate(features)],
@@ -139,35 +156,54 @@ def support_vector_regression(train: DataFrame, features: list[str], label: str,
     model = SupportVectorModel(features, means, sds, w_rff, b_rff, np.zeros(dim))
     data = train.select(*features, F.col(label).cast("double").alias("_y")).persist()
     reg = np.eye(dim)
-    reg[-1, -1] = 1e-8  # the bias is not penalised
-    for _ in range(max_iter):
-        weights = model.weights.copy()
+    reg[-1, -1] = 0.0  # the bias is not penalised
 
-        def part(batches, weights=weights):
+    def evaluate(weights, second_order: bool):
+        def part(batches):
             grad = np.zeros(dim)
-            hess = np.zeros((dim, dim))
+            hess = np.zeros((dim, dim)) if second_order else None
             loss = 0.0
             for pdf in batches:
                 phi = model._phi(pdf)
                 r = pdf["_y"].to_numpy(dtype=float) - phi @ weights
-                excess = np.abs(r) - epsilon
-                act = excess > 0
-                if act.any():
-                    pa = phi[act]
-                    s = np.sign(r[act]) * excess[act]
-                    grad -= 2.0 * c * (pa.T @ s)
-                    hess += 2.0 * c * (pa.T @ pa)
-                    loss += c * float(np.sum(excess[act] ** 2))
-            flat = np.concatenate([[loss], grad, hess.ravel()])
+                lv, dv, cv = _svr_loss_parts(r, epsilon, delta)
+                loss += float(lv.sum())
+                grad -= phi.T @ dv
+                if second_order:
+                    active = cv > 0
+                    if active.any():
+                        pa = phi[active]
+                        hess += (pa * cv[active, None]).T @ pa
+            parts = [[loss], grad] + ([hess.ravel()] if second_order else [])
+            flat = np.concatenate(parts)
             yield pd.DataFrame({"idx": np.arange(len(flat), dtype=np.int32), "val": flat})
 
-        total = _reduce(data.mapInPandas(part, _PARTIAL_SCHEMA), 1 + dim + dim * dim)
-        grad = total[1:1 + dim] + reg @ weights
-        hess = total[1 + dim:].reshape(dim, dim) + reg
-        step = np.linalg.solve(hess, grad)
-        model.weights = weights - step
-        if np.linalg.norm(step) <= tol * max(1.0, np.linalg.norm(model.weights)):
+        size = 1 + dim + (dim * dim if second_order else 0)
+        total = _reduce(data.mapInPandas(part, _PARTIAL_SCHEMA), size)
+        obj = 0.5 * weights @ reg @ weights + c * total[0]
+        grad = reg @ weights + c * total[1:1 + dim]
+        hess = reg + c * total[1 + dim:].reshape(dim, dim) if second_order else None
+        return obj, grad, hess
+
+    weights = model.weights
+    for _ in range(max_iter):
+        obj, grad, hess = evaluate(weights, True)
+        # A tiny ridge keeps the system solvable when few rows sit in the quadratic band.
+        step = np.linalg.solve(hess + 1e-6 * np.eye(dim), grad)
+        alpha, accepted = 1.0, False
+        for _ in range(20):
+            candidate = weights - alpha * step
+            new_obj, _, _ = evaluate(candidate, False)
+            if new_obj <= obj - 1e-4 * alpha * float(grad @ step):
+                accepted = True
+                break
+            alpha /= 2
+        if not accepted:
+            break
+        weights = candidate
+        if obj - new_obj <= tol * max(1.0, abs(obj)):
             break
+    model.weights = weights
     data.unpersist()
     return model
 
