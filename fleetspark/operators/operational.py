@@ -71,3 +71,34 @@ def orphan_references(tables: dict[str, DataFrame], references) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def engine_service_history(actions: DataFrame, orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Per engine: maintenance actions, latest action date, orders and their total, shipments.
+
+    Each fact table is aggregated by engine first (partial aggregation before
+    the shuffle), then the three small per-engine tables are outer-joined, so
+    a heavily serviced engine never concentrates raw rows in one task. Engines
+    with no row in a table get zero counts there; null engine ids form a group.
+    """
+    a = actions.groupBy("engine_id").agg(F.count("*").alias("maintenance_actions"),
+                                         F.max("date").alias("last_maintenance_date"))
+    o = orders.groupBy("engine_id").agg(F.count("*").alias("orders"),
+                                        F.sum("order_amount").cast("decimal(28,2)").alias("order_amount"))
+    s = shipments.groupBy("engine_id").agg(F.count("*").alias("shipments"))
+    joined = (a.join(o, a["engine_id"].eqNullSafe(o["engine_id"]), "full_outer")
+              .select(F.coalesce(a["engine_id"], o["engine_id"]).alias("engine_id"), "maintenance_actions",
+                      "last_maintenance_date", "orders", "order_amount"))
+    joined = (joined.join(s, joined["engine_id"].eqNullSafe(s["engine_id"]), "full_outer")
+              .select(F.coalesce(joined["engine_id"], s["engine_id"]).alias("engine_id"), "maintenance_actions",
+                      "last_maintenance_date", "orders", "order_amount", "shipments"))
+    return joined.select("engine_id", F.coalesce("maintenance_actions", F.lit(0)).alias("maintenance_actions"),
+                         "last_maintenance_date", F.coalesce("orders", F.lit(0)).alias("orders"), "order_amount",
+                         F.coalesce("shipments", F.lit(0)).alias("shipments"))
+
+
+def technician_workload(actions: DataFrame) -> DataFrame:
+    """Per technician: actions, distinct engines serviced, first and last action date."""
+    return (actions.groupBy("technician_id")
+            .agg(F.count("*").alias("actions"), F.count_distinct("engine_id").alias("engines"),
+                 F.min("date").alias("first_action_date"), F.max("date").alias("last_action_date")))

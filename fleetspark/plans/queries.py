@@ -261,3 +261,12 @@ def principal_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconstruct_sensor_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     arrays = spectral.series_arrays(_readings(spark, data_dir), SIGNAL_COLUMNS)
     return spectral.reconstruct_arrays(arrays, SIGNAL_COLUMNS)
+
+
+def engine_service_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operational.engine_service_history(load(spark, data_dir, "maintenance_actions"),
+                                              load(spark, data_dir, "engine_orders"), load(spark, data_dir, "shipments"))
+
+
+def technician_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operational.technician_workload(load(spark, data_dir, "maintenance_actions"))
