@@ -9,7 +9,6 @@ and grouped aggregates; no step gathers a whole series.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

@@ -23,7 +23,6 @@ def predict_readings(spark: SparkSession, lines: DataFrame, model_path: str, out
     Rejected lines are skipped. The prediction is rounded half to even and
     not clamped; null when a feature is missing. Written as JSON records.
     """
-    from pyspark.sql import functions as F
 
     from fleetspark.functions.parsing import parse_lines
     from fleetspark.operators import ml, models

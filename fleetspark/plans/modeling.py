@@ -7,8 +7,6 @@ Rows missing any feature are left out; repeated rows count each time.
 
 from __future__ import annotations
 
-import json
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +15,6 @@ from fleetspark.operators import diagnostics, labels, ml, models, ordering, spec
 from fleetspark.operators.alerts import alert_rows_per_unit
 from fleetspark.schemas import FEATURE_COLUMNS, READING_COLUMNS, REDUCED_COLUMNS, SIGNAL_COLUMNS
 from fleetspark.session import new_workdir
-from fleetspark.sources import sinks
 from fleetspark.sources.tables import load
 
 SEED = 42

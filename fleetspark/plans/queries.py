@@ -13,10 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.functions.parsing import parse_lines, rejected_lines, trimmed
+from fleetspark.functions.parsing import parse_lines, rejected_lines
 from fleetspark.operators import alerts, changes, labels, operational, ordering, profile, quality, spectral
-from fleetspark.schemas import (CONSTANT_COLUMNS, LOAD_ORDER, OPERATIONAL_SCHEMAS, READING_COLUMNS,
-                                REDUCED_COLUMNS, REFERENCES, SIGNAL_COLUMNS)
+from fleetspark.schemas import LOAD_ORDER, READING_COLUMNS, REDUCED_COLUMNS, REFERENCES, SIGNAL_COLUMNS
 from fleetspark.session import new_workdir
 from fleetspark.sources import sinks
 from fleetspark.sources.tables import load

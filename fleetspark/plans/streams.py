@@ -10,9 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetspark.functions.parsing import parse_lines
 from fleetspark.schemas import READING_SCHEMA, REDUCED_SCHEMA
 from fleetspark.session import new_workdir
 from fleetspark.sources import ingest

@@ -11,7 +11,6 @@ Spark runs no batch when no new changes have arrived.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetspark.operators.changes import merge_changes
 from fleetspark.schemas import KEY_COLUMNS, REDUCED_SCHEMA

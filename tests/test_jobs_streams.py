@@ -4,8 +4,6 @@ import datetime as dt
 import json
 import os
 
-import pytest
-from pyspark.sql import functions as F
 
 from fleetspark.operators import changes, operational, quality
 from fleetspark.schemas import READING_COLUMNS, REDUCED_SCHEMA, REDUCED_VALUE_COLUMNS
