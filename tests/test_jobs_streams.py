@@ -155,3 +155,22 @@ def test_file_jobs_round_trip(spark, tmp_path):
     truth = tmp_path / "truth.txt"
     truth.write_text("112 \n98 \n69 ")
     assert sorted(tuple(r) for r in read_truth(spark, str(truth)).collect()) == [(1, 112), (2, 98), (3, 69)]
+
+
+def test_csv_and_json_round_trips(spark, tmp_path):
+    from fleetspark.sources.readers import read_csv_table
+    src = tmp_path / "products.csv"
+    # Made-up catalogue rows: a quoted comma, non-ASCII text and a trailing space.
+    src.write_text('product_id,product_type,manufacturer_name,location,contact_info\n'
+                   '1,Valve,"Aero, Ltd",Zürich ,x@example.test\n2,Seal,Rosçar,Leeds,\n', encoding="utf-8")
+    df = read_csv_table(spark, str(src), "product_id bigint, product_type string, manufacturer_name string, "
+                                         "location string, contact_info string")
+    rows = sorted(df.collect())
+    assert rows[0]["manufacturer_name"] == "Aero, Ltd" and rows[0]["location"] == "Zürich "
+    assert rows[1]["contact_info"] is None
+    out = str(tmp_path / "json")
+    sinks.write_json_records(df, out)
+    back = [json.loads(line) for f in sorted(os.listdir(out)) if f.endswith(".json")
+            for line in open(os.path.join(out, f), encoding="utf-8")]
+    assert sorted(r["product_id"] for r in back) == [1, 2]
+    assert any(r["contact_info"] is None and "contact_info" in r for r in back)
