@@ -1,4 +1,6 @@
-"""Every query with reference SQL returns the same rows as DuckDB at sf0.01."""
+"""Every query with reference SQL returns the same rows as DuckDB, at sf0.01 and on the odd tables."""
+
+import os
 
 import pytest
 
@@ -9,7 +11,8 @@ from tests.compare import assert_same_rows
 SQL = reference_sql()
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, sf001, name):
-    df = find(name)(spark, sf001)
-    assert_same_rows(df, SQL[name], sf001)
+def test_matches_reference_sql(spark, data_root, tables, name):
+    folder = os.path.join(data_root, tables)
+    assert_same_rows(find(name)(spark, folder), SQL[name], folder)
