@@ -6,19 +6,27 @@ that arrives after one with a higher sequence number therefore still takes
 effect in sequence order. The target and the change store are versioned per
 batch id: a batch is committed atomically and a replayed batch is skipped.
 Spark runs no batch when no new changes have arrived.
+
+The change store is partitioned by a hash bucket of the key, so a batch reads
+back only the buckets its keys fall in rather than the whole history.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetspark.operators.changes import merge_changes
 from fleetspark.schemas import KEY_COLUMNS, REDUCED_SCHEMA
 from fleetspark.streaming.versioned import VersionedTable
 
 
+def key_bucket(buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in KEY_COLUMNS]), F.lit(buckets)).cast("int")
+
+
 def stream_merge(changes: DataFrame, target_path: str, store_path: str, checkpoint: str,
-                 interval: str = "1 minute", available_now: bool = False):
+                 interval: str = "1 minute", available_now: bool = False, buckets: int = 256):
     spark = changes.sparkSession
     target = VersionedTable(spark, target_path, REDUCED_SCHEMA)
     columns = changes.columns
@@ -27,9 +35,11 @@ def stream_merge(changes: DataFrame, target_path: str, store_path: str, checkpoi
         if target.is_committed(batch_id):
             return
         batch_path = f"{store_path.rstrip('/')}/batch={batch_id}"
-        batch.select(*columns).write.mode("overwrite").parquet(batch_path)
-        stored = spark.read.parquet(store_path).drop("batch")
+        (batch.select(*columns).withColumn("bucket", key_bucket(buckets))
+         .write.mode("overwrite").partitionBy("bucket").parquet(batch_path))
         touched = batch.select(*KEY_COLUMNS).distinct()
+        hit = [r[0] for r in touched.select(key_bucket(buckets)).distinct().collect()]
+        stored = spark.read.parquet(store_path).where(F.col("bucket").isin(hit)).drop("batch", "bucket")
         history = stored.join(touched, KEY_COLUMNS, "left_semi")
         current = target.read()
         kept = current.join(touched, KEY_COLUMNS, "left_anti")
