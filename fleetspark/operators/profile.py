@@ -35,21 +35,21 @@ def null_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 def describe_columns(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quartiles, max per column.
 
-    ``percentile`` is exact and keeps one counter per distinct value, so its
-    state is bounded by the column's distinct values, not by the row count.
+    Moments are one wide aggregate; quartiles come from ``quantiles``, which
+    never gathers a column's values in one task.
     """
+    from fleetspark.operators.quantiles import exact_quantiles
     cols = cols or df.columns
     exprs = []
     for i, c in enumerate(cols):
         x = _num(df, c)
         exprs += [F.count(x).alias(f"{i}__count"), F.avg(x).alias(f"{i}__mean"),
-                  F.stddev_samp(x).alias(f"{i}__std"), F.min(x).alias(f"{i}__min"),
-                  F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{i}__q"),
-                  F.max(x).alias(f"{i}__max")]
+                  F.stddev_samp(x).alias(f"{i}__std"), F.min(x).alias(f"{i}__min"), F.max(x).alias(f"{i}__max")]
     agg = df.agg(*exprs)
-    for i in range(len(cols)):
-        agg = (agg.withColumn(f"{i}__q25", F.col(f"{i}__q")[0]).withColumn(f"{i}__q50", F.col(f"{i}__q")[1])
-               .withColumn(f"{i}__q75", F.col(f"{i}__q")[2]))
+    q = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
+    for i, c in enumerate(cols):
+        for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            agg = agg.withColumn(f"{i}__{name}", F.lit(q[(c, p)]).cast("double"))
     return _stack(agg, cols, ["count", "mean", "std", "min", "q25", "q50", "q75", "max"])
 
 
@@ -123,15 +123,15 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 10) -> DataFrame:
 def boxplot_stats(df: DataFrame, cols: list[str]) -> DataFrame:
     """Quartiles, whiskers at the last values within 1.5 IQR, and the outlier count.
 
-    Pass one computes exact quartiles (a one-row result read on the driver);
-    pass two finds the whiskers and counts outliers against those fences.
+    Exact quartiles come from ``quantiles`` (three numbers per column reach the
+    driver); a second pass finds the whiskers and counts outliers against the fences.
     """
-    quart = df.agg(*[F.percentile(_num(df, c), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}")
-                     for i, c in enumerate(cols)]).first()
+    from fleetspark.operators.quantiles import exact_quantiles
+    quart = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
     exprs = []
     stats = {}
     for i, c in enumerate(cols):
-        q = quart[f"q{i}"]
+        q = None if quart[(c, 0.25)] is None else [quart[(c, 0.25)], quart[(c, 0.5)], quart[(c, 0.75)]]
         x = _num(df, c)
         if q is None:
             stats[c] = (None, None, None)
