@@ -47,16 +47,15 @@ def describe_columns(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
                   F.stddev_samp(x).alias(f"{i}__std"), F.min(x).alias(f"{i}__min"), F.max(x).alias(f"{i}__max")]
     agg = df.agg(*exprs)
     q = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
-    for i, c in enumerate(cols):
-        for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
-            agg = agg.withColumn(f"{i}__{name}", F.lit(q[(c, p)]).cast("double"))
+    agg = agg.select("*", *[F.lit(q[(c, p)]).cast("double").alias(f"{i}__{name}")
+                            for i, c in enumerate(cols) for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])
     return _stack(agg, cols, ["count", "mean", "std", "min", "q25", "q50", "q75", "max"])
 
 
 def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
     """(column_name, value) rows of the non-missing values, as doubles."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), _num(df, c).alias("value")) for c in cols])
-    return df.select(F.inline(pairs)).where(F.col("value").isNotNull())
+    wide = df.select(*[_num(df, c).alias(c) for c in cols])
+    return wide.unpivot([], cols, "column_name", "value").where(F.col("value").isNotNull())
 
 
 def distinct_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -87,9 +86,8 @@ def approx_quartiles(df: DataFrame, cols: list[str], accuracy: int = 10000) -> D
         exprs += [F.count(x).alias(f"{i}__n"),
                   F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias(f"{i}__q")]
     agg = df.agg(*exprs)
-    for i in range(len(cols)):
-        agg = (agg.withColumn(f"{i}__q25", F.col(f"{i}__q")[0]).withColumn(f"{i}__q50", F.col(f"{i}__q")[1])
-               .withColumn(f"{i}__q75", F.col(f"{i}__q")[2]))
+    agg = agg.select("*", *[F.col(f"{i}__q")[j].alias(f"{i}__{name}") for i in range(len(cols))
+                            for j, name in enumerate(("q25", "q50", "q75"))])
     return _stack(agg, cols, ["n", "q25", "q50", "q75"], key="sensor")
 
 
@@ -146,12 +144,13 @@ def boxplot_stats(df: DataFrame, cols: list[str]) -> DataFrame:
                   F.max(F.when(x <= F.lit(hi), x)).alias(f"{i}__upper_whisker"),
                   F.count_if((x < F.lit(lo)) | (x > F.lit(hi))).alias(f"{i}__outliers")]
     agg = df.agg(*exprs)
+    extra = []
     for i, c in enumerate(cols):
         q1, med, q3 = stats[c]
-        agg = (agg.withColumn(f"{i}__q1", F.lit(q1).cast("double"))
-               .withColumn(f"{i}__median", F.lit(med).cast("double"))
-               .withColumn(f"{i}__q3", F.lit(q3).cast("double"))
-               .withColumn(f"{i}__iqr", F.lit(None if q1 is None else q3 - q1).cast("double")))
+        extra += [F.lit(q1).cast("double").alias(f"{i}__q1"), F.lit(med).cast("double").alias(f"{i}__median"),
+                  F.lit(q3).cast("double").alias(f"{i}__q3"),
+                  F.lit(None if q1 is None else q3 - q1).cast("double").alias(f"{i}__iqr")]
+    agg = agg.select("*", *extra)
     return _stack(agg, cols, ["q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers"],
                   key="sensor")
 

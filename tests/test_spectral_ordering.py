@@ -155,9 +155,10 @@ def test_exact_quantiles_match_numpy(spark):
     b = rng.normal(0, 1, 3000)
     rows = [(float(x), float(y)) for x, y in zip(a, b)] + [(None, float("nan"))]
     df = spark.createDataFrame(rows, "a double, b double").repartition(6)
-    got = exact_quantiles(df, ["a", "b"], [0.0, 0.25, 0.5, 0.75, 1.0])
-    for name, values in (("a", a), ("b", b)):
-        for p in (0.0, 0.25, 0.5, 0.75, 1.0):
-            assert got[(name, p)] == pytest.approx(float(np.quantile(values, p)), rel=1e-12, abs=1e-12)
+    for limit in (1_000_000, 0):              # counts read on the driver, and the distributed sort path
+        got = exact_quantiles(df, ["a", "b"], [0.0, 0.25, 0.5, 0.75, 1.0], collect_limit=limit)
+        for name, values in (("a", a), ("b", b)):
+            for p in (0.0, 0.25, 0.5, 0.75, 1.0):
+                assert got[(name, p)] == pytest.approx(float(np.quantile(values, p)), rel=1e-12, abs=1e-12)
     empty = spark.createDataFrame([(None,)], "a double")
     assert exact_quantiles(empty, ["a"], [0.5]) == {("a", 0.5): None}
