@@ -72,18 +72,30 @@ class BaggedForestModel:
         return out.withColumn(name, mean).drop(*[f"_bag{i}" for i in range(len(self.bags))])
 
 
-def bagged_forest(train: DataFrame, features: list[str], label: str, seed: int = 42, **params) -> BaggedForestModel:
-    """Average of forests, each on a bootstrap of rows and a random subset of features."""
+def bagged_forest(train: DataFrame, features: list[str], label: str, seed: int = 42, parallelism: int = 8,
+                  **params) -> BaggedForestModel:
+    """Average of forests, each on a bootstrap of rows and a random subset of features.
+
+    Bags are independent and individually seeded; their forests are fitted as
+    concurrent Spark jobs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     p = {**BAGGING_TUNED, **params}
     rng = np.random.default_rng(seed)
     k = max(1, int(p["feature_fraction"] * len(features)))
-    bags = []
-    for b in range(p["bags"]):
-        cols = [features[i] for i in sorted(rng.choice(len(features), size=k, replace=False))]
+    plans = [[features[i] for i in sorted(rng.choice(len(features), size=k, replace=False))]
+             for _ in range(p["bags"])]
+
+    def fit(b):
+        cols = plans[b]
         sample = train.sample(withReplacement=True, fraction=p["row_fraction"], seed=seed + b)
         rf = random_forest(cols, label, seed + b, numTrees=p["trees"], maxDepth=p["max_depth"],
                            minInstancesPerNode=p["min_leaf"], featureSubsetStrategy="all")
-        bags.append((cols, rf.fit(sample)))
+        return cols, rf.fit(sample)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        bags = list(pool.map(fit, range(p["bags"])))
     return BaggedForestModel(bags)
 
 
