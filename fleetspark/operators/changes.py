@@ -61,12 +61,12 @@ def _fold_sorted(items: Column, values_type: str) -> Column:
 
 def change_functions(changes: DataFrame, keys: list[str] = KEY_COLUMNS,
                      value_cols: list[str] = REDUCED_VALUE_COLUMNS, seq: str = "change_seq",
-                     action: str = "action", fanout: int = 1024) -> DataFrame:
-    """One composed function per key: (keys..., fn)."""
+                     action: str = "action", fanout: int = 1024, with_max_seq: bool = False) -> DataFrame:
+    """One composed function per key: (keys..., fn), plus ``max_seq`` when asked."""
     values = F.struct(*[F.col(c).cast("double").alias(c) for c in value_cols])
     values_type = "struct<" + ",".join(f"{c}:double" for c in value_cols) + ">"
     distinct = changes.select(*keys, seq, action, *value_cols).dropDuplicates()
-    level = distinct.select(*keys, F.col(seq).alias("_seq"),
+    level = distinct.select(*keys, F.col(seq).alias("_seq"), F.col(seq).alias("_max"),
                             _effect(F.col(action), values).alias("fn"))
     max_seq = distinct.agg(F.max(seq)).first()[0]
     span = 1
@@ -76,11 +76,12 @@ def change_functions(changes: DataFrame, keys: list[str] = KEY_COLUMNS,
         last = max_seq is None or span > max(max_seq, 0)
         grouping = [*keys] if last else [*keys, bucket.alias("_bucket")]
         level = (level.groupBy(*grouping)
-                 .agg(F.min("_seq").alias("_seq"),
+                 .agg(F.min("_seq").alias("_seq"), F.max("_max").alias("_max"),
                       _fold_sorted(F.collect_list(F.struct(F.col("_seq").alias("seq"), F.col("fn").alias("fn"))),
                                    values_type).alias("fn")))
         if last:
-            return level.select(*keys, "fn")
+            extra = [F.col("_max").alias("max_seq")] if with_max_seq else []
+            return level.select(*keys, "fn", *extra)
         level = level.drop("_bucket")
 
 

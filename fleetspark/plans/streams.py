@@ -17,7 +17,7 @@ from fleetspark.sources import ingest
 from fleetspark.sources.tables import load
 from fleetspark.streaming import alerts as stream_alerting
 from fleetspark.streaming.latest import stream_latest_per_unit as run_latest
-from fleetspark.streaming.merge import stream_merge
+from fleetspark.streaming.merge import read_target, stream_merge
 from fleetspark.streaming.messages import land_messages as run_landing
 from fleetspark.streaming.messages import message_stream, publishable, read_sensor_stream
 from fleetspark.streaming.versioned import VersionedTable
@@ -89,9 +89,9 @@ def stream_latest_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_workdir(spark, "stream_merge")
-    _await(stream_merge(table_stream(spark, data_dir, "reading_changes"), f"{work}/target", f"{work}/changes",
+    _await(stream_merge(table_stream(spark, data_dir, "reading_changes"), f"{work}/state", f"{work}/changes",
                         f"{work}/checkpoint", available_now=True))
-    return VersionedTable(spark, f"{work}/target", REDUCED_SCHEMA).read()
+    return read_target(spark, f"{work}/state")
 
 
 def _copy(spark, data_dir, work):

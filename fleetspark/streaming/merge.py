@@ -1,23 +1,26 @@
 """Apply a stream of changes to the keyed readings target, once a minute.
 
-Every micro-batch stores its changes, then recomputes the keys it touches
-from all stored changes of those keys, in ``change_seq`` order. A change
-that arrives after one with a higher sequence number therefore still takes
-effect in sequence order. The target and the change store are versioned per
-batch id: a batch is committed atomically and a replayed batch is skipped.
-Spark runs no batch when no new changes have arrived.
-
-The change store is partitioned by a hash bucket of the key, so a batch reads
-back only the buckets its keys fall in rather than the whole history.
+The stream keeps, per key, the composition of all its changes so far (see
+``operators.changes``) and the highest sequence number applied. A micro-batch
+composes its own changes of a key onto that state when they all come after
+it, which needs no history. Only keys that receive a change older than one
+already applied (a late arrival, or a repeat delivery) are folded again from
+the stored raw changes of those keys, so the result is always the merge in
+sequence order. The target is the state's present keys and values.
+
+The state is versioned per batch id: a batch commits atomically, a replayed
+batch finds its version and is skipped, and Spark runs no batch when no new
+changes have arrived. Raw changes are stored partitioned by a key-hash
+bucket, so re-folding late keys reads only their buckets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.operators.changes import merge_changes
-from fleetspark.schemas import KEY_COLUMNS, REDUCED_SCHEMA
+from fleetspark.operators.changes import _compose, change_functions
+from fleetspark.schemas import KEY_COLUMNS, REDUCED_VALUE_COLUMNS
 from fleetspark.streaming.versioned import VersionedTable
 
 
@@ -25,26 +28,61 @@ def key_bucket(buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in KEY_COLUMNS]), F.lit(buckets)).cast("int")
 
 
-def stream_merge(changes: DataFrame, target_path: str, store_path: str, checkpoint: str,
-                 interval: str = "1 minute", available_now: bool = False, buckets: int = 256):
+def _fold(changes: DataFrame, seq: str) -> DataFrame:
+    """(keys, fn, max_seq) of a set of raw changes."""
+    return change_functions(changes, KEY_COLUMNS, REDUCED_VALUE_COLUMNS, seq, "action", with_max_seq=True)
+
+
+def target_of(state: DataFrame) -> DataFrame:
+    """Present keys and their values."""
+    return (state.where(F.col("fn")["a_set"])
+            .select(*KEY_COLUMNS, *[F.col("fn")["a_vals"][c].alias(c) for c in REDUCED_VALUE_COLUMNS]))
+
+
+def read_target(spark: SparkSession, state_path: str) -> DataFrame:
+    from fleetspark.schemas import REDUCED_SCHEMA
+    state = VersionedTable(spark, state_path).read()
+    return spark.createDataFrame([], REDUCED_SCHEMA) if state is None else target_of(state)
+
+
+def stream_merge(changes: DataFrame, state_path: str, store_path: str, checkpoint: str,
+                 interval: str = "1 minute", available_now: bool = False, buckets: int = 16,
+                 seq: str = "change_seq"):
     spark = changes.sparkSession
-    target = VersionedTable(spark, target_path, REDUCED_SCHEMA)
+    state_table = VersionedTable(spark, state_path)
     columns = changes.columns
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if target.is_committed(batch_id):
+        if state_table.is_committed(batch_id):
             return
-        batch_path = f"{store_path.rstrip('/')}/batch={batch_id}"
-        (batch.select(*columns).withColumn("bucket", key_bucket(buckets))
-         .write.mode("overwrite").partitionBy("bucket").parquet(batch_path))
-        touched = batch.select(*KEY_COLUMNS).distinct()
-        hit = [r[0] for r in touched.select(key_bucket(buckets)).distinct().collect()]
-        stored = spark.read.parquet(store_path).where(F.col("bucket").isin(hit)).drop("batch", "bucket")
-        history = stored.join(touched, KEY_COLUMNS, "left_semi")
-        current = target.read()
-        kept = current.join(touched, KEY_COLUMNS, "left_anti")
-        recomputed = merge_changes(history)
-        target.commit(batch_id, kept.unionByName(recomputed.select(*current.columns)))
+        batch = batch.select(*columns).dropDuplicates().persist()
+        # One writer task per bucket: a shuffle of this micro-batch only, and one file per bucket.
+        (batch.withColumn("bucket", key_bucket(buckets)).repartition(buckets, "bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{store_path.rstrip('/')}/batch={batch_id}"))
+        incoming = _fold(batch, seq).join(batch.groupBy(*KEY_COLUMNS).agg(F.min(seq).alias("min_seq")),
+                                          KEY_COLUMNS)
+        current = state_table.read()
+        if current is None:
+            new_state = incoming.drop("min_seq")
+        else:
+            cur = current.select(*KEY_COLUMNS, F.col("fn").alias("cur_fn"), F.col("max_seq").alias("cur_max"))
+            joined = cur.join(incoming, KEY_COLUMNS, "full_outer")
+            late = F.col("cur_max").isNotNull() & F.col("min_seq").isNotNull() & (F.col("min_seq") <= F.col("cur_max"))
+            in_order = joined.where(~late).select(
+                *KEY_COLUMNS,
+                F.when(F.col("fn").isNull(), F.col("cur_fn")).when(F.col("cur_fn").isNull(), F.col("fn"))
+                .otherwise(_compose(F.col("cur_fn"), F.col("fn"))).alias("fn"),
+                F.greatest("cur_max", "max_seq").alias("max_seq"))
+            late_keys = joined.where(late).select(*KEY_COLUMNS).persist()
+            hit = [r[0] for r in late_keys.select(key_bucket(buckets)).distinct().collect()]
+            new_state = in_order
+            if hit:
+                history = (spark.read.parquet(store_path).where(F.col("bucket").isin(hit))
+                           .drop("batch", "bucket").join(late_keys, KEY_COLUMNS, "left_semi"))
+                new_state = in_order.unionByName(_fold(history, seq))
+            late_keys.unpersist()
+        state_table.commit(batch_id, new_state)
+        batch.unpersist()
 
     writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

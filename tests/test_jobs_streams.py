@@ -9,7 +9,7 @@ from fleetspark.operators import changes, operational, quality
 from fleetspark.schemas import READING_COLUMNS, REDUCED_SCHEMA, REDUCED_VALUE_COLUMNS
 from fleetspark.sources import ingest, sinks
 from fleetspark.streaming.latest import stream_latest_per_unit
-from fleetspark.streaming.merge import stream_merge
+from fleetspark.streaming.merge import read_target, stream_merge
 from fleetspark.streaming.messages import land_messages, message_stream
 from fleetspark.streaming.versioned import VersionedTable
 
@@ -94,10 +94,10 @@ def test_stream_merge_late_changes_and_restart(spark, tmp_path):
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, CHANGE_SCHEMA).write.parquet(f"{src}/part{i}")
         schema = spark.read.parquet(f"{src}/part{i}").schema
-        q = stream_merge(spark.readStream.schema(schema).parquet(f"{src}/part*"), work + "/target",
+        q = stream_merge(spark.readStream.schema(schema).parquet(f"{src}/part*"), work + "/state",
                          work + "/store", work + "/ck", available_now=True)
         q.awaitTermination()
-    target = VersionedTable(spark, work + "/target", REDUCED_SCHEMA).read()
+    target = read_target(spark, work + "/state")
     state = {r["time_in_cycles"]: r[REDUCED_VALUE_COLUMNS[0]] for r in target.collect()}
     all_rows = [r for b in batches for r in b]
     batch = changes.merge_changes(spark.createDataFrame(all_rows, CHANGE_SCHEMA))
