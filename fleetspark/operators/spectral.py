@@ -178,7 +178,8 @@ _SPECTRUM_SCHEMA = T.StructType([
 
 
 def _spectrum_job(df: DataFrame, cols: list[str], by: str, order: str, step: int, per_cycle: bool,
-                  select, frame: DataFrame | None = None) -> DataFrame:
+                  select, frame: DataFrame | None = None, schema: T.StructType = _SPECTRUM_SCHEMA) -> DataFrame:
+    """Run ``select(n, bins, frequencies, magnitudes)`` on every unit's positive spectrum of each column."""
     frame = _series_frame(df, cols, by, order, per_cycle) if frame is None else frame
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -196,10 +197,10 @@ def _spectrum_job(df: DataFrame, cols: list[str], by: str, order: str, step: int
             part.insert(0, "unit_id", unit)
             parts.append(part)
         if not parts:
-            return pd.DataFrame({f.name: pd.Series(dtype="object") for f in _SPECTRUM_SCHEMA.fields})
+            return pd.DataFrame({f.name: pd.Series(dtype="object") for f in schema.fields})
         return pd.concat(parts, ignore_index=True)
 
-    return frame.groupBy(by).applyInPandas(run, _SPECTRUM_SCHEMA)
+    return frame.groupBy(by).applyInPandas(run, schema)
 
 
 def magnitude_spectrum(df: DataFrame, cols: list[str], by: str = "unit_id", order: str = "time_in_cycles",
@@ -255,31 +256,9 @@ def principal_frequencies(df: DataFrame, cols: list[str], by: str = "unit_id", o
         order_idx = np.lexsort((bins, -np.round(mags, 6)))[:m]
         return pd.DataFrame({"n": n, "bin": bins[order_idx], "frequency": freqs[order_idx],
                              "magnitude": mags[order_idx], "rank": np.arange(1, m + 1)})
-    schema_cols = ["unit_id", "sensor", "bin", "frequency", "magnitude"]
-    out_schema = T.StructType([T.StructField("unit_id", T.LongType()), T.StructField("sensor", T.StringType()),
-                               T.StructField("n", T.LongType()), T.StructField("bin", T.LongType()),
-                               T.StructField("frequency", T.DoubleType()),
-                               T.StructField("magnitude", T.DoubleType()), T.StructField("rank", T.IntegerType())])
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
-        unit = int(pdf[by].iloc[0])
-        parts = []
-        for c in cols:
-            n, bins, freqs, mags = positive_spectrum(pdf[c].to_numpy(dtype=float), step)
-            if len(bins) == 0:
-                continue
-            part = select(n, bins, freqs, mags)
-            if part is None or len(part) == 0:
-                continue
-            part.insert(0, "sensor", c)
-            part.insert(0, "unit_id", unit)
-            parts.append(part)
-        if not parts:
-            return pd.DataFrame({f.name: pd.Series(dtype="object") for f in out_schema.fields})
-        return pd.concat(parts, ignore_index=True)
-
-    out = frame.groupBy(by).applyInPandas(run, out_schema).select(*schema_cols, "rank")
+    out_schema = T.StructType(_SPECTRUM_SCHEMA.fields + [T.StructField("rank", T.IntegerType())])
+    out = _spectrum_job(df, cols, by, order, step, per_cycle, select, frame, out_schema).select(
+        "unit_id", "sensor", "bin", "frequency", "magnitude", "rank")
     if long_frame is not None:
         _, spec = spectral_long.magnitudes(long_frame, cols, by, order, step)
         top = spectral_long.top_bins(spec, percent, positive_only=True)
