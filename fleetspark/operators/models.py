@@ -407,3 +407,14 @@ def grid_search(kind: str, grid: dict[str, list], train: DataFrame, test: DataFr
     best = min(range(len(combos)), key=lambda i: (results[i]["mean_validation_rmse"],
                                                   tuple(combos[i][n] for n in names)))
     return [{**c, **r, "is_best": i == best} for i, (c, r) in enumerate(zip(combos, results))]
+
+
+def leaderboard(kinds: list[str], train: DataFrame, test: DataFrame, features: list[str], label: str,
+                split_col: str = "split", seed: int = 42, params: dict | None = None) -> list[dict]:
+    """Hold-out evaluation of several models, one after another so their run times compare fairly."""
+    params = params or {}
+    rows = []
+    for kind in kinds:
+        r = holdout_evaluate(kind, train, test, features, label, split_col, seed, **params.get(kind, {}))
+        rows.append({"model": kind, **r})
+    return rows

@@ -69,3 +69,25 @@ def monitor_file(spark: SparkSession, path: str, rules=None) -> DataFrame:
 def predict_file(spark: SparkSession, path: str, model_path: str, out_path: str) -> DataFrame:
     """Predict remaining life for every (unit, cycle) of a raw telemetry text file; JSON records out."""
     return predict_readings(spark, spark.read.text(path), model_path, out_path)
+
+
+def train_rul_model(raw: DataFrame, path: str, clip: int | None = None, preset: str = "saved",
+                    features: list[str] | None = None):
+    """Reduce, label and denoise run-to-failure readings, train boosted trees and save the pipeline.
+
+    ``raw`` holds the reading columns; per-cycle rows get their remaining life
+    (optionally capped at ``clip``) and the 14 principal reconstructions, and
+    the model is trained on the 31 features (or ``features``). The saved
+    pipeline stores its feature list. Returns (model, training rows).
+    """
+    from fleetspark.operators import labels, ml, models
+    from fleetspark.plans.modeling import MODEL_FEATURES, per_cycle_features
+
+    features = features or MODEL_FEATURES
+    rows = labels.rul_labels(per_cycle_features(labels.drop_constant_sensors(raw)))
+    if clip is not None:
+        rows = labels.clip_rul(rows, clip)
+    rows = ml.complete_rows(rows, features)
+    model = models.boosted_trees(features, "rul", 42, preset=preset).fit(rows)
+    models.save_model(model, path)
+    return model, rows

@@ -179,10 +179,9 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     train = _split_train(spark, data_dir)
     test = test_rows(spark, data_dir).persist()
-    rows = []
-    for kind in ("linear", "random_forest", "bagged_forest", "boosted_trees", "support_vector"):
-        r = models.holdout_evaluate(kind, train, test, FEATURE_COLUMNS, "rul")
-        rows.append((kind, r["train_rmse"], r["validation_rmse"], r["test_rmse"], r["duration_seconds"]))
+    kinds = ["linear", "random_forest", "bagged_forest", "boosted_trees", "support_vector"]
+    rows = [(r["model"], r["train_rmse"], r["validation_rmse"], r["test_rmse"], r["duration_seconds"])
+            for r in models.leaderboard(kinds, train, test, FEATURE_COLUMNS, "rul")]
     return spark.createDataFrame(rows, "model string, train_rmse double, validation_rmse double, "
                                        "test_rmse double, duration_seconds double")
 

@@ -149,3 +149,25 @@ def test_random_search_small(spark, planted):
         assert 0.01 <= r["learning_rate"] <= 0.2 and 3 <= r["max_depth"] <= 10 and 0.6 <= r["row_fraction"] <= 1
     again = models.draw_candidates(3, 42)
     assert [c["learning_rate"] for c in again] == [r["learning_rate"] for r in sorted(out, key=lambda r: r["candidate"])]
+
+
+def test_training_job_saves_feature_list(spark, tmp_path):
+    from fleetspark.plans import jobs
+    from fleetspark.schemas import READING_COLUMNS, SIGNAL_COLUMNS
+    # Made-up run-to-failure readings: two units whose signals drift with wear.
+    rng = np.random.default_rng(4)
+    rows = []
+    for unit, life in ((1, 40), (2, 55)):
+        for cycle in range(1, life + 1):
+            wear = cycle / life
+            values = {c: 0.0 for c in READING_COLUMNS}
+            values.update({"unit_id": unit, "time_in_cycles": cycle})
+            for j, s in enumerate(SIGNAL_COLUMNS):
+                values[s] = float(100 + j + 5 * wear ** 2 + rng.normal(0, 0.1))
+            rows.append(tuple(values[c] for c in READING_COLUMNS))
+    schema = ", ".join(f"{c} {'bigint' if i < 2 else 'double'}" for i, c in enumerate(READING_COLUMNS))
+    raw = spark.createDataFrame(rows, schema)
+    path = str(tmp_path / "model")
+    model, used = jobs.train_rul_model(raw, path, clip=30)
+    assert models.model_features(models.load_model(path))[-1] == "principal_recon_w32"
+    assert used.agg(F.max("rul")).first()[0] == 30

@@ -108,3 +108,11 @@ def test_change_feed_law(spark):
     rebuilt = apply_feed(before, feed)
     canon = lambda df: sorted((tuple("nan" if v != v else v for v in r)) for r in df.collect())
     assert canon(rebuilt.select(*after.columns)) == canon(after)
+
+
+def test_labels_end_at_zero_per_unit(spark):
+    # Made-up cycles for three units, out of order and with a repeated reading.
+    rows = [(u, c) for u, n in ((1, 5), (2, 3), (3, 1)) for c in range(n, 0, -1)] + [(1, 5)]
+    df = spark.createDataFrame(rows, "unit_id bigint, time_in_cycles bigint").repartition(3)
+    ends = rul_labels(df).groupBy("unit_id").agg(F.min("rul").alias("m")).collect()
+    assert {r["m"] for r in ends} == {0}

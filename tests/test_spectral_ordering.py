@@ -162,3 +162,10 @@ def test_exact_quantiles_match_numpy(spark):
                 assert got[(name, p)] == pytest.approx(float(np.quantile(values, p)), rel=1e-12, abs=1e-12)
     empty = spark.createDataFrame([(None,)], "a double")
     assert exact_quantiles(empty, ["a"], [0.5]) == {("a", 0.5): None}
+
+
+def test_principal_at_full_percent_is_identity():
+    rng = np.random.default_rng(9)
+    for n in (4, 7, 30):
+        x = rng.normal(5, 1, n)
+        assert np.allclose(spectral.principal_kernel(x, 100), x)
