@@ -171,3 +171,11 @@ def test_training_job_saves_feature_list(spark, tmp_path):
     model, used = jobs.train_rul_model(raw, path, clip=30)
     assert models.model_features(models.load_model(path))[-1] == "principal_recon_w32"
     assert used.agg(F.max("rul")).first()[0] == 30
+
+
+def test_leaderboard_rows(spark, planted):
+    df, _, _ = planted
+    split = ml.split_rows(df, df.columns)
+    rows = models.leaderboard(["linear", "random_forest"], split, df.where("unit_id > 15"), ["x1", "x2", "x3"], "y")
+    assert [r["model"] for r in rows] == ["linear", "random_forest"]
+    assert all(r["duration_seconds"] > 0 and r["test_rmse"] is not None for r in rows)
