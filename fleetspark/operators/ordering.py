@@ -3,8 +3,9 @@
 A window without a partition would pull every row into one task. Instead the
 rows are range-partitioned and sorted by Spark, each partition counts its rows,
 and a position is the partition's offset (running total of the counts of the
-partitions before it) plus the row's index inside the partition. The numbered
-sort is checkpointed so both reads see the same layout.
+partitions before it, one number per partition) plus the row's index inside
+the partition. The numbered sort is checkpointed so both reads see the same
+layout.
 """
 
 from __future__ import annotations
@@ -23,18 +24,32 @@ def sort_columns(df: DataFrame, first: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in first + rest]
 
 
-def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add a 0-based position in the given total order, computed without a single-task window."""
+def global_positions(df: DataFrame, order: list[Column], name: str = "position") -> tuple[DataFrame, int]:
+    """(``df`` with a 0-based position in the given total order, total row count).
+
+    The numbered sort is checkpointed; each partition's row count (one number
+    per partition) is read back and turned into offsets, which are joined on
+    the partition id as a small broadcast table.
+    """
+    spark = df.sparkSession
     cols = df.columns
     tagged = df.orderBy(*order).select(
         *cols, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
     tagged = cut_lineage(tagged)
-    counts = tagged.groupBy("_pid").agg(F.count("*").alias("_n"))
-    # One row per partition: a bounded, broadcastable table.
-    offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
+    counts = sorted((r["_pid"], r["_n"]) for r in tagged.groupBy("_pid").agg(F.count("*").alias("_n")).collect())
+    offsets, running = [], 0
+    for pid, n in counts:
+        offsets.append((pid, running))
+        running += n
+    table = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _off bigint")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _INDEX_BITS)
-    return (tagged.join(F.broadcast(offsets), "_pid")
-            .select(*cols, (F.col("_off") + local).alias(name)))
+    positioned = tagged.join(F.broadcast(table), "_pid").select(*cols, (F.col("_off") + local).alias(name))
+    return positioned, running
+
+
+def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Add a 0-based position in the given total order, computed without a single-task window."""
+    return global_positions(df, order, name)[0]
 
 
 def ordered_slice(df: DataFrame, order: list[Column], n: int, offset: int = 0,

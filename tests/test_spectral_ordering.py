@@ -182,21 +182,9 @@ def _unpartitioned_windows(plan):
         stack.extend(children)
 
 
-def _contains(plan, class_name):
-    stack = [plan]
-    while stack:
-        node = stack.pop()
-        if node.getClass().getSimpleName() == class_name:
-            return True
-        stack.extend(node.children().apply(i) for i in range(node.children().size()))
-    return False
-
-
-def test_global_windows_only_over_partition_counts(spark):
+def test_global_positions_use_no_unpartitioned_window(spark):
     df = spark.createDataFrame([(i % 7, float(i)) for i in range(200)], "a bigint, b double").repartition(5)
     order = [F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first()]
     for out in (with_global_position(df, order), every_nth(df, order, 10)):
         plan = out._jdf.queryExecution().optimizedPlan()
-        found = list(_unpartitioned_windows(plan))
-        assert found, "expected the per-partition offset window"
-        assert all(_contains(child, "Aggregate") for child in found)
+        assert not list(_unpartitioned_windows(plan))
