@@ -13,7 +13,7 @@ Kernels follow these rules:
   returns the series unchanged.
 - peak: among the first n div 2 magnitudes, a peak is higher than both
   neighbours (a flat run counts once, at its middle); keep X_p and put
-  conj(X_p) at bin n - 1 - p ("reference" mirror) or n - p ("conjugate").
+  conj(X_p) at bin n - 1 - p ("shifted" mirror) or n - p ("conjugate").
 - A null or NaN anywhere in a series makes that series' output null.
 """
 
@@ -66,7 +66,7 @@ def local_peaks(values: np.ndarray) -> list[int]:
     return peaks
 
 
-def peak_kernel(x: np.ndarray, mirror: str = "reference") -> np.ndarray | None:
+def peak_kernel(x: np.ndarray, mirror: str = "shifted") -> np.ndarray | None:
     if np.isnan(x).any():
         return None
     n = len(x)
@@ -75,7 +75,7 @@ def peak_kernel(x: np.ndarray, mirror: str = "reference") -> np.ndarray | None:
     kept = np.zeros(n, dtype=complex)
     for p in local_peaks(half):
         kept[p] = spec[p]
-        q = n - 1 - p if mirror == "reference" else (n - p) % n
+        q = n - 1 - p if mirror == "shifted" else (n - p) % n
         kept[q] = np.conj(spec[p])
     return np.fft.ifft(kept).real
 
@@ -147,7 +147,7 @@ def principal_reconstruction(df: DataFrame, cols: list[str], by: str = "unit_id"
 
 
 def peak_reconstruction(df: DataFrame, cols: list[str], by: str = "unit_id",
-                        order: str = "time_in_cycles", mirror: str = "reference",
+                        order: str = "time_in_cycles", mirror: str = "shifted",
                         per_cycle: bool = True, prefix: str = "peak_recon_",
                         max_points: int = MAX_SERIES_POINTS) -> DataFrame:
     """Adds ``peak_recon_<col>`` per (unit, cycle) from the spectral peaks of each series."""

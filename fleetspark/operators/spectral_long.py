@@ -152,7 +152,7 @@ def peak(per_cycle: DataFrame, cols, by, order, mirror, prefix) -> DataFrame:
         *KEYS, "k", F.sqrt(F.col("re") ** 2 + F.col("im") ** 2).alias("m"))
     peaks = peak_bins(half)
     at_peak = spec.join(peaks, [*KEYS, "k"], "left_semi")
-    twin = (F.col("n") - 1 - F.col("k")) if mirror == "reference" else F.pmod(F.col("n") - F.col("k"), F.col("n"))
+    twin = (F.col("n") - 1 - F.col("k")) if mirror == "shifted" else F.pmod(F.col("n") - F.col("k"), F.col("n"))
     mirrored = at_peak.select(*KEYS, "n", twin.alias("k"), "re", (-F.col("im")).alias("im"))
     kept = at_peak.select(*KEYS, "n", "k", "re", "im").unionByName(mirrored)
     value = F.coalesce(F.col("value"), F.lit(0.0))

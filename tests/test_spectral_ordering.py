@@ -38,7 +38,7 @@ def test_peak_mirror_bins():
     t = np.arange(n)
     x = 3 * np.cos(2 * np.pi * 2 * t / n)
     spec = np.fft.fft(x)
-    for mirror, twin in (("reference", 13), ("conjugate", 14)):
+    for mirror, twin in (("shifted", 13), ("conjugate", 14)):
         kept = np.zeros(n, dtype=complex)
         kept[2] = spec[2]
         kept[twin] = np.conj(spec[2])
