@@ -53,17 +53,6 @@ def _field_exprs(parts: Column) -> list[Column]:
     return out
 
 
-def parsed_fields(value: Column) -> list[Column]:
-    """The 26 reading columns parsed from a raw line, in order."""
-    return _field_exprs(F.split(normalized(trimmed(value)), " "))
-
-
-def reject_reason(value: Column) -> Column:
-    """'empty', 'bad_key' or null (accepted) for a raw line."""
-    t = trimmed(value)
-    return _reason(t, value.isNull(), F.split(normalized(t), " "))
-
-
 def _reason(trimmed_value: Column, is_null: Column, parts: Column) -> Column:
     unit = _long_field(F.get(parts, 0))
     cycle = _long_field(F.get(parts, 1))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,6 +122,3 @@ def load_tables(spark: SparkSession, tables: list[tuple[str, DataFrame]], store:
     return spark.createDataFrame(results, "table_name string, load_order int, rows_read bigint, "
                                           "status string, rows_loaded bigint")
 
-
-def now_ntz() -> dt.datetime:
-    return dt.datetime.now().replace(microsecond=0)
