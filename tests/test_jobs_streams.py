@@ -5,6 +5,8 @@ import json
 import os
 
 
+from pyspark.sql import functions as F
+
 from fleetspark.operators import changes, operational, quality
 from fleetspark.schemas import READING_COLUMNS, REDUCED_SCHEMA, REDUCED_VALUE_COLUMNS
 from fleetspark.sources import ingest, sinks
@@ -174,3 +176,22 @@ def test_csv_and_json_round_trips(spark, tmp_path):
             for line in open(os.path.join(out, f), encoding="utf-8")]
     assert sorted(r["product_id"] for r in back) == [1, 2]
     assert any(r["contact_info"] is None and "contact_info" in r for r in back)
+
+
+def test_small_api_helpers(spark):
+    from fleetspark.operators.labels import drop_constant_sensors
+    from fleetspark.operators.ml import assemble_features
+    from fleetspark.operators.profile import row_count, value_counts
+    from fleetspark.sources.readers import read_catalog_table
+    schema = ", ".join(f"{c} {'bigint' if i < 2 else 'double'}" for i, c in enumerate(READING_COLUMNS))
+    df = spark.createDataFrame([tuple([1, c] + [float(c)] * 24) for c in (1, 2, 2)], schema)
+    sinks.materialize(df, "readings_view", as_view=True)
+    back = read_catalog_table(spark, "readings_view")
+    reduced = drop_constant_sensors(back)
+    assert len(reduced.columns) == 18 and "p15" not in reduced.columns
+    assert row_count(reduced).first()["total_count"] == 3
+    assert sorted(tuple(r) for r in value_counts(reduced, "time_in_cycles").collect()) == [(1, 1), (2, 2)]
+    with_rul = reduced.withColumn("rul", F.lit(1.0))
+    assembled, inputs = assemble_features(with_rul, "rul")
+    assert inputs[0] == "time_in_cycles" and len(inputs) == 17
+    assert len(assembled.first()["features"]) == 17
