@@ -291,9 +291,19 @@ def register_sql_functions(spark) -> None:
 
 
 def series_arrays(df: DataFrame, cols: list[str], by: str = "unit_id", order: str = "time_in_cycles",
-                  per_cycle: bool = True) -> DataFrame:
-    """One row per unit with each column's series as an array ordered by cycle."""
+                  per_cycle: bool = True, max_points: int = MAX_SERIES_POINTS) -> DataFrame:
+    """One row per unit with each column's series as an array ordered by cycle.
+
+    The array form holds a unit's whole series in one row, so a series longer
+    than ``max_points`` is refused with a clear error; the row form
+    (``principal_reconstruction``) handles series of any length.
+    """
     frame = _series_frame(df, cols, by, order, per_cycle)
+    _, long_frame = split_by_length(frame, by, max_points)
+    if long_frame is not None:
+        units = [r[by] for r in long_frame.select(by).distinct().limit(10).collect()]
+        raise ValueError(f"series of units {units} exceed {max_points} points and cannot be stored as one "
+                         "array per row; use principal_reconstruction for the row form")
     packed = frame.groupBy(by).agg(F.array_sort(F.collect_list(F.struct(order, *cols))).alias("_s"))
     return packed.select(by, F.size("_s").cast("long").alias("n"),
                          *[F.col("_s").getField(c).alias(c) for c in cols])

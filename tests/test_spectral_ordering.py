@@ -188,3 +188,10 @@ def test_global_positions_use_no_unpartitioned_window(spark):
     for out in (with_global_position(df, order), every_nth(df, order, 10)):
         plan = out._jdf.queryExecution().optimizedPlan()
         assert not list(_unpartitioned_windows(plan))
+
+
+def test_array_form_refuses_oversized_series(spark):
+    df = spark.createDataFrame([(1, c, float(c)) for c in range(1, 20)], "unit_id bigint, time_in_cycles bigint, t24 double")
+    assert spectral.series_arrays(df, ["t24"]).first()["n"] == 19
+    with pytest.raises(ValueError):
+        spectral.series_arrays(df, ["t24"], max_points=8)
