@@ -195,3 +195,18 @@ def test_array_form_refuses_oversized_series(spark):
     assert spectral.series_arrays(df, ["t24"]).first()["n"] == 19
     with pytest.raises(ValueError):
         spectral.series_arrays(df, ["t24"], max_points=8)
+
+
+def test_approx_quartiles_rank_guarantee(spark):
+    from fleetspark.operators.profile import approx_quartiles
+    rng = np.random.default_rng(17)
+    # Made-up skewed values with heavy ties, plus missing values that must not count.
+    values = np.concatenate([rng.exponential(3, 4000).round(1), np.full(1000, 2.0)])
+    rows = [(float(v),) for v in values] + [(None,), (float("nan"),)]
+    df = spark.createDataFrame(rows, "x double").repartition(4)
+    out = approx_quartiles(df, ["x"]).first()
+    n = len(values)
+    assert out["n"] == n
+    for p, q in ((0.25, out["q25"]), (0.5, out["q50"]), (0.75, out["q75"])):
+        assert np.sum(values <= q) >= (p - 0.01) * n
+        assert np.sum(values >= q) >= (1 - p - 0.01) * n
