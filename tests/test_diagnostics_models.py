@@ -179,3 +179,14 @@ def test_leaderboard_rows(spark, planted):
     rows = models.leaderboard(["linear", "random_forest"], split, df.where("unit_id > 15"), ["x1", "x2", "x3"], "y")
     assert [r["model"] for r in rows] == ["linear", "random_forest"]
     assert all(r["duration_seconds"] > 0 and r["test_rmse"] is not None for r in rows)
+
+
+def test_split_and_fold_shares_on_tables(spark, sf001):
+    from fleetspark.plans import modeling
+    split = modeling.holdout_split(spark, sf001)
+    n = split.count()
+    tol = 3 * (0.16 / n) ** 0.5 + 1 / n
+    assert abs(split.where("split = 'validation'").count() / n - 0.2) <= tol
+    folds = modeling.assign_folds(spark, sf001).groupBy("fold").count().collect()
+    assert sorted(r["fold"] for r in folds) == [0, 1, 2, 3, 4]
+    assert all(abs(r["count"] / n - 0.2) <= tol for r in folds)
