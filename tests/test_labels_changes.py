@@ -116,3 +116,14 @@ def test_labels_end_at_zero_per_unit(spark):
     df = spark.createDataFrame(rows, "unit_id bigint, time_in_cycles bigint").repartition(3)
     ends = rul_labels(df).groupBy("unit_id").agg(F.min("rul").alias("m")).collect()
     assert {r["m"] for r in ends} == {0}
+
+
+def test_change_feed_law_on_tables(spark, sf001):
+    from fleetspark.plans.queries import FEED_SPLIT_AT
+    from fleetspark.sources.tables import load
+    log = load(spark, sf001, "reading_changes")
+    before = merge_changes(log.where(F.col("committed_at") < F.lit(FEED_SPLIT_AT)))
+    after = merge_changes(log)
+    rebuilt = apply_feed(before, change_feed(before, after))
+    canon = lambda df: sorted(tuple("nan" if v != v else v for v in r) for r in df.select(*after.columns).collect())
+    assert canon(rebuilt) == canon(after)
