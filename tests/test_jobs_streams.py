@@ -194,3 +194,17 @@ def test_small_api_helpers(spark):
     assembled, inputs = assemble_features(with_rul, "rul")
     assert inputs[0] == "time_in_cycles" and len(inputs) == 17
     assert len(assembled.first()["features"]) == 17
+
+
+def test_stream_alerts_restart_on_tables(spark, sf001, tmp_path):
+    from fleetspark.plans.streams import landed_readings
+    from fleetspark.streaming.alerts import stream_alerts
+    from fleetspark.streaming.messages import read_sensor_stream
+    work = str(tmp_path)
+    landed = landed_readings(spark, sf001, work)
+    for _ in range(2):
+        q = stream_alerts(read_sensor_stream(spark, landed), work + "/alerts", work + "/ck", available_now=True)
+        q.awaitTermination()
+    out = spark.read.parquet(work + "/alerts")
+    assert out.count() == spark.read.option("header", True).csv(landed).count()
+    assert "setting_3" not in out.columns and "alert_sensors" in out.columns
