@@ -25,11 +25,10 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     text counts as one empty line and comes back empty. Rows delivered twice count as one
     document and both come back; rows that share an id but not a text are two documents.
     """
-    rows = docs.select(F.struct("*").alias("row"), document_key(id_col, text_col).alias("doc"),
-                       F.split(text_or_empty(text_col), "\n").alias("lines"))
+    rows = docs.select(F.struct("*").alias("row"), document_key(id_col, text_col).alias("doc"))
     key = lower_ascii(F.btrim("line", F.lit(BLANKS)))
     lines = cut_lineage(
-        rows.select("doc", F.posexplode("lines").alias("pos", "line"))
+        docs.select(document_key(id_col, text_col).alias("doc"), F.posexplode(F.split(text_or_empty(text_col), "\n")).alias("pos", "line"))
         .select("doc", "pos", key.alias("key")).where(F.char_length("key") >= min_chars)
         .select("doc", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")))
     common = (lines.select("doc", "h1", "h2").distinct().groupBy("h1", "h2").count()
@@ -37,7 +36,8 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     dropped = (lines.join(common, ["h1", "h2"], "left_semi")
                .groupBy("doc").agg(F.sort_array(F.collect_set("pos")).alias("gone")))
     joined = (rows.join(dropped.hint("shuffle_hash"), "doc", "left")
-              .withColumn("gone", F.coalesce("gone", F.array().cast("array<int>"))))
+              .withColumns({"gone": F.coalesce("gone", F.array().cast("array<int>")),
+                            "lines": F.split(text_or_empty(f"row.{text_col}"), "\n")}))
 
     def between(i):
         """The lines after the i-th dropped one (from 1; 0: from the start) up to the next."""
