@@ -32,3 +32,8 @@ def present(c) -> Column:
 def lower_columns(df):
     """Lower-case every column name (names from different sources vary in case)."""
     return df.toDF(*[c.lower() for c in df.columns])
+
+
+def moment(value) -> Column:
+    """A given date and time as written, whatever time zones the machine and the session have."""
+    return F.lit(str(value)).cast("timestamp_ntz")

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetspark.functions.columns import moment
+
 
 def order_totals(orders: DataFrame) -> DataFrame:
     """Exact decimal total of order amounts per (airport, product); nulls group together."""
@@ -44,7 +46,7 @@ def archive_older_than(df: DataFrame, as_of: dt.datetime | str, date_col: str =
     The cutoff keeps the time of day of ``as_of``; rows with a null date are
     left out. Nothing is deleted from the source.
     """
-    cutoff = F.lit(as_of).cast("timestamp_ntz") - F.make_interval(F.lit(years))
+    cutoff = moment(as_of) - F.make_interval(F.lit(years))
     return df.where(F.col(date_col).cast("timestamp_ntz") < cutoff)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.functions.columns import missing_expr
+from fleetspark.functions.columns import missing_expr, moment
 from fleetspark.schemas import ISSUE_LOG_SCHEMA
 
 
@@ -42,7 +42,7 @@ def missing_value_issues(df: DataFrame, table: str, checked_at) -> DataFrame:
     rows = [(table, c, "missing_values", str(counts[c])) for c in df.columns if counts[c]]
     issues = spark.createDataFrame(rows, "table_name string, column_name string, issue_type string, "
                                          "issue_details string")
-    return issues.withColumn("checked_at", F.lit(checked_at).cast("timestamp_ntz"))
+    return issues.withColumn("checked_at", moment(checked_at))
 
 
 def duplicate_issues(df: DataFrame, table: str, keys: list[str], checked_at) -> DataFrame:
@@ -52,7 +52,7 @@ def duplicate_issues(df: DataFrame, table: str, keys: list[str], checked_at) ->
         F.lit(table).alias("table_name"), F.lit("primary_keys").alias("column_name"),
         F.lit("duplicate_rows").alias("issue_type"),
         F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("issue_details"),
-        F.lit(checked_at).cast("timestamp_ntz").alias("checked_at"))
+        moment(checked_at).alias("checked_at"))
 
 
 def quality_findings(tables: dict[str, DataFrame], checked_at) -> DataFrame:

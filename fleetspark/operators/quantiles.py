@@ -7,18 +7,12 @@ the totals of the partitions before it give every distinct value its range of
 ranks. The wanted ranks (floor and ceiling of p * (count - 1) for each column
 and probability) are a handful of numbers known on the driver, so each value
 row simply checks which of its column's wanted ranks fall in its range.
-
-When the distinct (column, value) pairs are few (at most ``collect_limit``,
-counted before anything is fetched) the counts themselves are read and the
-ranks located on the driver, which skips the sort for small tables.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,29 +45,11 @@ def _rank_ranges(counts: DataFrame) -> DataFrame:
                     (F.col("_end") - 1 - F.col("_start")).alias("last")))
 
 
-def _from_counts(rows, cols, probs, wanted) -> dict:
-    by_col: dict[int, list] = {}
-    for r in rows:
-        by_col.setdefault(r["col"], []).append((r["value"], r["cnt"]))
-    found = {}
-    for i, pairs in by_col.items():
-        pairs.sort()
-        values = np.array([v for v, _ in pairs])
-        ends = np.cumsum([c for _, c in pairs])
-        for p in probs:
-            if (i, p) in wanted:
-                lo, hi, _ = wanted[(i, p)]
-                found[(i, lo)] = float(values[np.searchsorted(ends, lo, side="right")])
-                found[(i, hi)] = float(values[np.searchsorted(ends, hi, side="right")])
-    return found
-
-
-def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], collect_limit: int = 1_000_000) -> dict:
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict:
     """{(column, p): value} by linear interpolation at rank p * (count - 1); None for empty columns."""
     counts = _value_counts(df, cols).persist()
-    per_col = counts.groupBy("col").agg(F.sum("cnt").alias("n"), F.count("*").alias("d")).collect()
+    per_col = counts.groupBy("col").agg(F.sum("cnt").alias("n")).collect()
     sizes = {r["col"]: r["n"] for r in per_col}
-    distinct_pairs = sum(r["d"] for r in per_col)
     wanted = {}
     for i in range(len(cols)):
         n = sizes.get(i, 0)
@@ -85,10 +61,6 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], collect_
     if not ranks:
         counts.unpersist()
         return {(c, p): None for c in cols for p in probs}
-    if distinct_pairs <= collect_limit:
-        found = _from_counts(counts.collect(), cols, probs, wanted)
-        counts.unpersist()
-        return _interpolate(cols, probs, wanted, found)
     ranges = _rank_ranges(counts)
     targets = F.array(*[F.struct(F.lit(i).alias("col"), F.lit(r).cast("long").alias("rank")) for i, r in ranks])
     hits = (ranges.select("col", "value", F.explode(F.filter(

@@ -241,23 +241,11 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stored model: train, save, score
 
-_STORED_MODELS: dict[tuple, str] = {}
-
-
 def train_and_save(spark: SparkSession, data_dir: str, path: str, features: list[str] = MODEL_FEATURES):
-    """Train the stored remaining-life model on per-cycle rows of ``data_dir`` and save it at ``path``.
-
-    Within one application a model already trained for the same data and
-    features is copied from where it was saved instead of being trained again.
-    """
+    """Train the stored remaining-life model on per-cycle rows of ``data_dir`` and save it at ``path``."""
     rows = ml.complete_rows(_per_cycle_train(spark, data_dir), features).persist()
-    key = (spark.sparkContext.applicationId, data_dir, tuple(features))
-    if key in _STORED_MODELS:
-        model = models.load_model(_STORED_MODELS[key])
-    else:
-        model = models.boosted_trees(features, "rul", SEED).fit(rows)
+    model = models.boosted_trees(features, "rul", SEED).fit(rows)
     models.save_model(model, path)
-    _STORED_MODELS.setdefault(key, path)
     return rows, model
 
 

@@ -13,12 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetspark.functions.columns import moment
 from fleetspark.functions.parsing import parse_lines, rejected_lines
 from fleetspark.operators import alerts, changes, labels, operational, ordering, profile, quality, spectral
 from fleetspark.schemas import LOAD_ORDER, READING_COLUMNS, REDUCED_COLUMNS, REFERENCES, SIGNAL_COLUMNS
 from fleetspark.session import new_workdir
 from fleetspark.sources import sinks
 from fleetspark.sources.tables import load
+from fleetspark.streaming.versioned import VersionedTable
 
 # Fixed moments used by the scheduled jobs when run as queries.
 ARCHIVE_AS_OF = dt.datetime(2025, 1, 6, 12, 0, 0)
@@ -204,16 +206,16 @@ def load_operational_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- changes
 
 def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the change log into an empty target and replace the stored target."""
-    out = new_workdir(spark, "reading_target")
+    """Merge the change log into an empty target and replace the stored target atomically."""
+    target = VersionedTable(spark, new_workdir(spark, "reading_target"))
     merged = changes.merge_changes(load(spark, data_dir, "reading_changes"))
-    sinks.write_parquet(merged, out)
-    return spark.read.parquet(out)
+    target.commit((target.latest_version() or 0) + 1, merged)
+    return target.read()
 
 
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     log = load(spark, data_dir, "reading_changes")
-    before = changes.merge_changes(log.where(F.col("committed_at") < F.lit(FEED_SPLIT_AT)))
+    before = changes.merge_changes(log.where(F.col("committed_at") < moment(FEED_SPLIT_AT)))
     after = changes.merge_changes(log)
     return changes.change_feed(before, after)
 

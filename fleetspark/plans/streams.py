@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetspark.schemas import READING_SCHEMA, REDUCED_SCHEMA
 from fleetspark.session import new_workdir
 from fleetspark.sources import ingest
-from fleetspark.sources.tables import load
+from fleetspark.sources.tables import load, table_files
 from fleetspark.streaming import alerts as stream_alerting
 from fleetspark.streaming.latest import stream_latest_per_unit as run_latest
 from fleetspark.streaming.merge import read_target, stream_merge
@@ -28,7 +28,8 @@ LANDING_TABLE = "landing"
 def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table's files under ``data_dir`` read as a file stream."""
     schema = load(spark, data_dir, name).schema
-    return message_stream(spark, "parquet", {"pathGlobFilter": f"{name}.parquet"}, data_dir, schema)
+    folder, files = table_files(spark, data_dir, name)
+    return message_stream(spark, "parquet", {"pathGlobFilter": files}, folder, schema)
 
 
 def _await(query) -> None:
@@ -95,7 +96,7 @@ def stream_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _copy(spark, data_dir, work):
-    return ingest.copy_into(spark, data_dir, "sensor_readings.parquet", REDUCED_SCHEMA, f"{work}/landing",
+    return ingest.copy_into(spark, *table_files(spark, data_dir, "sensor_readings"), REDUCED_SCHEMA, f"{work}/landing",
                             f"{work}/ledger", LANDING_TABLE)
 
 
@@ -110,7 +111,7 @@ def copy_into_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def auto_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_workdir(spark, "auto_ingest")
     source_schema = load(spark, data_dir, "sensor_readings").schema
-    _await(ingest.auto_ingest(spark, data_dir, "sensor_readings.parquet", source_schema, REDUCED_SCHEMA,
+    _await(ingest.auto_ingest(spark, *table_files(spark, data_dir, "sensor_readings"), source_schema, REDUCED_SCHEMA,
                               f"{work}/landing", f"{work}/ledger", LANDING_TABLE, f"{work}/checkpoint",
                               available_now=True))
     return ingest.read_landing(spark, f"{work}/landing", f"{work}/ledger", REDUCED_SCHEMA)

@@ -4,7 +4,7 @@ The stage is a folder and a file-name glob; a regular expression on the file
 name selects what is loaded. Source columns are matched to the landing
 columns by name, ignoring case; unmatched source columns are ignored and
 landing columns without a source are null. A row holding a value that cannot
-be cast is skipped and counted; unreadable files are skipped.
+be cast is skipped and counted; an unreadable file is recorded as failed and tried again by the next load.
 
 Loads are committed through a ledger: rows of one load are written to
 ``<landing>/load_id=<id>`` first, then one ledger row per file records the
@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetspark.functions.columns import moment
+
 LEDGER_SCHEMA = T.StructType([
     T.StructField("load_id", T.StringType()), T.StructField("table_name", T.StringType()),
     T.StructField("file_path", T.StringType()), T.StructField("row_count", T.LongType()),
@@ -54,7 +56,7 @@ def read_landing(spark: SparkSession, landing: str, ledger: str, schema: T.Struc
     if not _exists(spark, landing):
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(T.StructType(schema.fields + [T.StructField("load_id", T.StringType())])).parquet(landing)
-    return rows.join(F.broadcast(loads), "load_id", "left_semi").select(*[f.name for f in schema.fields])
+    return rows.join(loads, "load_id", "left_semi").select(*[f.name for f in schema.fields])
 
 
 def staged_files(spark: SparkSession, stage: str, glob: str, pattern: str) -> list[str]:
@@ -114,6 +116,19 @@ def read_staged(spark: SparkSession, files: list[str], landing_schema: T.StructT
     return out
 
 
+def _is_readable(spark: SparkSession, file: str) -> bool:
+    try:
+        return spark.read.parquet(file).limit(1).count() >= 0
+    except Exception:
+        return False
+
+
+def loaded_files(spark: SparkSession, ledger: str, table: str) -> DataFrame:
+    """Paths of the files that some load of ``table`` has committed, in the column ``_file``."""
+    return (read_ledger(spark, ledger).where((F.col("table_name") == table) & (F.col("status") != "FAILED"))
+            .select(F.col("file_path").alias("_file")).distinct())
+
+
 def load_files(spark: SparkSession, source: DataFrame, landing_schema: T.StructType, landing_path: str,
                ledger: str, table: str, load_id: str, files: list[str], loaded_at: dt.datetime) -> DataFrame:
     """Write the valid rows of a conformed ``source`` as one load, then commit it in the ledger."""
@@ -129,7 +144,8 @@ def load_files(spark: SparkSession, source: DataFrame, landing_schema: T.StructT
         loaded, errors = counts.get(f, (0, 0))
         status = "LOADED" if errors == 0 else "PARTIALLY_LOADED"
         if f not in counts:
-            status = "NO_ROWS"
+            status = "NO_ROWS" if _is_readable(spark, f) else "FAILED"
+            errors = int(status == "FAILED")
         entries.append((load_id, table, f, int(loaded), int(errors), status, loaded_at))
     ledger_rows = spark.createDataFrame(entries, LEDGER_SCHEMA)
     ledger_rows.write.mode("append").parquet(ledger)
@@ -141,8 +157,7 @@ def copy_into(spark: SparkSession, stage: str, glob: str, landing_schema: T.Stru
               loaded_at: dt.datetime | None = None) -> DataFrame:
     """Load every staged file not yet in the ledger; returns the new ledger rows (empty when none)."""
     loaded_at = loaded_at or dt.datetime.now().replace(microsecond=0)
-    done = {r["file_path"] for r in read_ledger(spark, ledger).where(F.col("table_name") == table)
-            .select("file_path").distinct().collect()}
+    done = {r["_file"] for r in loaded_files(spark, ledger, table).collect()}
     todo = [f for f in staged_files(spark, stage, glob, pattern) if f not in done]
     if not todo:
         return spark.createDataFrame([], LEDGER_SCHEMA)
@@ -153,9 +168,9 @@ def copy_into(spark: SparkSession, stage: str, glob: str, landing_schema: T.Stru
 
 def load_history(ledger: DataFrame, table: str, hours: int, as_of: dt.datetime) -> DataFrame:
     """Loads of ``table`` recorded within ``hours`` before ``as_of``."""
-    start = F.lit(as_of).cast("timestamp_ntz") - F.make_interval(hours=F.lit(hours))
+    start = moment(as_of) - F.make_interval(hours=F.lit(hours))
     return (ledger.where((F.col("table_name") == table) & (F.col("loaded_at") > start)
-                         & (F.col("loaded_at") <= F.lit(as_of).cast("timestamp_ntz")))
+                         & (F.col("loaded_at") <= moment(as_of)))
             .orderBy(F.col("loaded_at").desc()))
 
 
@@ -164,16 +179,15 @@ def auto_ingest(spark: SparkSession, stage: str, glob: str, source_schema: T.Str
                 pattern: str = r".*[.]parquet", available_now: bool = False):
     """Load each newly arriving staged file with the bulk load's rules.
 
-    The file source's checkpoint remembers seen files; each micro-batch is
-    one load whose id is derived from the batch id, so a replayed batch
-    finds its load in the ledger and is skipped.
+    The ledger decides file by file what is new, also for files that a bulk load or another
+    stream has loaded. Every attempt is a load of its own, so rows of an attempt that stopped
+    before its ledger entry are never seen, and the replayed batch loads them again.
     """
     regex = pattern
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"stream-{checkpoint.rstrip('/').split('/')[-1]}-{batch_id}"
-        if read_ledger(spark, ledger).where(F.col("load_id") == load_id).limit(1).count():
-            return
+        load_id = f"stream-{batch_id}-{uuid.uuid4().hex}"
+        batch = batch.join(loaded_files(spark, ledger, table), "_file", "left_anti")
         batch = batch.where(F.regexp_extract("_file", r"[^/]*$", 0).rlike(f"^(?:{regex})$"))
         files = sorted(r["_file"] for r in batch.select("_file").distinct().collect())
         if files:

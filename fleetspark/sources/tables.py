@@ -11,6 +11,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file-name pattern of a table's Parquet files: a folder of part files or a single file."""
+    path = table_path(data_dir, name)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(place).isDirectory():
+        return path, "*.parquet"
+    return data_dir, f"{name}.parquet"
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table; column names are lower-cased at the edge."""
     return lower_columns(spark.read.parquet(table_path(data_dir, name)))
