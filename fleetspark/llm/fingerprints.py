@@ -51,6 +51,9 @@ def fingerprint_texts(column: pa.Array) -> list[str]:
         blank = new_line & (data[cuts] == 10)
         bounds = np.searchsorted(cuts, offsets).tolist()
         for a, b in zip(bounds, bounds[1:]):
+            if a == b:
+                out.append(_node(b"").hex() + ":")
+                continue
             marks = np.flatnonzero(new_line[a:b]).tolist()
             edges = [0, *[m for m in marks if m], b - a]
             paragraphs = [full[8 * (a + x) : 8 * (a + y)] for x, y in zip(edges, edges[1:])]
