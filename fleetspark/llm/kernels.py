@@ -15,7 +15,7 @@ import pyarrow as pa
 #: Bytes that separate words: blank and the controls from tab to carriage return.
 BLANKS = b" \t\n\x0b\x0c\r"
 #: Texts are processed together up to this many bytes; a longer text forms a chunk of its own.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _weights = np.random.RandomState(20240229).randint(1, 2**63 - 1, size=256, dtype=np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)

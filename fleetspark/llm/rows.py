@@ -11,12 +11,12 @@ def text_or_empty(text_col: str) -> Column:
 
 
 def document_key(id_col: str, text_col: str) -> Column:
-    """Identity of a document: its id and the hash of its text.
+    """Identity of a document: its id and a short hash of its text.
 
     Rows with the same id but different texts stay apart, rows delivered twice
     share a key, and a null id is a value like any other.
     """
-    return F.struct(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text"))
+    return F.struct(F.col(id_col).alias("id"), F.hash(F.col(text_col)).alias("text"))
 
 
 def with_results(joined: DataFrame, row: str, results: dict[str, Column]) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,6 +92,12 @@ def refine(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return repeated, classes.where("kinds > 1").select("run.*")
 
 
+def repeated_runs(runs: DataFrame) -> DataFrame:
+    """Runs whose bytes also stand elsewhere."""
+    same = runs.groupBy("bucket", "content").count().where("count > 1").select("bucket", "content")
+    return runs.select("bucket", "content", "doc", "start", "count").join(same, ["bucket", "content"], "left_semi").select("doc", "start", "count")
+
+
 def _closer_runs(length: int, step: int):
     """Runs of at most ``step`` suffixes, aligned to the shared q-gram, from the bytes of larger runs."""
     def scan(batches):
@@ -117,12 +124,39 @@ def _closer_runs(length: int, step: int):
     return scan
 
 
+def _compressed(batches):
+    """Texts as they travel to a join."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        texts = pa.array((compress(t.as_buffer()) for t in batch.column(1)), pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), texts], ["doc", "text"])
+
+
+def _bytes_of_runs(length: int):
+    """Each run with the bytes that its suffixes cover up to ``length``."""
+    def cut(batches):
+        expand = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            for first in range(0, batch.num_rows, 100):
+                part = batch.slice(first, 100)
+                runs = part.column(2)
+                owner = np.repeat(np.arange(part.num_rows), runs.value_lengths().to_numpy())
+                runs = runs.flatten()
+                start, count = (runs.field(k).to_numpy() for k in (0, 1))
+                texts = [expand(t.as_buffer()) for t in part.column(1)]
+                pieces = [texts[o][a : a + n + length - 1] for o, a, n in zip(owner.tolist(), start.tolist(), count.tolist())]
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(owner)), runs.field(0), runs.field(1), runs.field(2),
+                                                  pa.array(pieces, pa.binary())], ["doc", "start", "count", "anchor", "bytes"])
+    return cut
+
+
 def _cut_out(batches):
     """Bytes of each text outside its repeated stretches."""
+    expand = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         kept, lengths, removed, spans = [], [], [], []
         for text, stretches in zip(batch.column(1), batch.column(2)):
-            data = text.as_buffer().to_pybytes()
+            data = expand(text.as_buffer())
             at, gone, n, parts = 0, 0, 0, []
             if stretches.is_valid:
                 starts, ends = (stretches.values.field(k).to_numpy() for k in (0, 1))
@@ -160,9 +194,10 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     repeated, unsure = refine(runs)
 
     unsure = unsure.groupBy("doc").agg(F.collect_list(F.struct("start", "count", "anchor")).alias("runs"))
-    pieces = cut_lineage(
-        texts.join(unsure.hint("shuffle_hash"), "doc").select("doc", "text", F.explode("runs").alias("run")).select(
-            "doc", "run.*", F.expr(f"substring(text, cast(run.start as int) + 1, run.count + {length - 1})").alias("bytes")))
+    kind = texts.schema["doc"].dataType.simpleString()
+    travelling = texts.mapInArrow(_compressed, f"doc {kind}, text binary")
+    pieces = cut_lineage(travelling.join(unsure.hint("shuffle_hash"), "doc").select("doc", "text", "runs").mapInArrow(
+        _bytes_of_runs(length), f"doc {kind}, start long, count int, anchor int, bytes binary"))
     more, unsure = refine(pieces.mapInArrow(_closer_runs(length, STEP), schema))
 
     small = (pieces.withColumnsRenamed({"start": "from", "anchor": "at"}).drop("count").join(
@@ -172,12 +207,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         .select("doc", "from", "bytes", F.explode("runs").alias("run"))
         .where("run.start >= from and run.start + run.count - from <= length(bytes) - " + str(length - 1))
         .select("doc", "run.*", F.expr(f"substring(bytes, cast(run.start - from as int) + 1, run.count + {length - 1})").alias("bytes")))
-    last, _ = refine(small.mapInArrow(_closer_runs(length, 1), schema))
+    last = repeated_runs(small.mapInArrow(_closer_runs(length, 1), schema))
 
     stretches = repeated.union(more).union(last).select(
         "doc", F.struct("start", (F.col("start") + F.col("count") + length - 1).alias("end")).alias("stretch"))
     stretches = stretches.groupBy("doc").agg(F.collect_set("stretch").alias("stretches"))
-    kind = texts.schema["doc"].dataType.simpleString()
-    return (texts.join(stretches.hint("shuffle_hash"), "doc", "left").select("doc", "text", "stretches")
+    return (travelling.join(stretches.hint("shuffle_hash"), "doc", "left").select("doc", "text", "stretches")
             .mapInArrow(_cut_out, f"doc {kind}, kept binary, n_bytes long, n_removed long, n_spans long")
             .select(F.col("doc.id").alias(id_col), "kept", "n_bytes", "n_removed", "n_spans"))
