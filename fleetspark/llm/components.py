@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours cost a partial aggregate and a join that can be split, never a collected list.
     Nodes without an edge to another node are absent.
     """
-    stars = edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
+    stars = cut_lineage(edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
     before = None
     while True:
         both = stars.union(stars.select("root", "node")).toDF("node", "other")

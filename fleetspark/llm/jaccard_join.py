@@ -49,6 +49,11 @@ def _counter(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - 18)).astype(np.int64)
 
 
+def _upper_bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The upper 48 bits of hashes in two parts: enough to tell shingles apart, and a quarter less to shuffle."""
+    return (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32), ((hashes >> np.uint64(16)) & np.uint64(0xFFFF)).astype(np.uint16).view(np.int16)
+
+
 def describe_sets(docs: DataFrame, size: int) -> DataFrame:
     """Per document: id, set size and set key; and per task: how often each shingle counter was hit."""
     def scan(batches):
@@ -105,15 +110,16 @@ def shared_shingles(docs: DataFrame, size: int, frequent: np.ndarray, skip: dict
                 lists = lambda values: pa.ListArray.from_arrays(by_shard, pa.array(values))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(shard[starts]), lists(keys[texts[owners]]), lists(sizes[texts[owners]].astype(np.int32)), lists(runs),
-                     pa.ListArray.from_arrays(np.r_[starts, len(shard)].astype(np.int32), pa.array(hashes.view(np.int64)))],
-                    ["shard", "keys", "sizes", "runs", "tokens"])
+                     *(pa.ListArray.from_arrays(np.r_[starts, len(shard)].astype(np.int32), pa.array(part)) for part in _upper_bits(hashes))],
+                    ["shard", "keys", "sizes", "runs", "high", "low"])
 
     def count(batches):
-        parts = [[batch.column(k).flatten().to_numpy(zero_copy_only=False) for k in (1, 2, 3, 4)] for batch in batches]
+        parts = [[batch.column(k).flatten().to_numpy(zero_copy_only=False) for k in (1, 2, 3, 4, 5)] for batch in batches]
         if not parts:
             return
-        keys, sizes, runs, tokens = (np.concatenate(x) for x in zip(*parts))
+        keys, sizes, runs, high, low = (np.concatenate(x) for x in zip(*parts))
         parts.clear()
+        tokens = (high.astype(np.int64) << 32) | (low.view(np.uint16).astype(np.int64) << 16)
         owner = np.repeat(np.arange(len(keys), dtype=np.int32), runs)
         order = np.lexsort((keys[owner], tokens))
         tokens, owner = tokens[order], owner[order]
@@ -130,7 +136,7 @@ def shared_shingles(docs: DataFrame, size: int, frequent: np.ndarray, skip: dict
             yield pa.RecordBatch.from_arrays([pa.array(keys[at]), pa.array(sizes[at]), pa.array(tokens[part][shared]),
                                               pa.array(uses[part][shared].astype(np.int32))], ["key", "n", "token", "uses"])
 
-    dealt = docs.mapInArrow(deal, "shard int, keys array<long>, sizes array<int>, runs array<int>, tokens array<long>")
+    dealt = docs.mapInArrow(deal, "shard int, keys array<long>, sizes array<int>, runs array<int>, high array<int>, low array<short>")
     return dealt.repartition(shards, "shard").mapInArrow(count, "key long, n int, token long, uses int")
 
 
@@ -173,6 +179,7 @@ class InvertedLists:
 
 
 def _block_links(percent: int):
+    """Links of the asking sets, without those between sets that earlier links of the block have already joined."""
     def links(table: pa.Table) -> pa.Table:
         keys, n, asks = (table[c].to_numpy() for c in ("key", "n", "asks"))
         lists = table["tokens"].combine_chunks()
@@ -181,13 +188,17 @@ def _block_links(percent: int):
         data = np.repeat(~asks, lengths)
         index = InvertedLists(tokens[data], np.repeat(np.arange(len(keys)), lengths)[data])
         a, b = [], []
+        group = np.unique(keys, return_inverse=True)[1]
         for q in np.flatnonzero(asks):
             least = max(1, -(-percent * int(n[q]) // 100))
             found, common = index.occurring(tokens[ends[q] - lengths[q] : ends[q]], least)
             near = 100 * common >= percent * (n[q] + n[found] - common)
-            found = found[near & (keys[found] != keys[q])]
-            a.append(np.full(len(found), keys[q]))
-            b.append(keys[found])
+            found = found[near]
+            met, first = np.unique(group[found], return_index=True)
+            first = first[met != group[q]]
+            a.append(np.full(len(first), keys[q]))
+            b.append(keys[found[first]])
+            group[np.isin(group, met)] = group[q]
         return pa.table({"a": pa.array(np.concatenate(a) if a else [], pa.int64()),
                          "b": pa.array(np.concatenate(b) if b else [], pa.int64())})
     return links
