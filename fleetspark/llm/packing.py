@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,12 +14,14 @@ from pyspark.sql import functions as F
 from fleetspark.llm.rows import text_or_empty
 
 SCHEMA = "doc {id}, start long, length long, ids binary, doc_tokens long"
-#: Words whose ids a Python worker remembers before it starts afresh.
-CACHED_WORDS = 400_000
+#: Words whose ids a Python worker remembers from task to task.
+CACHED_WORDS = 800_000
+#: A point or comma that ends a word. It is a token of its own, so the word is the same one without it.
+LAST_MARK = re.compile(r"[.,](?<=[a-zA-Z].)(?=[ \n])")
 
 
 class WordIds(dict):
-    """Token ids of words as little-endian 32-bit integers, computed on first use.
+    """Token ids of words as little-endian 32-bit integers.
 
     The tokenizer drops white space and never joins characters across a blank, so the
     ids of a text are those of its blank-separated words in a row.
@@ -27,13 +32,21 @@ class WordIds(dict):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
 
-    def add_all(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self]
-        if len(self) + len(new) > CACHED_WORDS:
-            self.clear()
-            new = list(words)
+    def encode(self, texts: list[str]) -> list[bytes]:
+        texts = [LAST_MARK.sub(r" \g<0>", t).replace("\n", " ").split(" ") for t in texts]
+        new = [w for w in set().union(*texts) if w not in self]
         for word, coded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = b"".join(i.to_bytes(4, "little") for i in coded.ids)
+            self[word] = array("I", coded.ids).tobytes()
+        out = [b"".join(map(self.__getitem__, words)) for words in texts]
+        if len(self) > CACHED_WORDS:
+            for word in new:
+                del self[word]
+        return out
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    return WordIds(path)
 
 
 def power_of_two_pieces(n: int, longest: int) -> list[int]:
@@ -61,15 +74,13 @@ def pack_by_powers_of_two(docs: DataFrame, tokenizer_path: str, end_id: int, max
     end = end_id.to_bytes(4, "little")
 
     def pieces(batches):
-        known = WordIds(tokenizer_path)
+        known = word_ids(tokenizer_path)
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
-                texts = [t.replace("\n", " ").split(" ") for t in part.column(1).to_pylist()]
-                known.add_all(set().union(*texts))
                 owner, start, length, ids, total = [], [], [], [], []
-                for row, words in enumerate(texts):
-                    coded = b"".join(map(known.__getitem__, words)) + end
+                for row, coded in enumerate(known.encode(part.column(1).to_pylist())):
+                    coded += end
                     at, n = 0, len(coded) // 4
                     for size in power_of_two_pieces(n, max_length):
                         owner.append(row)
