@@ -15,7 +15,7 @@ from fleetspark.llm.rows import text_or_empty
 
 SCHEMA = "doc {id}, start long, length long, ids binary, doc_tokens long"
 #: Words whose ids a Python worker remembers from task to task.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 650_000
 #: A point or comma that ends a word. It is a token of its own, so the word is the same one without it.
 LAST_MARK = re.compile(r"[.,](?<=[a-zA-Z].)(?=[ \n])")
 
