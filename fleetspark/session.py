@@ -86,15 +86,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder.
 
     Used where a plan is read twice and must give the same rows both times
     (for example a sort whose partition layout is numbered), and to keep long
     iterative plans short. Survives executor loss, unlike a local checkpoint.
+    Shuffle files that only served to compute ``df`` are removed at once, or a job
+    of many steps would hold those of all its steps on the executors' disks.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(_CLEAN_SHUFFLES)
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    try:
+        own = df.select("*")  # a plan takes this setting when it is made
+    finally:
+        spark.conf.set(_CLEAN_SHUFFLES, before)
+    return own.checkpoint(eager=True)
 
 
 _SHIPPED: set[str] = set()
