@@ -85,29 +85,39 @@ def change_functions(changes: DataFrame, keys: list[str] = KEY_COLUMNS,
         level = level.drop("_bucket")
 
 
+def _net_changes(changes: DataFrame, keys: list[str], value_cols: list[str], seq: str, action: str) -> DataFrame:
+    """What a whole log leaves of each key: its last DELETE, and the first INSERT and last UPDATE after that."""
+    values = F.struct(*[F.col(c).cast("double").alias(c) for c in value_cols])
+    log = (changes.where(F.col(action).isin("INSERT", "UPDATE", "DELETE"))
+           .select(*keys, F.col(seq).alias("_seq"), F.col(action).alias("_action"), values.alias("_vals")))
+    deletes = (log.where(F.col("_action") == "DELETE").groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys])
+               .agg(F.max("_seq").alias("_deleted")))
+    same_key = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    counts = F.col("_deleted").isNull() | (F.col("_seq") > F.col("_deleted"))
+    inserted = F.when(counts & (F.col("_action") == "INSERT"), F.col("_seq"))
+    updated = F.when(counts & (F.col("_action") == "UPDATE"), F.col("_seq"))
+    return (log.join(deletes, same_key, "left").groupBy(*keys)
+            .agg(F.max("_deleted").alias("_deleted"),
+                 F.min(inserted).alias("_inserted"), F.min_by("_vals", inserted).alias("_insert"),
+                 F.max(updated).alias("_updated"), F.max_by("_vals", updated).alias("_update")))
+
+
 def merge_changes(changes: DataFrame, target: DataFrame | None = None, keys: list[str] = KEY_COLUMNS,
                   value_cols: list[str] = REDUCED_VALUE_COLUMNS, seq: str = "change_seq",
-                  action: str = "action", fanout: int = 1024) -> DataFrame:
+                  action: str = "action") -> DataFrame:
     """The target after applying every change in sequence order (empty target when None).
 
     INSERT of a present key is ignored (first write wins), UPDATE and DELETE
     of an absent key are ignored, and unknown or null actions are ignored.
     """
-    fns = change_functions(changes, keys, value_cols, seq, action, fanout)
-    if target is None:
-        state = fns.where(F.col("fn")["a_set"])
-        return state.select(*keys, *[F.col("fn")["a_vals"][c].alias(c) for c in value_cols])
-    current = target.select(*keys, F.struct(*[F.col(c).cast("double").alias(c) for c in value_cols]).alias("_cur"))
-    joined = current.join(fns, keys, "full_outer")
-    fn = F.col("fn")
-    new_vals = (F.when(fn.isNull(), F.col("_cur"))
-                .when(F.col("_cur").isNull(), F.when(fn["a_set"], fn["a_vals"]))
-                .when(fn["p_mode"] == KEEP, F.col("_cur"))
-                .when(fn["p_mode"] == SET, fn["p_vals"]))
-    present = (F.when(fn.isNull(), F.lit(True))
-               .when(F.col("_cur").isNull(), fn["a_set"])
-               .otherwise(fn["p_mode"] != REMOVE))
-    return (joined.where(present).select(*keys, new_vals.alias("_new"))
+    net = _net_changes(changes, keys, value_cols, seq, action)
+    state = F.when(F.col("_updated") > F.col("_inserted"), F.col("_update")).otherwise(F.col("_insert"))
+    if target is not None:
+        current = target.select(*keys, F.struct(*[F.col(c).cast("double").alias(c) for c in value_cols]).alias("_cur"))
+        net = current.join(net, keys, "full_outer")
+        stays = F.col("_cur").isNotNull() & F.col("_deleted").isNull()
+        state = F.when(stays, F.coalesce("_update", "_cur")).otherwise(state)
+    return (net.select(*keys, state.alias("_new")).where(F.col("_new").isNotNull())
             .select(*keys, *[F.col("_new")[c].alias(c) for c in value_cols]))
 
 

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from fleetspark.operators.changes import apply_feed, change_feed, merge_changes
+from fleetspark.operators.changes import apply_feed, change_feed, change_functions, merge_changes
 from fleetspark.operators.labels import clip_rul, per_cycle_rows, rul_from_truth, rul_labels
 from fleetspark.operators.quality import duplicate_rows
 from fleetspark.schemas import REDUCED_VALUE_COLUMNS
@@ -89,7 +89,9 @@ def test_merge_matches_sequential_fold_and_batches(spark):
     df = spark.createDataFrame(rows, CHANGE_SCHEMA)
     assert _state(merge_changes(df)) == expected
     # Tiny buckets force several folding levels; the result must not change.
-    assert _state(merge_changes(df, fanout=4)) == expected
+    fn = F.col("fn")
+    fns = change_functions(df, fanout=4).where(fn["a_set"])
+    assert _state(fns.select("unit_id", "time_in_cycles", "fn.a_vals.*")) == expected
     # Applying the log in two batches, in sequence order, gives the same target.
     first = merge_changes(df.where(F.col("change_seq") < 2500))
     assert _state(merge_changes(df.where(F.col("change_seq") >= 2500), target=first)) == expected
