@@ -282,4 +282,6 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     keyed = docs.select(F.struct("*").alias("row"), document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
     groups = link_similar(keyed, "doc", "text", size, percent)
     first = groups.where(F.col("doc") == F.col("component_id")).select("doc")
-    return keyed.select("row", "doc").join(first.distinct().hint("shuffle_hash"), "doc", "left_semi").dropDuplicates(["doc"]).select("row.*")
+    # Keys of one type, nullability included: a cast in the join would have the texts shuffled again for dropDuplicates.
+    rows = keyed.select("row", F.col("doc").cast(first.schema["doc"].dataType).alias("doc"))
+    return rows.join(first.distinct().hint("shuffle_hash"), "doc", "left_semi").dropDuplicates(["doc"]).select("row.*")
