@@ -17,7 +17,7 @@ A composed function is a struct:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.schemas import KEY_COLUMNS, REDUCED_VALUE_COLUMNS
@@ -121,6 +121,33 @@ def merge_changes(changes: DataFrame, target: DataFrame | None = None, keys: lis
             .select(*keys, *[F.col("_new")[c].alias(c) for c in value_cols]))
 
 
+def version_history(changes: DataFrame, keys: list[str] = KEY_COLUMNS, value_cols: list[str] = REDUCED_VALUE_COLUMNS,
+                    seq: str = "change_seq", action: str = "action", moment: str = "committed_at") -> DataFrame:
+    """Every state each key has had, with the change that started it and the one that ended it.
+
+    A key is present after an INSERT and absent after a DELETE, whether or not these took
+    effect, so the nearest earlier one of the two tells if a change applies. The versions
+    that no change has ended are the merged target.
+    """
+    log = (changes.where(F.col(action).isin("INSERT", "UPDATE", "DELETE"))
+           .select(*keys, F.col(seq).alias("valid_from_seq"), F.col(moment).cast("timestamp_ntz").alias("valid_from"),
+                   F.col(action).alias("_action"), *[F.col(c).cast("double").alias(c) for c in value_cols])
+           .dropDuplicates())
+    in_order = Window.partitionBy(*keys).orderBy("valid_from_seq")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    decides = F.when(F.col("_action") != "UPDATE", F.col("_action") == "INSERT")
+    present = F.coalesce(F.last(decides, ignorenulls=True).over(earlier), F.lit(False))
+    applied = log.withColumn("_present", present).where(F.col("_present") == (F.col("_action") != "INSERT"))
+    return (applied
+            .withColumn("version", F.count_if(F.col("_action") != "DELETE")
+                        .over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+            .withColumn("valid_to_seq", F.lead("valid_from_seq").over(in_order))
+            .withColumn("valid_to", F.lead("valid_from").over(in_order))
+            .where(F.col("_action") != "DELETE")
+            .select(*keys, "version", "valid_from_seq", "valid_to_seq", "valid_from", "valid_to",
+                    F.col("valid_to_seq").isNull().alias("is_current"), *value_cols))
+
+
 def change_feed(before: DataFrame, after: DataFrame, keys: list[str] = KEY_COLUMNS,
                 value_cols: list[str] = REDUCED_VALUE_COLUMNS) -> DataFrame:
     """Inserts, updates and deletes that turn ``before`` into ``after``.

@@ -104,3 +104,20 @@ def technician_workload(actions: DataFrame) -> DataFrame:
     return (actions.groupBy("technician_id")
             .agg(F.count("*").alias("actions"), F.count_distinct("engine_id").alias("engines"),
                  F.min("date").alias("first_action_date"), F.max("date").alias("last_action_date")))
+
+
+def order_fulfilment(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Per order: its date, its distinct shipments with their first and last date, and whether it is still open.
+
+    Shipments are counted per order before the join, so an order listed on many rows
+    and a shipment delivered twice change nothing.
+    """
+    shipped = shipments.groupBy("order_id").agg(
+        F.count_distinct("shipment_id").alias("shipment_count"),
+        F.min("shipment_date").cast("date").alias("first_shipment_date"),
+        F.max("shipment_date").cast("date").alias("last_shipment_date"))
+    placed = orders.groupBy("order_id").agg(F.min("order_date").cast("date").alias("order_date"))
+    count = F.coalesce("shipment_count", F.lit(0))
+    return placed.join(shipped, "order_id", "left").select(
+        "order_id", "order_date", count.alias("shipment_count"), "first_shipment_date", "last_shipment_date",
+        (count == 0).alias("is_open"))

@@ -213,6 +213,13 @@ def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def reading_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each reading with its validity period, for audits of past states."""
+    history = VersionedTable(spark, new_workdir(spark, "reading_history"))
+    history.commit(1, changes.version_history(load(spark, data_dir, "reading_changes")))
+    return history.read()
+
+
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     log = load(spark, data_dir, "reading_changes")
     before = changes.merge_changes(log.where(F.col("committed_at") < moment(FEED_SPLIT_AT)))
@@ -271,3 +278,7 @@ def engine_service_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def technician_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     return operational.technician_workload(load(spark, data_dir, "maintenance_actions"))
+
+
+def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operational.order_fulfilment(load(spark, data_dir, "engine_orders"), load(spark, data_dir, "shipments"))

@@ -1,13 +1,17 @@
 """Labels and change-log merges on small hand-written inputs."""
 
+import os
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
-from fleetspark.operators.changes import apply_feed, change_feed, change_functions, merge_changes
+from fleetspark.operators.changes import apply_feed, change_feed, change_functions, merge_changes, version_history
 from fleetspark.operators.labels import clip_rul, per_cycle_rows, rul_from_truth, rul_labels
 from fleetspark.operators.quality import duplicate_rows
-from fleetspark.schemas import REDUCED_VALUE_COLUMNS
+from fleetspark.schemas import REDUCED_COLUMNS, REDUCED_VALUE_COLUMNS
+from fleetspark.sources.tables import load
 
 
 def test_rul_labels(spark):
@@ -129,3 +133,25 @@ def test_change_feed_law_on_tables(spark, sf001):
     rebuilt = apply_feed(before, change_feed(before, after))
     canon = lambda df: sorted(tuple("nan" if v != v else v for v in r) for r in df.select(*after.columns).collect())
     assert canon(rebuilt) == canon(after)
+
+
+def test_version_history_counts_on_after_a_delete(spark):
+    rows = [_change(1, "UPDATE", 1, 1, 0.0), _change(2, "INSERT", 1, 1, 1.0), _change(3, "INSERT", 1, 1, 2.0),
+            _change(4, "UPDATE", 1, 1, None), _change(5, "DELETE", 1, 1, None), _change(6, "DELETE", 1, 1, None),
+            _change(7, "UPDATE", 1, 1, 4.0), _change(8, "INSERT", 1, 1, 5.0), _change(9, None, 1, 1, 6.0)]
+    log = spark.createDataFrame(rows + rows[3:4], CHANGE_SCHEMA).withColumn("committed_at", F.lit("2024-01-01"))
+    got = version_history(log).select("version", "valid_from_seq", "valid_to_seq", "is_current", REDUCED_VALUE_COLUMNS[0])
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 2, 4, False, 1.0), (2, 4, 5, False, None), (3, 8, None, True, 5.0)]
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_version_history_holds_every_past_target(spark, data_root, tables):
+    log = load(spark, os.path.join(data_root, tables), "reading_changes")
+    history = version_history(log).persist()
+    last = log.agg(F.max("change_seq")).first()[0]
+    for seq in (last // 3, last // 2, last):
+        then = history.where((F.col("valid_from_seq") <= seq) & (F.col("valid_to_seq").isNull() | (F.col("valid_to_seq") > seq)))
+        expected = merge_changes(log.where(F.col("change_seq") <= seq)).select(REDUCED_COLUMNS)
+        assert then.count() == expected.count()
+        assert then.select(REDUCED_COLUMNS).exceptAll(expected).isEmpty()
+    history.unpersist()
