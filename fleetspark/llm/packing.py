@@ -16,6 +16,8 @@ from fleetspark.llm.rows import text_or_empty
 SCHEMA = "doc {id}, start long, length long, ids binary, doc_tokens long"
 #: Words whose ids a Python worker remembers from task to task.
 CACHED_WORDS = 650_000
+#: New words encoded at once: the tokenizer's own result takes many times the room of the ids.
+ENCODED_WORDS = 4096
 #: A point or comma that ends a word. It is a token of its own, so the word is the same one without it.
 LAST_MARK = re.compile(r"[.,](?<=[a-zA-Z].)(?=[ \n])")
 
@@ -35,8 +37,10 @@ class WordIds(dict):
     def encode(self, texts: list[str]) -> list[bytes]:
         texts = [LAST_MARK.sub(r" \g<0>", t).replace("\n", " ").split(" ") for t in texts]
         new = [w for w in set().union(*texts) if w not in self]
-        for word, coded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = array("I", coded.ids).tobytes()
+        for first in range(0, len(new), ENCODED_WORDS):
+            part = new[first : first + ENCODED_WORDS]
+            for word, coded in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self[word] = array("I", coded.ids).tobytes()
         out = [b"".join(map(self.__getitem__, words)) for words in texts]
         if len(self) > CACHED_WORDS:
             for word in new:
