@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from fleetspark.operators.ml import fit_least_squares, rmse_value
 from fleetspark.operators.moments import _PARTIAL_SCHEMA, _reduce
-from fleetspark.session import ship_package
+from fleetspark.session import ensure_checkpoint_dir, ship_package
 
 # Boosting presets. "saved" is the stored scoring model's recipe and the default.
 BOOSTING_PRESETS = {
@@ -32,6 +32,8 @@ BOOSTING_PRESETS = {
     "notebook": dict(maxIter=100, stepSize=0.05, maxDepth=4, minInstancesPerNode=5, featureSubsetStrategy="0.7"),
     "warehouse": dict(maxIter=100, stepSize=0.05, maxDepth=3, minInstancesPerNode=5, featureSubsetStrategy="0.7"),
 }
+# Rows that keep a boosting task busy for longer than it takes to start one.
+ROWS_PER_TASK = 50_000
 # Tuned forest: 30 trees, depth 5, one row per leaf, every feature at each split.
 FOREST_TUNED = dict(numTrees=30, maxDepth=5, minInstancesPerNode=1, featureSubsetStrategy="all")
 # Tuned bagging: 20 bags of 90% rows (with replacement) and 80% features; forests of 100 trees.
@@ -51,6 +53,18 @@ def boosted_trees(features: list[str], label: str, seed: int = 42, preset: str =
     return Pipeline(stages=[_assembled(features), gbt])
 
 
+def fit_boosted_trees(train: DataFrame, features: list[str], label: str, seed: int = 42, **params) -> PipelineModel:
+    """Fit boosted trees on partitions worth a task each, with a checkpoint folder at hand.
+
+    Boosting runs several jobs for every round, so the tasks of near-empty partitions would
+    take most of its time. Each round's residuals build on those of the round before; MLlib
+    cuts that chain every ten rounds, but only if the session has a checkpoint folder.
+    """
+    ensure_checkpoint_dir(train.sparkSession)
+    partitions = max(1, -(-train.count() // ROWS_PER_TASK))
+    return boosted_trees(features, label, seed, **params).fit(train.coalesce(partitions))
+
+
 def random_forest(features: list[str], label: str, seed: int = 42, **params) -> Pipeline:
     params = {**FOREST_TUNED, **params}
     rf = RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
@@ -231,7 +245,7 @@ def fit_model(kind: str, train: DataFrame, features: list[str], label: str, seed
     if kind == "bagged_forest":
         return bagged_forest(train, features, label, seed, **params)
     if kind == "boosted_trees":
-        return boosted_trees(features, label, seed, **params).fit(train)
+        return fit_boosted_trees(train, features, label, seed, **params)
     if kind == "support_vector":
         return support_vector_regression(train, features, label, seed=seed, **{**SVR_TUNED, **params})
     raise ValueError(f"unknown model {kind}")
@@ -372,7 +386,7 @@ def random_search(train: DataFrame, features: list[str], label: str, n_iter: int
                       minInstancesPerNode=c["min_rows_per_leaf"], subsamplingRate=c["row_fraction"],
                       featureSubsetStrategy=str(c["feature_fraction"]), minInfoGain=c["min_gain"])
         fit_rows = folded.where(F.col("_fold") != f)
-        model = boosted_trees(features, label, seed, **params).fit(fit_rows)
+        model = fit_boosted_trees(fit_rows, features, label, seed, **params)
         return (c["candidate"], f), r2_value(model.transform(folded.where(F.col("_fold") == f)), label)
 
     tasks = [(c, f) for c in candidates for f in range(folds)]

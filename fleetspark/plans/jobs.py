@@ -88,6 +88,6 @@ def train_rul_model(raw: DataFrame, path: str, clip: int | None = None, preset:
     if clip is not None:
         rows = labels.clip_rul(rows, clip)
     rows = ml.complete_rows(rows, features)
-    model = models.boosted_trees(features, "rul", 42, preset=preset).fit(rows)
+    model = models.fit_boosted_trees(rows, features, "rul", 42, preset=preset)
     models.save_model(model, path)
     return model, rows

@@ -7,6 +7,9 @@ Rows missing any feature are left out; repeated rows count each time.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,17 @@ RECON_COLUMNS = [f"principal_recon_{c}" for c in SIGNAL_COLUMNS]
 MODEL_FEATURES = FEATURE_COLUMNS + RECON_COLUMNS
 
 
+@contextmanager
+def cached(*tables: DataFrame) -> Iterator[tuple[DataFrame, ...]]:
+    """Keep tables that many fits read in memory for as long as the block runs."""
+    held = tuple(t.persist() for t in tables)
+    try:
+        yield held
+    finally:
+        for table in held:
+            table.unpersist()
+
+
 def train_rows(spark: SparkSession, data_dir: str, cols: list[str] = FEATURE_COLUMNS) -> DataFrame:
     df = labels.rul_labels(load(spark, data_dir, "sensor_readings"))
     return ml.complete_rows(df, cols)
@@ -137,16 +151,16 @@ def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- evaluation protocols
 
 def _split_train(spark, data_dir):
-    return ml.split_rows(train_rows(spark, data_dir), READING_COLUMNS, 0.2, SEED).persist()
+    return ml.split_rows(train_rows(spark, data_dir), READING_COLUMNS, 0.2, SEED)
 
 
 def _folded_train(spark, data_dir, k=5):
-    return ml.assign_folds(train_rows(spark, data_dir), READING_COLUMNS, k, SEED).persist()
+    return ml.assign_folds(train_rows(spark, data_dir), READING_COLUMNS, k, SEED)
 
 
 def holdout_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = models.holdout_evaluate("linear", _split_train(spark, data_dir), test_rows(spark, data_dir),
-                                FEATURE_COLUMNS, "rul")
+    with cached(_split_train(spark, data_dir), test_rows(spark, data_dir)) as (train, test):
+        r = models.holdout_evaluate("linear", train, test, FEATURE_COLUMNS, "rul")
     return spark.createDataFrame(
         [("linear", r["n_train"], r["n_validation"], r["n_test"], r["train_rmse"], r["validation_rmse"],
           r["test_rmse"])],
@@ -155,8 +169,8 @@ def holdout_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    test = test_rows(spark, data_dir).persist()
-    r = models.cross_validate("boosted_trees", _folded_train(spark, data_dir), test, FEATURE_COLUMNS, "rul")
+    with cached(_folded_train(spark, data_dir), test_rows(spark, data_dir)) as (train, test):
+        r = models.cross_validate("boosted_trees", train, test, FEATURE_COLUMNS, "rul")
     return spark.createDataFrame(
         [("boosted_trees", 5, r["mean_train_rmse"], r["mean_validation_rmse"], r["test_rmse"], r["n_test"])],
         "model string, folds int, mean_train_rmse double, mean_validation_rmse double, test_rmse double, "
@@ -165,10 +179,9 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees at three learning rates; the winner has the lowest mean validation RMSE."""
-    train = _folded_train(spark, data_dir)
-    test = test_rows(spark, data_dir).persist()
-    results = models.grid_search("boosted_trees", {"stepSize": [0.001, 0.01, 0.1]}, train, test,
-                                 FEATURE_COLUMNS, "rul", parallelism=15)
+    with cached(_folded_train(spark, data_dir), test_rows(spark, data_dir)) as (train, test):
+        results = models.grid_search("boosted_trees", {"stepSize": [0.001, 0.01, 0.1]}, train, test,
+                                     FEATURE_COLUMNS, "rul", parallelism=15)
     rows = [(r["stepSize"], r["mean_train_rmse"], r["mean_validation_rmse"], r["test_rmse"], r["is_best"])
             for r in results]
     return spark.createDataFrame(rows,
@@ -177,11 +190,10 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = _split_train(spark, data_dir)
-    test = test_rows(spark, data_dir).persist()
     kinds = ["linear", "random_forest", "bagged_forest", "boosted_trees", "support_vector"]
-    rows = [(r["model"], r["train_rmse"], r["validation_rmse"], r["test_rmse"], r["duration_seconds"])
-            for r in models.leaderboard(kinds, train, test, FEATURE_COLUMNS, "rul")]
+    with cached(_split_train(spark, data_dir), test_rows(spark, data_dir)) as (train, test):
+        results = models.leaderboard(kinds, train, test, FEATURE_COLUMNS, "rul")
+    rows = [(r["model"], r["train_rmse"], r["validation_rmse"], r["test_rmse"], r["duration_seconds"]) for r in results]
     return spark.createDataFrame(rows, "model string, train_rmse double, validation_rmse double, "
                                        "test_rmse double, duration_seconds double")
 
@@ -206,35 +218,30 @@ def _per_cycle_test(spark, data_dir):
     return df.where(F.col("rul").isNotNull())
 
 
+def _with_peaks(per_cycle: DataFrame) -> DataFrame:
+    peaks = spectral.peak_reconstruction(per_cycle.select("unit_id", "time_in_cycles", *SIGNAL_COLUMNS),
+                                         SIGNAL_COLUMNS, per_cycle=False)
+    return per_cycle.join(peaks, ["unit_id", "time_in_cycles"])
+
+
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One boosted-trees model (depth 4) cross-validated on four feature sets."""
-    base_train = _per_cycle_train(spark, data_dir)
-    base_test = _per_cycle_test(spark, data_dir)
     peak_cols = [f"peak_recon_{c}" for c in SIGNAL_COLUMNS]
-    train_peak = spectral.peak_reconstruction(base_train.select("unit_id", "time_in_cycles", *SIGNAL_COLUMNS),
-                                              SIGNAL_COLUMNS, per_cycle=False)
-    test_peak = spectral.peak_reconstruction(base_test.select("unit_id", "time_in_cycles", *SIGNAL_COLUMNS),
-                                             SIGNAL_COLUMNS, per_cycle=False)
-    train = base_train.join(train_peak, ["unit_id", "time_in_cycles"])
-    test = base_test.join(test_peak, ["unit_id", "time_in_cycles"])
     variants = [("original", FEATURE_COLUMNS, False), ("peak", FEATURE_COLUMNS + peak_cols, False),
                 ("principal", MODEL_FEATURES, False), ("principal_clipped", MODEL_FEATURES, True)]
-    train = train.persist()
-    test = test.persist()
 
     def run(variant):
         name, feats, clip = variant
-        tr = ml.complete_rows(train, feats)
-        te = ml.complete_rows(test, feats)
+        tr, te = ml.complete_rows(train, feats), ml.complete_rows(test, feats)
         if clip:
             tr, te = labels.clip_rul(tr, 150), labels.clip_rul(te, 150)
         tr = ml.assign_folds(tr, ["unit_id", "time_in_cycles"], 5, SEED)
         r = models.cross_validate("boosted_trees", tr, te, feats, "rul", preset="notebook", parallelism=5)
         return (name, len(feats), r["mean_train_rmse"], r["mean_validation_rmse"], r["test_rmse"])
 
-    from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=len(variants)) as pool:
-        rows = list(pool.map(run, variants))
+    with cached(_per_cycle_train(spark, data_dir), _per_cycle_test(spark, data_dir)) as per_cycle:
+        with cached(*map(_with_peaks, per_cycle)) as (train, test), ThreadPoolExecutor(len(variants)) as pool:
+            rows = list(pool.map(run, variants))
     return spark.createDataFrame(rows, "dataset string, n_features int, mean_train_rmse double, "
                                        "mean_validation_rmse double, test_rmse double")
 
@@ -243,8 +250,8 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_save(spark: SparkSession, data_dir: str, path: str, features: list[str] = MODEL_FEATURES):
     """Train the stored remaining-life model on per-cycle rows of ``data_dir`` and save it at ``path``."""
-    rows = ml.complete_rows(_per_cycle_train(spark, data_dir), features).persist()
-    model = models.boosted_trees(features, "rul", SEED).fit(rows)
+    with cached(ml.complete_rows(_per_cycle_train(spark, data_dir), features)) as (rows,):
+        model = models.fit_boosted_trees(rows, features, "rul", SEED)
     models.save_model(model, path)
     return rows, model
 
