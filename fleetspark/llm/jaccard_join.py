@@ -93,10 +93,12 @@ def shared_shingles(docs: DataFrame, size: int, frequent: np.ndarray, skip: dict
             for row, end, data, offsets in text_chunks(batch.column(1)):
                 texts, hashes = shingles(data, offsets, size)
                 sizes, keys = _set_keys(texts, hashes, end - row)
-                speaks = np.zeros(end - row, bool)
-                speaks[np.unique(keys, return_index=True)[1]] = True
+                may_speak = np.ones(end - row, bool)
                 for k in np.flatnonzero(np.isin(keys, list(skip))) if skip else ():
-                    speaks[k] &= skip[int(keys[k])] == ids[row + int(k)].as_py()
+                    may_speak[k] = skip[int(keys[k])] == ids[row + int(k)].as_py()
+                may_speak = np.flatnonzero(may_speak)
+                speaks = np.zeros(end - row, bool)
+                speaks[may_speak[np.unique(keys[may_speak], return_index=True)[1]]] = True
                 texts, hashes = texts[speaks[texts]], hashes[speaks[texts]]
                 spread = np.where(frequent[_counter(hashes)], mix(hashes ^ keys.view(np.uint64)[texts]), hashes)
                 shard = ((spread & np.uint64(0xFFFFFFFF)) % np.uint64(shards)).astype(np.int32)

@@ -84,6 +84,13 @@ def test_links_match_brute_force(spark):
     assert {r["doc_id"] for r in keep_one_of_each(rows.union(rows)).collect()} == set(parent)
 
 
+def test_a_set_with_many_copies_keeps_its_links_in_any_row_order(spark):
+    words = [f"w{k}" for k in range(60)]
+    texts = [(i, " ".join(words)) for i in range(150, 0, -1)] + [(0, " ".join([*words[:-1], "other"]))]
+    rows = spark.createDataFrame([(i, t, "x", "y") for i, t in texts], SCHEMA).coalesce(1)
+    assert {r["component_id"] for r in link_similar(rows).collect()} == {0}
+
+
 def test_lists_left_out_of_the_merge_still_count():
     import numpy as np
     rng = np.random.default_rng(1)
