@@ -160,8 +160,9 @@ class InvertedLists:
         those candidates by binary search.
         """
         at = np.searchsorted(self._tokens, query)
-        at = at[(at < len(self._tokens))]
-        at = at[np.isin(self._tokens[at], query)]
+        inside = at < len(self._tokens)
+        at, query = at[inside], query[inside]
+        at = at[self._tokens[at] == query]
         if len(at) < least:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         lengths = self._ends[at] - self._starts[at]

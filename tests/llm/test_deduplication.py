@@ -103,6 +103,14 @@ def test_lists_left_out_of_the_merge_still_count():
             assert dict(zip(found.tolist(), counts.tolist())) == {k: c for k, c in common.items() if c >= max(1, least)}
 
 
+def test_query_tokens_without_a_list_count_for_nothing():
+    import numpy as np
+    index = InvertedLists(np.array([10, 20, 30, 20]), np.array([0, 0, 0, 1]))
+    for query, least, expected in (([5, 6, 10, 15, 20, 40], 1, {0: 2, 1: 1}), ([5, 6, 10, 15, 20, 40], 3, {}), ([40, 50], 1, {})):
+        found, counts = index.occurring(np.array(query), least)
+        assert dict(zip(found.tolist(), counts.tolist())) == expected
+
+
 def test_kept_digest_is_that_of_the_remaining_bytes(spark):
     row = drop_repeated_passages(table(spark, [(1, "é" * 10)]), length=50, gram=16).first()
     assert hashlib.sha256(bytes(row["kept"])).hexdigest() == hashlib.sha256(("é" * 10).encode()).hexdigest()
