@@ -24,14 +24,38 @@ def _letters() -> np.ndarray:
 
 LETTERS = _letters()
 MARKS = NOT_BLANK & ~LETTERS
+#: First and last characters of scripts without blanks between words (Thai to Burmese, Khmer, kana and Han), and of
+#: Hangul, where particles join the word.
+DENSE = (("\u0e00", "\u109f"), ("\u1780", "\u17ff"), ("\u3040", "\ud7a3"), ("\uf900", "\ufaff"), ("\uff66", "\uff9f"),
+         ("\U00020000", "\U0003ffff"))
+#: Lengths of the character sequences that stand for words in such scripts.
+DENSE_LENGTHS = (1, 2, 3, 4)
+
+
+def _sequences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of all short character sequences in scripts without blanks."""
+    starts = np.flatnonzero(data >= 0xE0)
+    lead = np.zeros(len(starts), np.int64)
+    for k in range(3):
+        lead = lead << 8 | data[np.minimum(starts + k, len(data) - 1)]
+    first, last = (np.array([int.from_bytes(pair[k].encode()[:3]) for pair in DENSE]) for k in (0, 1))
+    group = np.searchsorted(first, lead, "right") - 1
+    starts = starts[(group >= 0) & (lead <= last[group])]
+    ends = np.minimum(starts + 3 + (data[starts] >= 0xF0), len(data))
+    texts = np.searchsorted(offsets, starts, "right")
+    run = np.cumsum(np.r_[True, (starts[1:] != ends[:-1]) | (texts[1:] != texts[:-1])]) if len(starts) else starts
+    found = [(np.flatnonzero(run[: len(run) - n + 1] == run[n - 1 :]), n) for n in DENSE_LENGTHS if n <= len(run)]
+    return (np.concatenate([starts[:0], *(starts[at] for at, _ in found)]),
+            np.concatenate([ends[:0], *(ends[at + n - 1] for at, n in found)]))
 
 
 @dataclass(frozen=True)
 class TermHashing:
     """Which terms of a text become features: words, runs of punctuation, and pairs of neighbours.
 
-    With ``stems``, a word counts by its first so many bytes instead, for each number given, so
-    that the inflected forms of a word share features.
+    With ``stems``, a word also counts by its first so many characters, for each number given, so
+    that the inflected forms of a word share features. Where a script has no blanks between words,
+    all short character sequences count too.
     """
 
     bits: int = 18
@@ -50,8 +74,12 @@ class TermHashing:
         texts = np.searchsorted(offsets, starts, "right") - 1
         hasher = RangeHasher(data)
         if self.stems:
-            hashes = np.concatenate([hasher.of(starts, np.minimum(starts + k, ends)) for k in self.stems])
-            texts = np.tile(texts, len(self.stems))
+            characters = np.r_[np.flatnonzero((data & 0xC0) != 0x80), len(data)]
+            head = np.searchsorted(characters, starts)
+            stems = [np.minimum(characters[np.minimum(head + k, len(characters) - 1)], ends) for k in self.stems]
+            more, their_ends = _sequences(data, offsets)
+            hashes = np.concatenate([hasher.of(starts, end) for end in (*stems, ends)] + [hasher.of(more, their_ends)])
+            texts = np.r_[np.tile(texts, len(self.stems) + 1), np.searchsorted(offsets, more, "right") - 1]
         else:
             hashes = hasher.of(starts, ends)
         if self.pairs and len(texts):

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from fleetspark.llm import decontamination, fingerprints, license_scan, packing, quality, toxicity, warc
+from fleetspark.llm.kernels import text_chunks
 
 
 def table(spark, texts, column="text"):
@@ -98,6 +99,22 @@ def test_scores_separate_held_out_labels(spark, data_root, label, fit, score):
     assert wins / len(groups[0]) / len(groups[1]) > 0.95
 
 
+def test_every_part_of_a_word_counts_in_any_script():
+    # Sentences are made up for the test.
+    def features(*texts):
+        rows, terms = toxicity.HASHING.terms(*next(text_chunks(pa.array(texts)))[2:])
+        return [set(terms[rows == n].tolist()) for n in range(len(texts))]
+
+    for calm, harsh, insult in (("今天天气很好我们去公园", "今天天气很好你这个笨蛋真烦", "笨蛋"), ("วันนี้อากาศดีมาก", "วันนี้อากาศดีคนโง่มาก", "โง่")):
+        calm, harsh, insult = features(calm, harsh, insult)
+        assert insult <= harsh and not insult <= calm
+    for one, other in (("interesting", "interested"), ("переводчик", "переводить")):
+        one, other = features(one, other)
+        assert one & other and one - other and other - one
+    assert features("笨", "蛋")[0].isdisjoint(features("笨", "蛋")[1])
+    assert features("", "笨蛋", "a")[0] == set()
+
+
 def test_scores_without_labels_are_constant(spark):
     docs, labels = table(spark, ["a b", None]), spark.createDataFrame([], "doc_id long, toxic int, quality int")
     for fit, score in ((toxicity.fit_toxicity, toxicity.score_toxicity), (quality.fit_quality, quality.score_quality)):
