@@ -1,7 +1,8 @@
 """Find licence notices in documents by an exact set-similarity join with templates.
 
 A text block matches a template if it contains at least a given share of the template's
-words within as many words as the template has. Template words are ordered by how often
+words. Blocks start at any word and are twice as long as the template, so that a notice may
+have words of its own in between. Template words are ordered by how often
 the corpus uses them. A match must then contain one of the first, rarest few (prefix
 filter), enough template words in all (length filter), and its rarest word must leave
 enough words behind it in the order (positional filter).
@@ -19,6 +20,8 @@ from fleetspark.llm.rows import document_key, lower_ascii, text_or_empty
 
 #: Words are runs of ASCII letters and digits and of any other characters outside ASCII.
 WORD = "[0-9A-Za-z\u0080-\U0010FFFF]"
+#: Words of a text block for each word of the template it is compared with.
+BLOCK_LENGTH = 2
 #: Phrases that are counted where they stand word for word: (label, phrase).
 PHRASES = (("mit", "under the mit license"), ("apache-2", "apache license version 2"), ("cc-by-nc", "cc by nc"))
 #: Notices that are recognised by most of their words: (label, notice).
@@ -69,16 +72,17 @@ def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, share: floa
     words = (texts.where(F.col("text").rlike(_any_word(sorted(rare)))).distinct()
              .select("doc", F.posexplode(F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(WORD + "+"), F.lit(0))).alias("place", "word"))
              .where(F.col("word").isin(vocabulary)))
-    longest = max(len(t[2]) for t in templates)
+    longest = BLOCK_LENGTH * max(len(t[2]) for t in templates)
     ahead = Window.partitionBy("doc", "template").orderBy("place").rowsBetween(0, longest - 1)
     blocks = (words.join(F.broadcast(ranked), "word")
               .withColumn("block", F.collect_list(F.struct("place", "word", "rank")).over(ahead))
-              .withColumn("block", F.filter("block", lambda b: b["place"] < F.col("place") + F.size("words")))
+              .withColumn("block", F.filter("block", lambda b: b["place"] < F.col("place") + BLOCK_LENGTH * F.size("words")))
               .where(F.size("block") >= F.col("needed"))
               .where(F.col("size") - F.array_min(F.transform("block", lambda b: b["rank"])) >= F.col("needed"))
               .withColumn("held", F.size(F.array_distinct(F.transform("block", lambda b: b["word"]))))
               .where(F.col("held") >= F.col("needed")))
-    base = F.col("exact") & (F.transform("block", lambda b: b["word"]) == F.col("words"))
+    phrase = F.filter("block", lambda b: b["place"] < F.col("place") + F.size("words"))
+    base = F.col("exact") & (F.transform(phrase, lambda b: b["word"]) == F.col("words"))
     found = blocks.withColumn("base", base).groupBy("doc").agg(
         F.count_if("base").alias("n_base"),
         F.min(F.when(F.col("base"), F.col("place"))).cast("long").alias("first_word"),

@@ -74,6 +74,13 @@ def test_licences_by_phrase_and_by_most_words(spark):
     assert out[6][4] == "apache-2"
 
 
+def test_licence_notices_may_have_words_in_between(spark):
+    texts = ["Released under the terms of the MIT license.", "licensed under the terms of the GNU General Public License version 3",
+             "Under the MIT license, as they say", "MIT " + "and so on " * 9 + "under the license"]
+    out = {r["doc_id"]: (r["n_base"], r["labels"], r["score"]) for r in license_scan.scan_licenses(table(spark, texts)).collect()}
+    assert out == {0: (0, "mit", 1.0), 1: (0, "gpl-3", 1.0), 2: (1, "mit", 1.0), 3: (0, "", 0.0)}
+
+
 def test_questions_are_found_with_other_numbers_and_names(spark):
     # Questions and documents are made up for the test.
     question = "A farmer called Anna sells 12 kg of apples to Paul and keeps 5 kg of apples for the winter, so how much did she have?"
