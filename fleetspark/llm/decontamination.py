@@ -2,14 +2,15 @@
 
 Words that a re-worded question would change become typed placeholders. Windows of such
 templates are matched by hash; a document then leaks a question if it holds enough of its
-windows and each number or name was exchanged for the same one throughout.
+windows, or a long enough run of them, and each number or name was exchanged for the same one
+throughout. Where they were not, only windows that are the same word for word count.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.llm.counting import counter_rows, summed_counters
@@ -106,44 +107,57 @@ def _window_filter(items: DataFrame) -> np.ndarray:
     return summed_counters(items.select("window").mapInArrow(scan, "slice int, counts array<long>"), 1 << FILTER_BITS) > 0
 
 
-def _leaks(docs: DataFrame, items: DataFrame, size: int, share: float) -> DataFrame:
+def _longest_run(places: Column, size: int) -> Column:
+    """Words in the longest run of neighbouring windows; ``places`` is sorted by their number in the question."""
+    def extend(run, p):
+        words = F.when(p["number"] <= run["number"] + 1, run["words"] + F.least(p["at"] - run["at"], F.lit(size))).otherwise(F.lit(size).cast("long"))
+        return F.struct(p["number"].alias("number"), p["at"].alias("at"), words.alias("words"), F.greatest(run["most"], words).alias("most"))
+
+    start = F.struct(F.lit(-1).alias("number"), *(F.lit(0).cast("long").alias(c) for c in ("at", "words", "most")))
+    return F.aggregate(places, start, extend, lambda run: run["most"])
+
+
+def _leaks(docs: DataFrame, items: DataFrame, size: int, share: float, run: int) -> DataFrame:
     """doc, item and how much of the item the document holds; both frames have id and text."""
     asked = _window_rows(items, size, None)
     found = _window_rows(docs, size, _window_filter(asked))
     totals = asked.groupBy("id").agg(F.count_distinct("place").alias("item_windows")).withColumnRenamed("id", "item")
+    numbered = asked.withColumn("number", F.dense_rank().over(Window.partitionBy("id").orderBy("place")))
     hits = found.withColumnsRenamed({"id": "doc", "slots": "given"}).join(
-        asked.withColumnsRenamed({"id": "item", "place": "at"}), "window")
+        numbered.withColumnsRenamed({"id": "item", "place": "at"}), "window")
     lined_up = hits.groupBy("doc", "item", (F.col("place") - F.col("at")).alias("shift")).agg(
-        F.collect_set("at").alias("places"),
+        F.array_sort(F.collect_set(F.struct("number", "at", (F.col("slots") == F.col("given")).alias("same")))).alias("places"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "given")))).alias("exchanged"))
     steady = F.size(F.array_distinct(F.transform("exchanged", lambda e: e["slots"]))) == F.size("exchanged")
     reworded = F.exists("exchanged", lambda e: e["slots"] != e["given"])
-    return (lined_up.where(steady).select("doc", "item", reworded.alias("reworded"), F.explode("places").alias("at"))
-            .groupBy("doc", "item", "at").agg(F.min("reworded").alias("reworded"))
-            .groupBy("doc", "item").agg(F.count("*").alias("found_windows"), F.max("reworded").alias("reworded"))
-            .join(totals, "item").where(F.col("found_windows") >= share * F.col("item_windows")))
+    held = F.when(steady, F.col("places")).otherwise(F.filter("places", lambda p: p["same"]))
+    return (lined_up.select("doc", "item", (steady & reworded).alias("reworded"), held.alias("places"))
+            .select("doc", "item", "reworded", _longest_run(F.col("places"), size).alias("run"), F.explode("places.at").alias("at"))
+            .groupBy("doc", "item", "at").agg(F.min("reworded").alias("reworded"), F.max("run").alias("run"))
+            .groupBy("doc", "item").agg(F.count("*").alias("found_windows"), F.max("reworded").alias("reworded"), F.max("run").alias("run"))
+            .join(totals, "item").where((F.col("found_windows") >= share * F.col("item_windows")) | (F.col("run") >= run)).drop("run"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               item_col: str = "item_id", item_text_col: str = "text", size: int = 5, share: float = 0.5) -> DataFrame:
+               item_col: str = "item_id", item_text_col: str = "text", size: int = 5, share: float = 0.5, run: int = 13) -> DataFrame:
     """Which documents hold which benchmark questions.
 
     One row per document and question of whose template windows (``size`` words) at least
-    ``share`` are in the document: both ids, ``found_windows``, ``item_windows`` and
+    ``share`` are in the document, or neighbouring ones that cover ``run`` words: both ids, ``found_windows``, ``item_windows`` and
     ``reworded`` (a number, unit or name differs). Questions with fewer words than a window, or
     mostly of placeholders, are never found; null and empty texts match nothing. Repeated rows
     give one result.
     """
     out = _leaks(docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")),
-                 benchmark.select(F.col(item_col).alias("id"), text_or_empty(item_text_col).alias("text")), size, share)
+                 benchmark.select(F.col(item_col).alias("id"), text_or_empty(item_text_col).alias("text")), size, share, run)
     return out.select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "found_windows", "item_windows", "reworded")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               item_col: str = "item_id", item_text_col: str = "text", size: int = 5, share: float = 0.5) -> DataFrame:
+               item_col: str = "item_id", item_text_col: str = "text", size: int = 5, share: float = 0.5, run: int = 13) -> DataFrame:
     """All columns of the documents that hold no benchmark question (see ``find_leaks``)."""
     keyed = docs.select(F.struct("*").alias("row"), document_key(id_col, text_col).alias("doc"), text_or_empty(text_col).alias("text"))
     leaks = _leaks(keyed.select(F.col("doc").alias("id"), "text"),
-                   benchmark.select(F.col(item_col).alias("id"), text_or_empty(item_text_col).alias("text")), size, share)
+                   benchmark.select(F.col(item_col).alias("id"), text_or_empty(item_text_col).alias("text")), size, share, run)
     kept = keyed.select("row", "doc").join(leaks.select("doc").distinct().hint("shuffle_hash"), "doc", "left_anti")
     return kept.select("row.*")

@@ -93,6 +93,18 @@ def test_questions_are_found_with_other_numbers_and_names(spark):
     assert {r["doc_id"] for r in decontamination.drop_leaks(docs, bench).collect()} == set(range(6)) - got.keys()
 
 
+def test_long_excerpts_of_long_questions_are_found(spark):
+    # The passage is made up for the test.
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(300)]
+    words[50:56] = ["Anna", "3", "kg", "Anna", "4", "kg"]
+    excerpts = [words[100:150], words[40:62], words[100:110], words[100:110] + ["else"] + words[110:120],
+                words[40:50] + ["Rosa", "3", "kg", "Ivan"] + words[54:90]]
+    docs = table(spark, ["Before it " + " ".join(e) + " and after" for e in excerpts])
+    bench = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    assert {r["doc_id"] for r in decontamination.find_leaks(docs, bench).collect()} == {0, 1, 4}
+
+
 @pytest.mark.parametrize("label, fit, score", [("toxic", toxicity.fit_toxicity, toxicity.score_toxicity),
                                                ("quality", quality.fit_quality, quality.score_quality)])
 def test_scores_separate_held_out_labels(spark, data_root, label, fit, score):
