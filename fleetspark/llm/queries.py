@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.llm import decontamination, jaccard_join, license_scan, line_dedup, packing, quality, suffix_dedup, toxicity, warc
+from fleetspark.llm import (decontamination, jaccard_join, language_model, lexical_search, license_scan, line_dedup, packing, quality,
+                            suffix_dedup, toxicity, warc)
 from fleetspark.session import new_workdir, ship_package
 from fleetspark.sources.tables import load
 
@@ -84,3 +85,16 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark questions, also with other numbers, names or units."""
     return decontamination.find_leaks(documents(spark, data_dir), load(spark, data_dir, "benchmark"))
+
+
+def documents_by_question(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that fit each benchmark question best, by shared terms."""
+    return lexical_search.rank_documents(documents(spark, data_dir), load(spark, data_dir, "benchmark"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; one tenth of them is held out from training to measure the model."""
+    docs, held_out = documents(spark, data_dir), _checksum_fold(10) == 0
+    model = language_model.fit_language_model(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
