@@ -100,19 +100,36 @@ class LabelledTerms:
     starts: np.ndarray
     terms: np.ndarray
 
+    def of_rows(self, rows: np.ndarray) -> LabelledTerms:
+        """The same counts with some rows of the sample."""
+        sizes = np.diff(self.starts)
+        return LabelledTerms(self.counts, self.texts, self.labels[rows], np.r_[0, np.cumsum(sizes[rows])],
+                             self.terms[np.repeat(rows, sizes)])
+
+    def kept_out(self, every: int = 5) -> tuple[LabelledTerms, LabelledTerms]:
+        """Rows to fit on, and every fifth row to calibrate on; all rows for both if a part would lack a class."""
+        out = np.arange(len(self.labels)) % every == 0
+        if all(len(np.unique(self.labels[part])) == 2 for part in (out, ~out)):
+            return self.of_rows(~out), self.of_rows(out)
+        return self, self
+
+
+def hash_limit(wanted: int, rows: int) -> int:
+    """Largest 64-bit hash that about ``wanted`` of so many rows do not exceed."""
+    return (1 << 63) - 1 if rows <= wanted else (wanted << 64) // rows - (1 << 63)
+
 
 def labelled_terms(docs: DataFrame, labels: DataFrame, hashing: TermHashing, max_rows: int,
-                   id_col: str, text_col: str, label_col: str) -> LabelledTerms:
+                   id_col: str, text_col: str, label_col: str, max_terms: int = 20_000_000) -> LabelledTerms:
     """Join texts with their labels and describe them for training.
 
     Counts cover all labelled rows. The sample, chosen by a hash of the id, has about
-    ``max_rows`` rows at most. Rows whose label is neither 0 nor 1 are left out.
+    ``max_rows`` rows and ``max_terms`` terms at most. Rows whose label is neither 0 nor 1 are left out.
     """
     size = 1 << hashing.bits
     labels = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     texts_by_label = dict(labels.groupBy("label").count().collect())
-    share = min(1.0, max_rows / max(1, sum(texts_by_label.values())))
-    chosen = F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    chosen = F.xxhash64(F.lit("sample"), "id") <= hash_limit(max_rows, sum(texts_by_label.values()))
     rows = (docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
             .join(labels.hint("shuffle_hash"), "id").select("text", "label", chosen.alias("chosen")))
 
@@ -137,7 +154,9 @@ def labelled_terms(docs: DataFrame, labels: DataFrame, hashing: TermHashing, max
 
     described = cut_lineage(rows.mapInArrow(scan, "label int, terms array<int>, slice int, counts array<long>"))
     counts = summed_counters(described, 2 * size).reshape(2, size)
-    sample = described.where("slice is null").select("label", "terms").orderBy(F.xxhash64("label", "terms")).toArrow()
+    sample = described.where("slice is null").select("label", "terms", F.xxhash64("label", "terms").alias("place"))
+    found = sample.agg(F.coalesce(F.sum(F.size("terms")), F.lit(0))).first()[0]
+    sample = sample.where(F.col("place") <= hash_limit(max_terms, found)).toArrow().sort_by("place")
     terms = sample["terms"].combine_chunks()
     if isinstance(terms, pa.ChunkedArray):
         terms = pa.concat_arrays(terms.chunks) if terms.num_chunks else pa.array([], pa.list_(pa.int32()))

@@ -37,13 +37,14 @@ def fingerprint_texts(column: pa.Array) -> list[str]:
     out = []
     for _, _, data, offsets in text_chunks(column):
         hasher = RangeHasher(data)
-        starts, ends, _ = word_ranges(NOT_BLANK[data], offsets)
+        starts, ends, firsts = word_ranges(NOT_BLANK[data], offsets)
         number = np.arange(len(starts))
         ending = hasher.of(starts, ends) % np.uint64(PIECE_WORDS) == 0
-        since = number - np.maximum.accumulate(np.where(ending, number, 0)) if len(number) else number
+        opening = np.isin(number, firsts)  # each text counts its words anew
+        since = number - np.maximum.accumulate(np.where(ending | opening, number, 0)) if len(number) else number
         ending |= (since > 0) & (since % (4 * PIECE_WORDS) == 0)
         lines = np.flatnonzero(data == 10) + 1
-        cuts = np.unique(np.r_[offsets[:-1], lines, starts[1:][ending[:-1]]])
+        cuts = np.unique(np.r_[offsets[:-1], lines, starts[1:][ending[:-1] & ~opening[1:]]])
         cuts = cuts[cuts < len(data)]
         leaves = hasher.of(cuts, np.r_[cuts[1:], len(data)])
         full = leaves.astype(">u8").tobytes()
@@ -105,7 +106,8 @@ def with_fingerprints(docs: DataFrame, texts: dict[str, str], alike: dict[str, t
 
     ``texts`` names for each new fingerprint column the text column it comes from, ``alike`` for
     each new likeness column the two fingerprint columns to compare. All other columns are kept; a
-    new column replaces one of its name. A null text counts as empty, and equal texts have equal fingerprints.
+    new column replaces one of its name. A null text counts as empty. Equal texts have equal fingerprints, whatever
+    stands beside them; repeated rows come back repeatedly.
     """
     alike = alike or {}
     new = {n.lower() for n in [*texts, *alike]}

@@ -32,6 +32,8 @@ COUNTERS = 1 << 18
 FREQUENT = 1000
 #: Sets of one block that a task holds at a time, both as queries and as data.
 BLOCK_SETS = 1000
+#: Shingles in those sets, so that a part of long texts holds fewer of them.
+BLOCK_SHINGLES = 1_000_000
 #: Weight of a list's length against its probe when lists are left out of the merge.
 PROBE_WEIGHT = 0.0085
 
@@ -211,10 +213,12 @@ def search_blocks(members: DataFrame, percent: int) -> DataFrame:
     """Links between the asking sets of each block and all its sets.
 
     ``members`` has block, key, n, tokens, asks. A large block is cut into parts; every part of
-    the queries meets every part of the data, so no task holds more than about ``BLOCK_SETS`` of each.
+    the queries meets every part of the data, so no group holds more than about ``BLOCK_SETS`` sets or
+    ``BLOCK_SHINGLES`` shingles of each. Rows arrive dealt by block; the parts are dealt anew, or one task
+    would search all parts of a large block.
     """
-    parts = members.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("data_parts"),
-                                         F.ceil(F.count_if("asks") / BLOCK_SETS).cast("int").alias("query_parts"))
+    shares = lambda rows: F.ceil(F.greatest(F.sum(rows) / BLOCK_SETS, F.sum(rows * F.col("n")) / BLOCK_SHINGLES)).cast("int")
+    parts = members.groupBy("block").agg(shares(F.lit(1)).alias("data_parts"), shares(F.col("asks").cast("int")).alias("query_parts"))
     members = members.join(parts.where("query_parts > 0"), "block")
     part = lambda of: F.pmod(F.xxhash64("key"), F.col(of)).cast("int")
     every = lambda of: F.explode(F.sequence(F.lit(0), F.col(of) - 1))
@@ -222,7 +226,9 @@ def search_blocks(members: DataFrame, percent: int) -> DataFrame:
                           "key", "n", "tokens", F.lit(False).alias("asks"))
     queries = members.where("asks").select("block", every("data_parts").alias("data_part"), part("query_parts").alias("query_part"),
                                            "key", "n", "tokens", "asks")
-    return data.unionByName(queries).groupBy("block", "data_part", "query_part").applyInArrow(_block_links(percent), "a long, b long")
+    part_of_block = ["block", "data_part", "query_part"]
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return data.unionByName(queries).repartition(tasks, *part_of_block).groupBy(*part_of_block).applyInArrow(_block_links(percent), "a long, b long")
 
 
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,

@@ -61,8 +61,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
     Terms are words, runs of punctuation and neighbouring pairs, hashed. Their log-count
     ratios come from all labelled rows; the linear model is fitted on about ``max_rows`` of
-    them at most, with both classes weighing the same, and its margins are mapped to
-    probabilities. Without rows of both classes every score is the share of label 1 (0.5 without any).
+    them at most, with both classes weighing the same. A fifth of those is kept out of the fit
+    to map margins to probabilities. A labelled row delivered twice counts twice. Without rows of both classes every score is the share of label 1 (0.5 without any).
     """
     rows = labelled_terms(docs, labels, HASHING, max_rows, id_col, text_col, label_col)
     if len(np.unique(rows.labels)) < 2:
@@ -70,13 +70,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
         return QualityModel(np.zeros(1 << HASHING.bits), 0.0, 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
     bad, good = rows.counts + smoothing
     ratios = np.log(good / good.sum()) - np.log(bad / bad.sum())
-    inner, offset = dual_coordinate_descent(rows, ratios, cost, epochs)
+    fitted, others = rows.kept_out()
+    inner, offset = dual_coordinate_descent(fitted, ratios, cost, epochs)
     weights = inner * ratios
-    texts = np.repeat(np.arange(len(rows.labels)), np.diff(rows.starts))
-    slope, shift = fit_sigmoid(_margins(weights, texts, rows.terms, len(rows.labels)) + offset, rows.labels)
+    texts = np.repeat(np.arange(len(others.labels)), np.diff(others.starts))
+    slope, shift = fit_sigmoid(_margins(weights, texts, others.terms, len(others.labels)) + offset, others.labels)
     return QualityModel(weights.astype(np.float32), offset, slope, shift)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Id and quality score (0 to 1) of every row; null and empty texts get the model's score for no terms."""
+    """Id and quality score (0 to 1) of every row; null and empty texts get the model's score for no terms, repeated rows equal scores."""
     return scored(docs, HASHING, model, id_col, text_col)

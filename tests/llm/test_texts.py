@@ -138,3 +138,10 @@ def test_scores_without_labels_are_constant(spark):
     docs, labels = table(spark, ["a b", None]), spark.createDataFrame([], "doc_id long, toxic int, quality int")
     for fit, score in ((toxicity.fit_toxicity, toxicity.score_toxicity), (quality.fit_quality, quality.score_quality)):
         assert len({r["score"] for r in score(docs, fit(docs, labels)).collect()}) == 1
+
+
+def test_fingerprints_do_not_depend_on_the_batch(data_root):
+    import pyarrow.parquet as pq
+    texts = pq.read_table(f"{data_root}/sf0.01/documents.parquet", columns=["text"])["text"].combine_chunks()
+    together = fingerprints.fingerprint_texts(texts)
+    assert together == [fingerprints.fingerprint_texts(texts.slice(k, 1))[0] for k in range(len(texts))]
