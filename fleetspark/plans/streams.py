@@ -110,8 +110,7 @@ def copy_into_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auto_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_workdir(spark, "auto_ingest")
-    source_schema = load(spark, data_dir, "sensor_readings").schema
-    _await(ingest.auto_ingest(spark, *table_files(spark, data_dir, "sensor_readings"), source_schema, REDUCED_SCHEMA,
+    _await(ingest.auto_ingest(spark, *table_files(spark, data_dir, "sensor_readings"), REDUCED_SCHEMA,
                               f"{work}/landing", f"{work}/ledger", LANDING_TABLE, f"{work}/checkpoint",
                               available_now=True))
     return ingest.read_landing(spark, f"{work}/landing", f"{work}/ledger", REDUCED_SCHEMA)

@@ -4,21 +4,24 @@ The stage is a folder and a file-name glob; a regular expression on the file
 name selects what is loaded. Source columns are matched to the landing
 columns by name, ignoring case; unmatched source columns are ignored and
 landing columns without a source are null. A row holding a value that cannot
-be cast is skipped and counted; an unreadable file is recorded as failed and tried again by the next load.
-
-Loads are committed through a ledger: rows of one load are written to
-``<landing>/load_id=<id>`` first, then one ledger row per file records the
-load. Readers see only loads in the ledger, a file already in the ledger is
-never loaded again, and a load interrupted before its ledger rows is
-invisible and is simply redone.
+be cast is kept aside and counted.
+
+Loads are committed through a ledger: the rows of one load are written to
+``<landing>/load_id=<id>`` first, then one ledger row per file records its
+fate. A file that cannot be read, or that gives fewer rows than its footer
+promises, is recorded as failed: none of its rows are shown, and the next load
+tries it again. Readers see only loads in the ledger, a file that some load has
+committed is never loaded again, and a load interrupted before its ledger rows
+is invisible and is simply redone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 import uuid
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,24 +54,24 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
 
 
 def read_landing(spark: SparkSession, landing: str, ledger: str, schema: T.StructType) -> DataFrame:
-    """Rows of every committed load (loads named in the ledger)."""
-    loads = read_ledger(spark, ledger).select("load_id").distinct()
+    """Rows of every committed load, without those of files that failed in it."""
     if not _exists(spark, landing):
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(T.StructType(schema.fields + [T.StructField("load_id", T.StringType())])).parquet(landing)
-    return rows.join(loads, "load_id", "left_semi").select(*[f.name for f in schema.fields])
+    entries = read_ledger(spark, ledger)
+    failed = entries.where("status = 'FAILED'").select("load_id", F.col("file_path").alias("source_file"))
+    rows = spark.read.schema(_stored(schema).add("load_id", "string").add("loaded", "boolean")).parquet(landing).where("loaded")
+    return (rows.join(entries.select("load_id").distinct(), "load_id", "left_semi")
+            .join(failed, ["load_id", "source_file"], "left_anti").select(*schema.names))
+
+
+def _stored(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("source_file", T.StringType())])
 
 
-def staged_files(spark: SparkSession, stage: str, glob: str, pattern: str) -> list[str]:
-    """Files of the stage matching the glob and whose name fully matches ``pattern``."""
-    fs, hpath, jvm = _fs(spark, stage)
-    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{stage.rstrip('/')}/{glob}"))
-    regex = re.compile(pattern)
-    out = []
-    for st in statuses or []:
-        if st.isFile() and regex.fullmatch(st.getPath().getName()):
-            out.append(st.getPath().toString())
-    return sorted(out)
+def staged_files(files: DataFrame, pattern: str) -> DataFrame:
+    """``path`` of the listed files whose name fully matches ``pattern``, and ``_file``, the name that readers report."""
+    return (files.select("path", F.col("_metadata.file_path").alias("_file"))
+            .where(F.regexp_extract("path", r"[^/]*$", 0).rlike(f"^(?:{pattern})$")))
 
 
 def conform(df: DataFrame, landing: T.StructType) -> DataFrame:
@@ -86,84 +89,75 @@ def conform(df: DataFrame, landing: T.StructType) -> DataFrame:
         failed = value.isNotNull() & cast.isNull()
         bad = failed if bad is None else bad | failed
     ok = ~bad if bad is not None else F.lit(True)
-    return df.select(*cols, ok.alias("_ok"), F.col("_file"))
+    return df.select(*cols, ok.alias("loaded"), F.col("_file").alias("source_file"))
 
 
-def read_staged(spark: SparkSession, files: list[str], landing_schema: T.StructType) -> DataFrame:
-    """Read staged files with their own schemas, conformed to the landing columns.
+def files_by_schema(spark: SparkSession, paths: list[str]) -> list[tuple[list[str], T.StructType]]:
+    """Readable files in groups that one schema fits.
 
-    Files sharing a schema are read in one scan; unreadable files are skipped.
-    The result carries ``_file`` and the ``_ok`` flag of ``conform``.
+    Executors read the footers of a whole group at once. A group whose schemas contradict each
+    other, or that holds an unreadable file, is halved until its parts fit or a single file is left.
     """
-    groups: dict[str, list[str]] = {}
-    for f in files:
+    waiting, groups = [paths], []
+    while waiting:
+        some = waiting.pop()
         try:
-            schema = spark.read.parquet(f).schema
-        except Exception:
-            continue
-        groups.setdefault(schema.json(), []).append(f)
-    parts = []
-    for paths in groups.values():
-        frame = (spark.read.option("ignoreCorruptFiles", True).parquet(*paths)
-                 .select("*", F.col("_metadata.file_path").alias("_file")))
-        parts.append(conform(frame, landing_schema))
-    if not parts:
-        return spark.createDataFrame([], T.StructType(
-            landing_schema.fields + [T.StructField("_ok", T.BooleanType()), T.StructField("_file", T.StringType())]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _is_readable(spark: SparkSession, file: str) -> bool:
-    try:
-        return spark.read.parquet(file).limit(1).count() >= 0
-    except Exception:
-        return False
+            groups.append((some, spark.read.option("mergeSchema", True).parquet(*some).schema))
+        except (PySparkException, Py4JJavaError):
+            if len(some) > 1:
+                waiting += [some[: len(some) // 2], some[len(some) // 2 :]]
+    return groups
 
 
 def loaded_files(spark: SparkSession, ledger: str, table: str) -> DataFrame:
-    """Paths of the files that some load of ``table`` has committed, in the column ``_file``."""
+    """Names of the files that some load of ``table`` has committed, in the column ``_file``."""
     return (read_ledger(spark, ledger).where((F.col("table_name") == table) & (F.col("status") != "FAILED"))
             .select(F.col("file_path").alias("_file")).distinct())
 
 
-def load_files(spark: SparkSession, source: DataFrame, landing_schema: T.StructType, landing_path: str,
-               ledger: str, table: str, load_id: str, files: list[str], loaded_at: dt.datetime) -> DataFrame:
-    """Write the valid rows of a conformed ``source`` as one load, then commit it in the ledger."""
-    conformed = source.persist()
-    (conformed.where("_ok").drop("_ok", "_file").withColumn("load_id", F.lit(load_id))
-     .write.mode("append").partitionBy("load_id").parquet(landing_path))
-    per_file = conformed.groupBy("_file").agg(F.count_if("_ok").alias("row_count"),
-                                              F.count_if(~F.col("_ok")).alias("error_count"))
-    counts = {r["_file"]: (r["row_count"], r["error_count"]) for r in per_file.collect()}
-    conformed.unpersist()
-    entries = []
-    for f in files:
-        loaded, errors = counts.get(f, (0, 0))
-        status = "LOADED" if errors == 0 else "PARTIALLY_LOADED"
-        if f not in counts:
-            status = "NO_ROWS" if _is_readable(spark, f) else "FAILED"
-            errors = int(status == "FAILED")
-        entries.append((load_id, table, f, int(loaded), int(errors), status, loaded_at))
-    ledger_rows = spark.createDataFrame(entries, LEDGER_SCHEMA)
-    ledger_rows.write.mode("append").parquet(ledger)
-    return ledger_rows
+def load_files(spark: SparkSession, files: list[tuple[str, str]], landing_schema: T.StructType, landing_path: str,
+               ledger: str, table: str, loaded_at: dt.datetime) -> DataFrame:
+    """Write the rows of ``files`` (path, reported name) as one load, then commit the fate of each file in the ledger."""
+    load_id = uuid.uuid4().hex
+    target = f"{landing_path.rstrip('/')}/load_id={load_id}"
+    stored = _stored(landing_schema).add("loaded", "boolean")
+    rows = spark.createDataFrame([], stored)
+    promised = spark.createDataFrame([], "source_file string, promised long")
+    groups = files_by_schema(spark, [path for path, _ in files])
+    for paths, schema in groups:
+        found = spark.read.schema(schema).option("ignoreCorruptFiles", True).parquet(*paths).withColumn("_file", F.col("_metadata.file_path"))
+        rows = rows.unionByName(conform(found, landing_schema))
+        # Without a column to read, Spark counts a file's rows by its footer.
+        promised = promised.union(found.groupBy("_file").agg(F.count("*")))
+    rows.write.partitionBy("loaded").parquet(target)
+
+    arrived = spark.read.schema(stored).parquet(target).groupBy("source_file").agg(
+        F.count_if("loaded").alias("good"), F.count_if(~F.col("loaded")).alias("bad"))
+    readable = {path for paths, _ in groups for path in paths}
+    fates = spark.createDataFrame([(name, path in readable) for path, name in files], "source_file string, readable boolean")
+    fates = (fates.join(promised, "source_file", "left").join(arrived, "source_file", "left")
+             .withColumns({c: F.coalesce(c, F.lit(0)) for c in ("good", "bad")}))
+    lost = ~F.col("readable") | (F.coalesce("promised", F.lit(0)) > F.col("good") + F.col("bad"))
+    fates.select(
+        F.lit(load_id).alias("load_id"), F.lit(table).alias("table_name"), F.col("source_file").alias("file_path"),
+        F.when(lost, 0).otherwise(F.col("good")).alias("row_count"),
+        F.when(lost, F.coalesce("promised", F.lit(1))).otherwise(F.col("bad")).alias("error_count"),
+        F.when(lost, "FAILED").when(F.col("bad") > 0, "PARTIALLY_LOADED").when(F.col("good") == 0, "NO_ROWS").otherwise("LOADED").alias("status"),
+        moment(loaded_at).alias("loaded_at"),
+    ).write.mode("append").parquet(ledger)
+    return read_ledger(spark, ledger).where(F.col("load_id") == load_id)
 
 
 def copy_into(spark: SparkSession, stage: str, glob: str, landing_schema: T.StructType, landing_path: str,
               ledger: str, table: str, pattern: str = r".*[.]parquet",
               loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Load every staged file not yet in the ledger; returns the new ledger rows (empty when none)."""
-    loaded_at = loaded_at or dt.datetime.now().replace(microsecond=0)
-    done = {r["_file"] for r in loaded_files(spark, ledger, table).collect()}
-    todo = [f for f in staged_files(spark, stage, glob, pattern) if f not in done]
+    """Load every staged file that no load has committed; returns the new ledger rows (empty when none)."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(stage)
+    todo = staged_files(listed, pattern).join(loaded_files(spark, ledger, table), "_file", "left_anti").select("path", "_file").collect()
     if not todo:
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    source = read_staged(spark, todo, landing_schema)
-    return load_files(spark, source, landing_schema, landing_path, ledger, table, f"copy-{uuid.uuid4().hex}",
-                      todo, loaded_at)
+    return load_files(spark, sorted(map(tuple, todo)), landing_schema, landing_path, ledger, table,
+                      loaded_at or dt.datetime.now().replace(microsecond=0))
 
 
 def load_history(ledger: DataFrame, table: str, hours: int, as_of: dt.datetime) -> DataFrame:
@@ -174,29 +168,19 @@ def load_history(ledger: DataFrame, table: str, hours: int, as_of: dt.datetime)
             .orderBy(F.col("loaded_at").desc()))
 
 
-def auto_ingest(spark: SparkSession, stage: str, glob: str, source_schema: T.StructType,
-                landing_schema: T.StructType, landing_path: str, ledger: str, table: str, checkpoint: str,
-                pattern: str = r".*[.]parquet", available_now: bool = False):
-    """Load each newly arriving staged file with the bulk load's rules.
+def auto_ingest(spark: SparkSession, stage: str, glob: str, landing_schema: T.StructType, landing_path: str, ledger: str,
+                table: str, checkpoint: str, pattern: str = r".*[.]parquet", available_now: bool = False):
+    """Load newly arriving staged files with the bulk load.
 
-    The ledger decides file by file what is new, also for files that a bulk load or another
-    stream has loaded. Every attempt is a load of its own, so rows of an attempt that stopped
-    before its ledger entry are never seen, and the replayed batch loads them again.
+    The stream follows file names only. Each batch of new names starts a bulk load of all that the
+    ledger doesn't show as loaded, so files that failed before are tried again, and a batch that is
+    replayed after a stop loads nothing twice.
     """
-    regex = pattern
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"stream-{batch_id}-{uuid.uuid4().hex}"
-        batch = batch.join(loaded_files(spark, ledger, table), "_file", "left_anti")
-        batch = batch.where(F.regexp_extract("_file", r"[^/]*$", 0).rlike(f"^(?:{regex})$"))
-        files = sorted(r["_file"] for r in batch.select("_file").distinct().collect())
-        if files:
-            load_files(spark, conform(batch, landing_schema), landing_schema, landing_path, ledger, table, load_id, files,
-                       dt.datetime.now().replace(microsecond=0))
-
-    stream = (spark.readStream.schema(source_schema).option("pathGlobFilter", glob)
-              .option("ignoreCorruptFiles", True).parquet(stage)
-              .select("*", F.col("_metadata.file_path").alias("_file")))
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+    def load(batch: DataFrame, batch_id: int) -> None:
+        copy_into(spark, stage, glob, landing_schema, landing_path, ledger, table, pattern)
+
+    names = (spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+             .option("pathGlobFilter", glob).load(stage).select("path"))
+    writer = names.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
     return writer.start()

@@ -4,6 +4,9 @@ import os
 import subprocess
 import sys
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from fleetspark.plans import streams
@@ -42,8 +45,8 @@ def stage(spark, tmp_path):
 
 
 def stream(spark, stage, checkpoint):
-    folder, schema, (landing, ledger, table) = stage
-    ingest.auto_ingest(spark, folder, "*.parquet", schema, REDUCED_SCHEMA, landing, ledger, table, str(checkpoint),
+    folder, _, (landing, ledger, table) = stage
+    ingest.auto_ingest(spark, folder, "*.parquet", REDUCED_SCHEMA, landing, ledger, table, str(checkpoint),
                        available_now=True).awaitTermination()
     return ingest.read_landing(spark, landing, ledger, REDUCED_SCHEMA).count()
 
@@ -58,21 +61,15 @@ def test_files_are_loaded_once_by_bulk_load_and_streams_together(spark, stage, t
 
 
 def test_a_load_that_stops_before_its_ledger_entry_is_redone(spark, stage, tmp_path, monkeypatch):
-    write, calls = ingest.LEDGER_SCHEMA, []
+    def stopped(_):
+        raise RuntimeError("stopped")
 
-    class Stopped:
-        def __getattr__(self, name):
-            calls.append(name)
-            raise RuntimeError("stopped")
-
-    monkeypatch.setattr(ingest, "_is_readable", lambda *_: True)
-    real = spark.createDataFrame
-    monkeypatch.setattr(type(spark), "createDataFrame",
-                        lambda self, rows, schema=None, **k: Stopped() if schema is write and rows else real(rows, schema, **k))
+    monkeypatch.setattr(ingest, "moment", stopped)  # the first thing that only the ledger entry needs
     with pytest.raises(Exception, match="stopped"):
         stream(spark, stage, tmp_path / "job")
     monkeypatch.undo()
-    assert calls and stream(spark, stage, tmp_path / "job") == 6
+    assert len(os.listdir(stage[2][0])) == 1 and not os.path.exists(stage[2][1])
+    assert stream(spark, stage, tmp_path / "job") == 6
 
 
 def test_an_unreadable_file_is_recorded_as_failed_and_tried_again(spark, stage):
@@ -85,6 +82,37 @@ def test_an_unreadable_file_is_recorded_as_failed_and_tried_again(spark, stage):
     assert ingest.read_landing(spark, target[0], target[1], REDUCED_SCHEMA).count() == 6
 
 
+def test_a_half_damaged_file_is_not_loaded_until_it_is_mended(spark, tmp_path):
+    stage, (landing, ledger) = tmp_path / "stage", (str(tmp_path / n) for n in ("landing", "ledger"))
+    rows = pa.table({"UNIT_ID": np.arange(40_000), "nf": np.random.RandomState(1).rand(40_000)})
+    stage.mkdir()
+    pq.write_table(rows, stage / "whole.parquet")
+    pq.write_table(rows.rename_columns(["unit_id", "nf"]), stage / "half file.parquet", row_group_size=10_000)
+    pq.write_table(rows.slice(0, 0), stage / "empty.parquet")
+    good = (stage / "half file.parquet").read_bytes()
+    place = pq.read_metadata(stage / "half file.parquet").row_group(2).column(0).dictionary_page_offset
+    (stage / "half file.parquet").write_bytes(good[:place] + b"?" * 50_000 + good[place + 50_000 :])  # damaged for the test
+    load = lambda: {os.path.basename(r["file_path"]): tuple(r)[3:6] for r in ingest.copy_into(
+        spark, str(stage), "*.parquet", REDUCED_SCHEMA, landing, ledger, "landing").collect()}
+    assert load() == {"whole.parquet": (40_000, 0, "LOADED"), "half%20file.parquet": (0, 40_000, "FAILED"), "empty.parquet": (0, 0, "NO_ROWS")}
+    assert ingest.read_landing(spark, landing, ledger, REDUCED_SCHEMA).count() == 40_000
+    (stage / "half file.parquet").write_bytes(good)
+    assert load() == {"half%20file.parquet": (40_000, 0, "LOADED")} and load() == {}
+    assert ingest.read_landing(spark, landing, ledger, REDUCED_SCHEMA).where("nf is not null").count() == 80_000
+
+
+def test_a_stream_records_unreadable_files_and_tries_them_again(spark, stage, tmp_path):
+    folder, schema, (_, ledger, _) = stage
+    with open(f"{folder}/broken.parquet", "w") as f:
+        f.write("made up for the test: not a Parquet file")
+    assert stream(spark, stage, tmp_path / "job") == 6
+    failed = ingest.read_ledger(spark, ledger).where("status = 'FAILED'")
+    assert failed.count() == 1
+    spark.createDataFrame([(3, 1, 1.0)], schema).write.mode("append").parquet(folder)
+    assert stream(spark, stage, tmp_path / "job") == 7
+    assert failed.count() == 1 and ingest.read_ledger(spark, ledger).where("status = 'FAILED'").count() == 2
+
+
 def test_a_given_moment_does_not_depend_on_the_machine_zone(tmp_path):
     code = ("import datetime as dt; from fleetspark.session import build_session; from fleetspark.functions.columns import moment; "
             "s = build_session('local[1]', driver_memory='1g'); print('AT', s.range(1).select(moment(dt.datetime(2025, 1, 6, 12)).cast('string')).first()[0])")
