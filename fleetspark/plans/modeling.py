@@ -256,6 +256,15 @@ def train_and_save(spark: SparkSession, data_dir: str, path: str, features: list
     return rows, model
 
 
+def newest_rul(readings: DataFrame, model) -> DataFrame:
+    """(unit_id, time_in_cycles, rul) at each unit's last cycle; rul is null when a feature is missing there."""
+    per_cycle = per_cycle_features(readings)
+    last = labels.unit_last_cycle(readings, name="time_in_cycles")
+    newest = per_cycle.join(last, ["unit_id", "time_in_cycles"])
+    scored = models.score_rul(model, ml.complete_rows(newest, models.model_features(model)))
+    return last.join(scored.select("unit_id", "rul"), "unit_id", "left")
+
+
 def train_rul_model(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_workdir(spark, "rul_model") + "/model"
     rows, model = train_and_save(spark, data_dir, path)

@@ -61,7 +61,7 @@ def clipped_rul_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_reading_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows at each unit's greatest cycle, joined on (unit, cycle) so the hot unit is not one task."""
-    df = _open(spark, data_dir)
+    df = _reduce(_open(spark, data_dir))
     last = labels.unit_last_cycle(df).withColumnRenamed("last_cycle", "time_in_cycles")
     return df.join(last, ["unit_id", "time_in_cycles"], "inner").dropDuplicates().select(*REDUCED_COLUMNS)
 

@@ -11,11 +11,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetspark.operators import models
+from fleetspark.plans import modeling
 from fleetspark.schemas import READING_SCHEMA, REDUCED_SCHEMA
 from fleetspark.session import new_workdir
 from fleetspark.sources import ingest
 from fleetspark.sources.tables import load, table_files
 from fleetspark.streaming import alerts as stream_alerting
+from fleetspark.streaming.fleet import fleet_state, follow_fleet
 from fleetspark.streaming.latest import stream_latest_per_unit as run_latest
 from fleetspark.streaming.merge import read_target, stream_merge
 from fleetspark.streaming.messages import land_messages as run_landing
@@ -95,6 +98,16 @@ def stream_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_target(spark, f"{work}/state")
 
 
+def live_fleet_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the message log to each unit's state: readings, alerts, and remaining life by the stored model."""
+    work = new_workdir(spark, "live_fleet")
+    modeling.train_and_save(spark, data_dir, f"{work}/model")
+    model = models.load_model(f"{work}/model")
+    _await(follow_fleet(table_stream(spark, data_dir, "reading_lines"), lambda readings: modeling.newest_rul(readings, model),
+                        f"{work}/stores", f"{work}/checkpoint", available_now=True))
+    return fleet_state(spark, f"{work}/stores")
+
+
 def _copy(spark, data_dir, work):
     return ingest.copy_into(spark, *table_files(spark, data_dir, "sensor_readings"), REDUCED_SCHEMA, f"{work}/landing",
                             f"{work}/ledger", LANDING_TABLE)
