@@ -67,3 +67,22 @@ def every_nth(df: DataFrame, order: list[Column], step: int, limit: int | None =
         head = ordered_slice(df, order, (limit - 1) * step + 1, 0, name)
         return head.where(F.col(name) % step == 0)
     return with_global_position(df, order, name).where(F.col(name) % step == 0)
+
+
+def running_totals(df: DataFrame, order: list[Column], sums: list[str]) -> DataFrame:
+    """Add ``<column>_total`` for each of ``sums``, columns of whole numbers: the running sum in the given total order.
+
+    Partitions of the sorted table add up their own rows; the sums of the partitions before
+    them, one row per partition, are added from a small broadcast table.
+    """
+    cols = df.columns
+    tagged = cut_lineage(df.orderBy(*order).select(*cols, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")))
+    rows = tagged.groupBy("_pid").agg(*[F.sum(c).alias(c) for c in sums]).orderBy("_pid").collect()
+    offsets, before = [], [0] * len(sums)
+    for row in rows:
+        offsets.append((row["_pid"], *before))
+        before = [b + (row[c] or 0) for b, c in zip(before, sums)]
+    table = df.sparkSession.createDataFrame(offsets, ", ".join(["_pid int", *[f"_before{k} long" for k in range(len(sums))]]))
+    within = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    own = tagged.select(*cols, "_pid", *[F.sum(c).over(within).alias(f"_own{k}") for k, c in enumerate(sums)])
+    return own.join(F.broadcast(table), "_pid").select(*cols, *[(F.col(f"_own{k}") + F.col(f"_before{k}")).alias(f"{c}_total") for k, c in enumerate(sums)])

@@ -7,6 +7,7 @@ Rows missing any feature are left out; repeated rows count each time.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,11 +15,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.operators import diagnostics, labels, ml, models, ordering, spectral
+from fleetspark.operators import diagnostics, gaps, labels, ml, models, ordering, spectral
 from fleetspark.operators.alerts import alert_rows_per_unit
 from fleetspark.schemas import FEATURE_COLUMNS, READING_COLUMNS, REDUCED_COLUMNS, SIGNAL_COLUMNS
-from fleetspark.session import new_workdir
+from fleetspark.session import cut_lineage, new_workdir
 from fleetspark.sources.tables import load
+from fleetspark.streaming.versioned import VersionedTable
 
 SEED = 42
 RECON_COLUMNS = [f"principal_recon_{c}" for c in SIGNAL_COLUMNS]
@@ -248,9 +250,10 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stored model: train, save, score
 
-def train_and_save(spark: SparkSession, data_dir: str, path: str, features: list[str] = MODEL_FEATURES):
-    """Train the stored remaining-life model on per-cycle rows of ``data_dir`` and save it at ``path``."""
-    with cached(ml.complete_rows(_per_cycle_train(spark, data_dir), features)) as (rows,):
+def train_and_save(spark: SparkSession, data_dir: str, path: str, features: list[str] = MODEL_FEATURES, clip: int | None = None):
+    """Train the stored remaining-life model on per-cycle rows of ``data_dir``, labels capped at ``clip`` if given, and save it at ``path``."""
+    train = ml.complete_rows(_per_cycle_train(spark, data_dir), features)
+    with cached(train if clip is None else labels.clip_rul(train, clip)) as (rows,):
         model = models.fit_boosted_trees(rows, features, "rul", SEED)
     models.save_model(model, path)
     return rows, model
@@ -320,3 +323,89 @@ def random_search(spark: SparkSession, data_dir: str, n_iter: int = 100, rounds:
     """
     return models.random_search(train_rows(spark, data_dir), FEATURE_COLUMNS, "rul", n_iter=n_iter, folds=3,
                                 seed=SEED, rounds=rounds)
+
+
+# ---------------------------------------------------------------- outlook of the fleet
+
+LABEL_CAP = 150
+
+
+def fleet_rul_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five regressors on labels capped at 150 cycles, where one long-running engine cannot set the scale of the errors."""
+    kinds = ["linear", "random_forest", "bagged_forest", "boosted_trees", "support_vector"]
+    capped = [labels.clip_rul(rows, LABEL_CAP) for rows in (_split_train(spark, data_dir), test_rows(spark, data_dir))]
+    with cached(*capped) as (train, test):
+        results = models.leaderboard(kinds, train, test, FEATURE_COLUMNS, "rul")
+    columns = ["model", "n_test", "train_rmse", "validation_rmse", "test_rmse"]
+    return spark.createDataFrame([tuple(r[c] for c in columns) for r in results],
+                                 "model string, n_test bigint, train_rmse double, validation_rmse double, test_rmse double")
+
+
+def prediction_trend(predictions: DataFrame, last: DataFrame) -> DataFrame:
+    """Slope of each unit's predictions over its recent cycles beside the mean slope of all units.
+
+    ``predictions`` has few rows per unit: (unit_id, time_in_cycles, prediction). ``last`` has a row for
+    each unit to report. A slope needs two cycles.
+    """
+    slope = F.when(F.count("*") > 1, F.regr_slope("prediction", "time_in_cycles"))
+    points = F.array_sort(F.collect_list(F.struct("time_in_cycles", "prediction")))
+    units = cut_lineage(last.join(predictions.groupBy("unit_id").agg(slope.alias("slope"), points.alias("points")), "unit_id", "left"))
+    fleet = F.lit(units.agg(F.avg("slope")).first()[0]).cast("double")
+    part = lambda name, kind: F.coalesce(F.col("points")[name], F.array().cast(kind))
+    return units.select("unit_id", "last_cycle", part("time_in_cycles", "array<bigint>").alias("cycles"),
+                        part("prediction", "array<double>").alias("predictions"), "slope", fleet.alias("fleet_slope"),
+                        (F.col("slope") < fleet).alias("faster_than_fleet"))
+
+
+def unit_rul_trend(spark: SparkSession, data_dir: str, cycles: int = 30) -> DataFrame:
+    """How fast the predicted remaining life of each in-service unit falls over its last 30 cycles."""
+    _, model = train_and_save(spark, data_dir, new_workdir(spark, "trend") + "/model", clip=LABEL_CAP)
+    readings = load(spark, data_dir, "sensor_readings_open")
+    last = labels.unit_last_cycle(readings)
+    recent = per_cycle_features(readings).join(last, "unit_id").where(F.col("time_in_cycles") > F.col("last_cycle") - cycles)
+    return prediction_trend(model.transform(ml.complete_rows(recent, MODEL_FEATURES)), last)
+
+
+def complete_fleet_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remaining life at every cycle of the in-service units, with sensor gaps filled first."""
+    _, model = train_and_save(spark, data_dir, new_workdir(spark, "complete_forecast") + "/model")
+    values = [c for c in REDUCED_COLUMNS if c not in ("unit_id", "time_in_cycles")]
+    filled = cut_lineage(gaps.fill_gaps(load(spark, data_dir, "sensor_readings_open"), values))
+    recon = spectral.principal_reconstruction(filled, SIGNAL_COLUMNS, per_cycle=False)
+    features = ml.complete_rows(filled.join(recon, ["unit_id", "time_in_cycles"]), MODEL_FEATURES)
+    scored = models.score_rul(model, features).select("unit_id", "time_in_cycles", "rul")
+    return filled.join(scored, ["unit_id", "time_in_cycles"], "left").select("unit_id", "time_in_cycles", *values, "filled", "rul")
+
+
+def hold_out_units(units: DataFrame, share: float = 0.2, seed: int = SEED) -> DataFrame:
+    """Adds ``held_out`` for that share of the units, rounded up; the choice depends on the seed and the ids alone."""
+    ranked, count = ordering.global_positions(units.select("unit_id"), [F.xxhash64(F.lit(seed), "unit_id"), F.col("unit_id")])
+    return ranked.select("unit_id", (F.col("position") < math.ceil(round(count * share, 6))).alias("held_out"))
+
+
+def retrain_rul_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the stored model with in-service units whose outcome is known; the one that predicts unseen units better is saved."""
+    work = new_workdir(spark, "retrained")
+    rows, current = train_and_save(spark, data_dir, f"{work}/current")
+    known = ml.complete_rows(_per_cycle_test(spark, data_dir), MODEL_FEATURES)
+    truth, readings = load(spark, data_dir, "rul_truth"), load(spark, data_dir, "sensor_readings_open")
+    units = hold_out_units(readings.select("unit_id").distinct().join(truth, "unit_id", "left_semi"))
+    columns = ["unit_id", *MODEL_FEATURES, "rul"]
+    with cached(known.join(units, "unit_id"), rows.select(*columns)) as (known, before):
+        held_out = known.where("held_out")
+        after = before.union(known.where("not held_out").select(*columns))
+        results = [("current", current, before.count()),
+                   ("retrained", models.fit_boosted_trees(after, MODEL_FEATURES, "rul", SEED), after.count())]
+        capped = labels.clip_rul(held_out, LABEL_CAP)
+        errors = [ml.rmse_value(m.transform(capped).withColumn("prediction", F.least("prediction", F.lit(float(LABEL_CAP)))), "rul")
+                  for _, m, _ in results]
+        n_rows = held_out.count()
+    better = int(None not in errors and errors[1] < errors[0])
+    # The saved model is what the newest committed pointer names, so a run that stops here leaves the one before in use.
+    if better:
+        models.save_model(results[1][1], f"{work}/retrained")
+    VersionedTable(spark, f"{work}/saved").commit(1, spark.createDataFrame([(f"{work}/{results[better][0]}",)], "path string"))
+    n_units = units.where("held_out").count()
+    return spark.createDataFrame(
+        [(name, n_train, n_units, n_rows, error, k == better) for k, ((name, _, n_train), error) in enumerate(zip(results, errors))],
+        "model string, n_train bigint, n_holdout_units bigint, n_holdout bigint, holdout_rmse double, is_saved boolean")

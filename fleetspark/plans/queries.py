@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from fleetspark.functions.columns import moment
 from fleetspark.functions.parsing import parse_lines, rejected_lines
-from fleetspark.operators import alerts, changes, labels, operational, ordering, profile, quality, spectral
-from fleetspark.schemas import LOAD_ORDER, READING_COLUMNS, REDUCED_COLUMNS, REFERENCES, SIGNAL_COLUMNS
+from fleetspark.operators import alerts, changes, drift, labels, operational, ordering, profile, quality, repair, spectral, survival
+from fleetspark.schemas import FEATURE_COLUMNS, LOAD_ORDER, READING_COLUMNS, REDUCED_COLUMNS, REFERENCES, SIGNAL_COLUMNS
 from fleetspark.session import new_workdir
 from fleetspark.sources import sinks
 from fleetspark.sources.tables import load
@@ -282,3 +282,22 @@ def technician_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     return operational.order_fulfilment(load(spark, data_dir, "engine_orders"), load(spark, data_dir, "shipments"))
+
+
+# ---------------------------------------------------------------- outlook and repair
+
+def fleet_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of engines that survive past each cycle."""
+    return survival.survival_curve(survival.unit_lives(_readings(spark, data_dir), _open(spark, data_dir)))
+
+
+def live_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of each model feature's distribution in live telemetry from that in the training readings."""
+    live = parse_lines(load(spark, data_dir, "reading_lines"))
+    return drift.distribution_distance(_readings(spark, data_dir), live, FEATURE_COLUMNS, ("train", "live"))
+
+
+def repair_operational_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load what keeps keys and references intact, put the rest aside, and report the fate of every key."""
+    tables = {name: load(spark, data_dir, name) for name in LOAD_ORDER}
+    return repair.repair_load(tables, REFERENCES, new_workdir(spark, "repaired"))
