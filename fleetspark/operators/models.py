@@ -59,10 +59,18 @@ def fit_boosted_trees(train: DataFrame, features: list[str], label: str, seed: i
     Boosting runs several jobs for every round, so the tasks of near-empty partitions would
     take most of its time. Each round's residuals build on those of the round before; MLlib
     cuts that chain every ten rounds, but only if the session has a checkpoint folder.
+
+    MLlib picks split candidates from a sample by row position. Rows are therefore dealt and
+    sorted by their values, so that the same rows give the same model wherever they come from.
     """
     ensure_checkpoint_dir(train.sparkSession)
-    partitions = max(1, -(-train.count() // ROWS_PER_TASK))
-    return boosted_trees(features, label, seed, **params).fit(train.coalesce(partitions))
+    return boosted_trees(features, label, seed, **params).fit(by_value(train, [*features, label]))
+
+
+def by_value(rows: DataFrame, cols: list[str]) -> DataFrame:
+    """The given columns in partitions worth a task each, whose rows and order depend on values alone."""
+    partitions = max(1, -(-rows.count() // ROWS_PER_TASK))
+    return rows.select(*cols).repartition(partitions, *cols).sortWithinPartitions(*cols)
 
 
 def random_forest(features: list[str], label: str, seed: int = 42, **params) -> Pipeline:
