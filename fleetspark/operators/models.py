@@ -10,6 +10,7 @@ epsilon-insensitive loss whose gradient and Hessian are summed per task.
 
 from __future__ import annotations
 
+import math
 import time
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetspark.operators.ml import fit_least_squares, rmse_value
-from fleetspark.operators.moments import _PARTIAL_SCHEMA, _reduce
+from fleetspark.operators.moments import summed_arrays
 from fleetspark.session import ensure_checkpoint_dir, ship_package
 
 # Boosting presets. "saved" is the stored scoring model's recipe and the default.
@@ -128,12 +129,14 @@ class SupportVectorModel:
     features: list[str]
     means: np.ndarray
     sds: np.ndarray
-    w_rff: np.ndarray  # (D, k) frequencies
-    b_rff: np.ndarray  # (D,) phases
+    w_rff: np.ndarray | None  # (D, k) frequencies; None for the linear kernel
+    b_rff: np.ndarray | None  # (D,) phases
     weights: np.ndarray  # (D + 1,) last is the bias
 
     def _phi(self, pdf: pd.DataFrame) -> np.ndarray:
         z = (pdf[self.features].to_numpy(dtype=float) - self.means) / self.sds
+        if self.w_rff is None:
+            return np.hstack([z, np.ones((len(z), 1))])
         d = len(self.b_rff)
         phi = np.sqrt(2.0 / d) * np.cos(z @ self.w_rff.T + self.b_rff)
         return np.hstack([phi, np.ones((len(z), 1))])
@@ -167,15 +170,18 @@ def _svr_loss_parts(r: np.ndarray, epsilon: float, delta: float):
 def support_vector_regression(train: DataFrame, features: list[str], label: str, c: float = 500.0,
                               gamma: float = 0.01, epsilon: float = 2.0, components: int = 300,
                               seed: int = 42, max_iter: int = 30, delta: float = 1.0,
-                              tol: float = 1e-6) -> SupportVectorModel:
-    """Minimise 0.5 |w|^2 + C sum loss_eps(y - f(x)) over random Fourier features of an RBF kernel.
+                              tol: float = 1e-6, kernel: str = "rbf") -> SupportVectorModel:
+    """Minimise 0.5 |w|^2 + C sum loss_eps(y - f(x)).
+
+    With the ``rbf`` kernel f is linear in random Fourier features, with the ``linear`` kernel in the
+    standardised features themselves; ``gamma`` and ``components`` then play no part.
 
     The loss is the epsilon-insensitive absolute loss, smoothed to a quadratic
     over a band of width ``delta`` past the tube so Newton steps apply; each row
     pulls with at most C. Features are standardised with the train means and
     population deviations. Each iteration sums the loss, gradient and Hessian
-    per task ((D+1)^2 numbers per task) and backtracks on the objective, so the
-    driver holds only the D+1 weights.
+    per task, adds the tasks' arrays up in a tree and backtracks on the objective, so
+    the driver holds a few arrays of (D+1)^2 numbers.
     """
     ship_package(train.sparkSession)
     stats = train.agg(*[F.avg(f).alias(f"m{i}") for i, f in enumerate(features)],
@@ -184,15 +190,19 @@ def support_vector_regression(train: DataFrame, features: list[str], label: str,
     sds = np.array([stats[f"s{i}"] or 1.0 for i in range(len(features))], dtype=float)
     sds[sds == 0] = 1.0
     rng = np.random.default_rng(seed)
-    w_rff = rng.normal(0.0, np.sqrt(2.0 * gamma), size=(components, len(features)))
-    b_rff = rng.uniform(0.0, 2 * np.pi, size=components)
-    dim = components + 1
+    w_rff = b_rff = None
+    if kernel == "rbf":
+        w_rff = rng.normal(0.0, np.sqrt(2.0 * gamma), size=(components, len(features)))
+        b_rff = rng.uniform(0.0, 2 * np.pi, size=components)
+    elif kernel != "linear":
+        raise ValueError(f"unknown kernel {kernel}")
+    dim = (len(features) if w_rff is None else components) + 1
     model = SupportVectorModel(features, means, sds, w_rff, b_rff, np.zeros(dim))
     data = train.select(*features, F.col(label).cast("double").alias("_y")).persist()
     reg = np.eye(dim)
     reg[-1, -1] = 0.0  # the bias is not penalised
 
-    def evaluate(weights, second_order: bool):
+    def evaluate(weights, width: float, second_order: bool):
         def part(batches):
             grad = np.zeros(dim)
             hess = np.zeros((dim, dim)) if second_order else None
@@ -200,7 +210,7 @@ def support_vector_regression(train: DataFrame, features: list[str], label: str,
             for pdf in batches:
                 phi = model._phi(pdf)
                 r = pdf["_y"].to_numpy(dtype=float) - phi @ weights
-                lv, dv, cv = _svr_loss_parts(r, epsilon, delta)
+                lv, dv, cv = _svr_loss_parts(r, epsilon, width)
                 loss += float(lv.sum())
                 grad -= phi.T @ dv
                 if second_order:
@@ -209,34 +219,37 @@ def support_vector_regression(train: DataFrame, features: list[str], label: str,
                         pa = phi[active]
                         hess += (pa * cv[active, None]).T @ pa
             parts = [[loss], grad] + ([hess.ravel()] if second_order else [])
-            flat = np.concatenate(parts)
-            yield pd.DataFrame({"idx": np.arange(len(flat), dtype=np.int32), "val": flat})
+            yield pd.DataFrame({"sums": [np.concatenate(parts)]})
 
-        size = 1 + dim + (dim * dim if second_order else 0)
-        total = _reduce(data.mapInPandas(part, _PARTIAL_SCHEMA), size)
+        total = summed_arrays(data.mapInPandas(part, "sums array<double>"))
         obj = 0.5 * weights @ reg @ weights + c * total[0]
         grad = reg @ weights + c * total[1:1 + dim]
         hess = reg + c * total[1 + dim:].reshape(dim, dim) if second_order else None
         return obj, grad, hess
 
-    weights = model.weights
-    for _ in range(max_iter):
-        obj, grad, hess = evaluate(weights, True)
-        # A tiny ridge keeps the system solvable when few rows sit in the quadratic band.
-        step = np.linalg.solve(hess + 1e-6 * np.eye(dim), grad)
-        alpha, accepted = 1.0, False
-        for _ in range(20):
-            candidate = weights - alpha * step
-            new_obj, _, _ = evaluate(candidate, False)
-            if new_obj <= obj - 1e-4 * alpha * float(grad @ step):
-                accepted = True
+    # A narrow band holds few rows at first and says little about the way to go. So the fit starts at the mean, and the
+    # band narrows as it gets closer.
+    mean, spread = (v or 0.0 for v in data.agg(F.avg("_y"), F.stddev_pop("_y")).first())
+    widths = [delta * 5.0**k for k in range(max(0, math.ceil(math.log(max(spread, delta) / delta, 5))), -1, -1)]
+    weights = np.r_[np.zeros(dim - 1), mean]
+    for width in widths:
+        for _ in range(max_iter):
+            obj, grad, hess = evaluate(weights, width, True)
+            # A tiny ridge keeps the system solvable when few rows sit in the quadratic band.
+            step = np.linalg.solve(hess + 1e-6 * np.eye(dim), grad)
+            alpha, accepted = 1.0, False
+            for _ in range(20):
+                candidate = weights - alpha * step
+                new_obj, _, _ = evaluate(candidate, width, False)
+                if new_obj <= obj - 1e-4 * alpha * float(grad @ step):
+                    accepted = True
+                    break
+                alpha /= 2
+            if not accepted:
+                break
+            weights = candidate
+            if obj - new_obj <= (tol if width == delta else 1e-2) * max(1.0, abs(obj)):
                 break
-            alpha /= 2
-        if not accepted:
-            break
-        weights = candidate
-        if obj - new_obj <= tol * max(1.0, abs(obj)):
-            break
     model.weights = weights
     data.unpersist()
     return model

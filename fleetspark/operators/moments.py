@@ -27,6 +27,18 @@ def _reduce(partials: DataFrame, size: int) -> np.ndarray:
     return out
 
 
+def summed_arrays(partials: DataFrame, fan_in: int = 16) -> np.ndarray:
+    """Sum of the arrays of equal length in the column ``sums``, one per task.
+
+    Up to ``fan_in`` groups of tasks are added up on the cluster first, so that only as many arrays reach the driver.
+    """
+    def add(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"sums": [np.sum(np.stack(pdf["sums"].to_list()), axis=0)]})
+
+    groups = partials.select("sums", (F.spark_partition_id() % fan_in).alias("part")).groupBy("part")
+    return np.sum([r["sums"] for r in groups.applyInPandas(add, "sums array<double>").collect()], axis=0)
+
+
 def column_means(df: DataFrame, cols: list[str]) -> np.ndarray:
     """Means of the present (not null, not NaN) values of each column."""
     row = df.agg(*[F.avg(F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))).alias(f"m{i}")
