@@ -61,12 +61,28 @@ def ordered_slice(df: DataFrame, order: list[Column], n: int, offset: int = 0,
 
 
 def every_nth(df: DataFrame, order: list[Column], step: int, limit: int | None = None,
-              name: str = "position") -> DataFrame:
-    """Rows at positions 0, step, 2*step, ... of the global order (first ``limit`` of them)."""
+              name: str = "position", key: list[str] | None = None) -> DataFrame:
+    """Rows at positions 0, step, 2*step, ... of the global order (first ``limit`` of them).
+
+    If the order starts with the columns ``key``, ascending with nulls first, the number of rows
+    of each key tells which keys hold a wanted position, and only their rows are sorted in full.
+    """
     if limit is not None:
         head = ordered_slice(df, order, (limit - 1) * step + 1, 0, name)
         return head.where(F.col(name) % step == 0)
-    return with_global_position(df, order, name).where(F.col(name) % step == 0)
+    if not key:
+        return with_global_position(df, order, name).where(F.col(name) % step == 0)
+    counts = running_totals(df.groupBy(*key).agg(F.count("*").alias("_rows")),
+                            [F.col(c).asc_nulls_first() for c in key], ["_rows"])
+    start = F.col("_rows_total") - F.col("_rows")
+    next_wanted = F.ceil(start / step) * step
+    held = counts.where(next_wanted < F.col("_rows_total")).select(
+        *[F.col(c).alias(f"_key{i}") for i, c in enumerate(key)], start.alias("_start"))
+    same = [F.col(c).eqNullSafe(F.col(f"_key{i}")) for i, c in enumerate(key)]
+    rows = with_global_position(df.join(held, same).select(*df.columns, "_start"), order, "_place")
+    firsts = rows.groupBy("_start").agg(F.min("_place").alias("_first"))
+    position = F.col("_start") + F.col("_place") - F.col("_first")
+    return rows.join(firsts, "_start").select(*df.columns, position.alias(name)).where(F.col(name) % step == 0)
 
 
 def running_totals(df: DataFrame, order: list[Column], sums: list[str]) -> DataFrame:

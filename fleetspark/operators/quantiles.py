@@ -1,30 +1,48 @@
 """Exact interpolated quantiles of many columns without gathering a column in one task.
 
-The non-missing values are counted per (column, value) with partial
-aggregation, so data moved is bounded by distinct values. The counts are
-range-sorted by (column, value); each sorted partition's running totals plus
-the totals of the partitions before it give every distinct value its range of
-ranks. The wanted ranks (floor and ceiling of p * (count - 1) for each column
-and probability) are a handful of numbers known on the driver, so each value
-row simply checks which of its column's wanted ranks fall in its range.
+Approximate quantiles give a narrow bracket around each wanted value. One pass counts the
+values below each bracket, and only those inside are counted by value and range-sorted; running
+totals over the sorted partitions give every value its range of ranks. The wanted ranks
+(floor and ceiling of p * (count - 1) for each column and probability) are a handful of numbers.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.functions.columns import present
 from fleetspark.session import cut_lineage
 
+ACCURACY = 1000
+MARGIN = 0.003  # of all ranks, to either side
 
-def _value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    wide = df.select(*[present(F.col(c).cast("double")).alias(str(i)) for i, c in enumerate(cols)])
-    long = wide.unpivot([], [str(i) for i in range(len(cols))], "col", "value")
-    return (long.where(F.col("value").isNotNull())
-            .groupBy(F.col("col").cast("int").alias("col"), "value").agg(F.count("*").alias("cnt")))
+
+def _brackets(df: DataFrame, cols: list[str], probs: list[float]) -> tuple[list[int], dict]:
+    """Each column's number of values, and per (column, p) two values that the wanted ranks lie between.
+
+    An approximate quantile is off by at most ``n / ACCURACY`` ranks, so values ``MARGIN`` to
+    either side enclose the exact one. Near the ends, the least or greatest value does.
+    """
+    sides = [min(1.0, max(0.0, p + side)) for p in probs for side in (-MARGIN, MARGIN)]
+    row = df.agg(*[F.count(x) for x in _numbers(df, cols)],
+                 *[F.percentile_approx(x, sides, ACCURACY) for x in _numbers(df, cols)],
+                 *[F.array(F.min(x), F.max(x)) for x in _numbers(df, cols)]).first()
+    sizes, found, ends = row[:len(cols)], row[len(cols):2 * len(cols)], row[2 * len(cols):]
+    brackets = {}
+    for i, n in enumerate(sizes):
+        for j, p in enumerate(probs if n else []):
+            few = n * (MARGIN - 1 / ACCURACY) < 2  # ranks are whole numbers, so few values need room
+            low = ends[i][0] if few or p <= 2 * MARGIN else found[i][2 * j]
+            high = ends[i][1] if few or p >= 1 - 2 * MARGIN else found[i][2 * j + 1]
+            brackets[i, p] = (low, high)
+    return list(sizes), brackets
+
+
+def _numbers(df: DataFrame, cols: list[str]) -> list[Column]:
+    return [present(F.col(c).cast("double")) for c in cols]
 
 
 def _rank_ranges(counts: DataFrame) -> DataFrame:
@@ -47,27 +65,27 @@ def _rank_ranges(counts: DataFrame) -> DataFrame:
 
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict:
     """{(column, p): value} by linear interpolation at rank p * (count - 1); None for empty columns."""
-    counts = _value_counts(df, cols).persist()
-    per_col = counts.groupBy("col").agg(F.sum("cnt").alias("n")).collect()
-    sizes = {r["col"]: r["n"] for r in per_col}
-    wanted = {}
-    for i in range(len(cols)):
-        n = sizes.get(i, 0)
-        for p in probs:
-            if n:
-                h = p * (n - 1)
-                wanted[(i, p)] = (math.floor(h), math.ceil(h), h - math.floor(h))
-    ranks = sorted({(i, r) for (i, _), (lo, hi, _) in wanted.items() for r in (lo, hi)})
-    if not ranks:
-        counts.unpersist()
+    sizes, brackets = _brackets(df, cols, probs)
+    if not brackets:
         return {(c, p): None for c in cols for p in probs}
-    ranges = _rank_ranges(counts)
-    targets = F.array(*[F.struct(F.lit(i).alias("col"), F.lit(r).cast("long").alias("rank")) for i, r in ranks])
-    hits = (ranges.select("col", "value", F.explode(F.filter(
-        targets, lambda t: (t["col"] == F.col("col")) & (t["rank"] >= F.col("first")) & (t["rank"] <= F.col("last"))
-    )).alias("t")).select("col", F.col("t")["rank"].alias("rank"), "value"))
-    found = {(r["col"], r["rank"]): r["value"] for r in hits.collect()}
-    counts.unpersist()
+    numbers = _numbers(df, cols)
+    spans = list(brackets)
+    below = df.agg(*[F.count_if(numbers[i] < F.lit(brackets[i, p][0])) for i, p in spans]).first()
+    wanted, targets = {}, []
+    for span, ((i, p), before) in enumerate(zip(spans, below)):
+        h = p * (sizes[i] - 1)
+        wanted[i, p] = (math.floor(h), math.ceil(h), h - math.floor(h))
+        targets += [(span, rank - before) for rank in sorted({math.floor(h), math.ceil(h)})]
+    inside = F.array_compact(F.array(*[
+        F.when(numbers[i].between(*map(F.lit, brackets[i, p])), F.struct(F.lit(span).alias("col"), numbers[i].alias("value")))
+        for span, (i, p) in enumerate(spans)]))
+    counts = df.select(F.inline(inside)).groupBy("col", "value").agg(F.count("*").alias("cnt"))
+    ranks = df.sparkSession.createDataFrame(targets, "col int, rank long")
+    hits = _rank_ranges(counts).join(F.broadcast(ranks), "col").where(F.col("rank").between(F.col("first"), F.col("last")))
+    found = {}
+    for row in hits.collect():
+        i, p = spans[row["col"]]
+        found[i, row["rank"] + below[row["col"]]] = row["value"]
     return _interpolate(cols, probs, wanted, found)
 
 
