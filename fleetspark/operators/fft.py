@@ -1,125 +1,137 @@
-"""Discrete Fourier transforms of series too long for one task.
+"""Discrete Fourier transforms of many series of any lengths in one plan.
 
-A series is rows (keys..., t, re, im) with t = 0 .. n-1. The transform of any
-length n uses Bluestein's algorithm: with w = exp(-i pi / n),
+Series are rows (unit, n, t, re, im): every unit has its own length n, t runs from 0, and
+``re`` and ``im`` are arrays with one number for each of the unit's signals. The transform of
+any length uses Bluestein's algorithm: with c(t) = exp(-i pi t^2 / n),
 
-    X_k = w^(k^2) * sum_t (x_t w^(t^2)) * conj(w)^((k - t)^2),
+    X_k = c(k) * sum_t (x_t c(t)) * conj(c(k - t)),
 
-a circular convolution of length M (a power of two, M >= 2n - 1) computed as
-FFT(a) * FFT(b) followed by an inverse FFT. Each length-M FFT is the four-step
-method (Bailey, 1990) with M = N1 * N2: FFTs of length N2 over the rows
-grouped by t mod N1, a twiddle factor, then FFTs of length N1 over the rows
-grouped by the first output index. Every group holds about sqrt(M) points and
-every step is a shuffle of the series' rows, so one very long series is spread
-over many tasks. Missing indices inside a group are zeros, so padding rows
-are never materialised.
+a circular convolution whose length M is a power of two of at least 2n - 1. Its transforms are
+split by M = N1 * N2 (the four-step method): short transforms over the rows that share
+t mod N1, a twiddle factor, then short ones over the rows that share the first output index.
+The inverse transform of the convolution can start from the groups in which the forward one
+ends, so the whole job takes three shuffles. A group holds about sqrt(M) rows, so a
+long series is spread over many tasks and a task never holds a whole one. Groups that lie in
+one Arrow batch are transformed together, which keeps short series cheap.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetspark.session import ship_package
 
-
-def _pow2_at_least(v: int) -> int:
-    return 1 << max(0, (int(v) - 1).bit_length())
-
-
-def _split(m: int) -> tuple[int, int]:
-    n1 = 1 << ((m.bit_length() - 1) // 2)
-    return n1, m // n1
-
-
-def _schema(keys: DataFrame, extra: list[tuple[str, T.DataType]]) -> T.StructType:
-    return T.StructType(list(keys.schema.fields) + [T.StructField(n, t) for n, t in extra])
-
-
-def fft_pow2(df: DataFrame, keys: list[str], m: int, inverse: bool = False) -> DataFrame:
-    """Length-``m`` FFT (``m`` a power of two) of rows (keys, t, re, im); returns (keys, k, re, im)."""
-    ship_package(df.sparkSession)
-    n1, n2 = _split(m)
-    sign = 1.0 if inverse else -1.0
-    key_schema = df.select(*keys)
-    step1_schema = _schema(key_schema, [("t1", T.LongType()), ("k2", T.LongType()),
-                                        ("re", T.DoubleType()), ("im", T.DoubleType())])
-
-    def step1(pdf: pd.DataFrame) -> pd.DataFrame:
-        t1 = int(pdf["t1"].iloc[0])
-        buf = np.zeros(n2, dtype=complex)
-        buf[pdf["t2"].to_numpy(dtype=np.int64)] = pdf["re"].to_numpy() + 1j * pdf["im"].to_numpy()
-        spec = np.fft.ifft(buf) * n2 if inverse else np.fft.fft(buf)
-        k2 = np.arange(n2)
-        spec = spec * np.exp(sign * 2j * np.pi * ((t1 * k2) % m) / m)
-        out = pd.DataFrame({k: pdf[k].iloc[0] for k in keys}, index=range(n2))
-        out["t1"] = t1
-        out["k2"] = k2
-        out["re"] = spec.real
-        out["im"] = spec.imag
-        return out
-
-    staged = df.select(*keys, (F.col("t") % n1).alias("t1"), F.floor(F.col("t") / n1).cast("long").alias("t2"),
-                       "re", "im")
-    mid = staged.groupBy(*keys, "t1").applyInPandas(step1, step1_schema)
-    out_schema = _schema(key_schema, [("k", T.LongType()), ("re", T.DoubleType()), ("im", T.DoubleType())])
-
-    def step2(pdf: pd.DataFrame) -> pd.DataFrame:
-        k2 = int(pdf["k2"].iloc[0])
-        buf = np.zeros(n1, dtype=complex)
-        buf[pdf["t1"].to_numpy(dtype=np.int64)] = pdf["re"].to_numpy() + 1j * pdf["im"].to_numpy()
-        spec = np.fft.ifft(buf) * n1 if inverse else np.fft.fft(buf)
-        if inverse:
-            spec = spec / m
-        out = pd.DataFrame({k: pdf[k].iloc[0] for k in keys}, index=range(n1))
-        out["k"] = k2 + n2 * np.arange(n1)
-        out["re"] = spec.real
-        out["im"] = spec.imag
-        return out
-
-    return mid.groupBy(*keys, "k2").applyInPandas(step2, out_schema)
-
-
-def _chirp(index, n: int, sign: float):
-    """exp(sign * i * pi * (index^2 mod 2n) / n) as (cos, sin) columns."""
-    angle = F.lit(sign * math.pi) * F.pmod(index * index, F.lit(2 * n)).cast("double") / F.lit(float(n))
-    return F.cos(angle), F.sin(angle)
-
-
-def dft(spark: SparkSession, series: DataFrame, keys: list[str], n: int) -> DataFrame:
-    """Forward DFT of series of one length ``n``: rows (keys, t, re, im) -> (keys, k, re, im), k < n."""
-    m = _pow2_at_least(2 * n - 1)
-    t = F.col("t")
-    c, s = _chirp(t, n, -1.0)
-    a = series.select(*keys, "t", (F.col("re") * c - F.col("im") * s).alias("re"),
-                      (F.col("re") * s + F.col("im") * c).alias("im"))
-    # b_j = exp(+i pi j^2 / n) at j and at m - j; one copy per series key.
-    key_rows = series.select(*keys).distinct()
-    j = spark.range(0, n).withColumnRenamed("id", "j")
-    bc, bs = _chirp(F.col("j"), n, 1.0)
-    base = j.select("j", bc.alias("re"), bs.alias("im"))
-    mirrored = base.where(F.col("j") > 0).select((F.lit(m) - F.col("j")).alias("j"), "re", "im")
-    b_one = base.unionByName(mirrored).withColumnRenamed("j", "t")
-    fb = fft_pow2(b_one.withColumn("_one", F.lit(1)), ["_one"], m).drop("_one")
-    fa = fft_pow2(a, keys, m)
-    prod = fa.join(F.broadcast(fb.select("k", F.col("re").alias("bre"), F.col("im").alias("bim")))
-                   if m <= 1 << 20 else fb.select("k", F.col("re").alias("bre"), F.col("im").alias("bim")), "k")
-    prod = prod.select(*keys, F.col("k").alias("t"),
-                       (F.col("re") * F.col("bre") - F.col("im") * F.col("bim")).alias("re"),
-                       (F.col("re") * F.col("bim") + F.col("im") * F.col("bre")).alias("im"))
-    conv = fft_pow2(prod, keys, m, inverse=True).where(F.col("k") < n)
-    kc, ks = _chirp(F.col("k"), n, -1.0)
-    return conv.select(*keys, "k", (F.col("re") * kc - F.col("im") * ks).alias("re"),
-                       (F.col("re") * ks + F.col("im") * kc).alias("im"))
-
-
-def inverse_dft_real(spark: SparkSession, spectrum: DataFrame, keys: list[str], n: int) -> DataFrame:
-    """Real part of the inverse DFT: rows (keys, k, re, im) -> (keys, t, value)."""
-    conj = spectrum.select(*keys, F.col("k").alias("t"), "re", (-F.col("im")).alias("im"))
-    out = dft(spark, conj, keys, n)
-    return out.select(*keys, F.col("k").alias("t"), (F.col("re") / F.lit(float(n))).alias("value"))
+_STEP_SCHEMA = "unit long, n long, part long, place long, re array<double>, im array<double>"
+
+
+def dft(series: DataFrame, half: bool = False) -> DataFrame:
+    """Rows (unit, n, t, re, im) to (unit, n, k, re, im) for k = 0 .. n - 1, or up to n div 2 if ``half``.
+
+    Values left out count as zeros, but rows must exist for t = 0 .. n div 2.
+    """
+    ship_package(series.sparkSession)
+    bits = F.greatest(F.length(F.bin(2 * F.col("n") - 2)), F.lit(1))
+    parts = F.pow(F.lit(2.0), F.floor((bits - 1) / 2)).cast("long")
+    steps = series.select("unit", "n", (F.col("t") % parts).alias("part"),
+                          F.floor(F.col("t") / parts).cast("long").alias("place"), "re", "im")
+    for kernel in (_chirped, _convolved, partial(_unchirped, half)):
+        steps = (steps.repartition("unit", "part").sortWithinPartitions("unit", "part")
+                 .mapInArrow(partial(_transformed, kernel), _STEP_SCHEMA))
+    return steps.select("unit", "n", F.col("place").alias("k"), "re", "im")
+
+
+def _chirped(grid, n, part, n1, n2):
+    """Transforms over the values at t = part, part + n1, ... and over the chirp they are convolved with."""
+    m = n1 * n2
+    t = part + n1 * np.arange(n2)
+    lag = np.where(t < n, t, m - t)
+    chirp = np.where(lag < n, np.conj(_chirp(np.minimum(lag, n - 1), n)), 0)
+    grid = np.concatenate([grid * np.where(t < n, np.conj(chirp), 0)[..., None], chirp[..., None]], axis=2)
+    k = np.broadcast_to(np.arange(n2), t.shape)
+    return k, part, np.fft.fft(grid, axis=1) * _turn(-part * k, m)
+
+
+def _convolved(grid, n, part, n1, n2):
+    """The product of both transforms, and the first half of its inverse."""
+    spectrum = np.fft.fft(grid, axis=1)
+    j = np.broadcast_to(np.arange(n1), grid.shape[:2])
+    return j, part, np.fft.ifft(spectrum[..., :-1] * spectrum[..., -1:], axis=1) * _turn(part * j, n1 * n2)
+
+
+def _unchirped(half, grid, n, part, n1, n2):
+    """The second half of the inverse, and the chirp that turns it into the spectrum."""
+    k = part + n1 * np.arange(n2)
+    wanted = k < (n // 2 + 1 if half else n)
+    return np.where(wanted, 0, -1), k, np.fft.ifft(grid, axis=1) * _chirp(np.where(wanted, k, 0), n)[..., None]
+
+
+def _chirp(t, n):
+    return np.exp(-1j * np.pi * (t * t % (2 * n)) / n)
+
+
+def _turn(steps, m):
+    return np.exp(2j * np.pi * (steps % m) / m)[..., None]
+
+
+def _transformed(kernel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Apply one step to all groups (unit, part) of a sorted partition.
+
+    A kernel takes a grid (group, place, signal) with each group's n and part as columns. It
+    returns each value's next part (below 0: not wanted), its place in there, and the values.
+    """
+    for unit, n, part, place, values in _whole_groups(batches):
+        first = np.flatnonzero(_starts(unit, part))
+        group = np.cumsum(_starts(unit, part)) - 1
+        bits = np.maximum(np.frexp((2 * n[first] - 2).astype(float))[1], 1)
+        for size in np.unique(bits):
+            n1 = 1 << ((int(size) - 1) // 2)
+            n2 = (1 << int(size)) // n1
+            alike = bits == size
+            rows = alike[group]
+            grid = np.zeros((alike.sum(), n1 if kernel is _convolved else n2, values.shape[1]), dtype=complex)
+            grid[(np.cumsum(alike) - 1)[group[rows]], place[rows]] = values[rows]
+            heads = first[alike]
+            parts, places, out = kernel(grid, n[heads, None], part[heads, None], n1, n2)
+            wanted = parts >= 0
+            keys = [np.broadcast_to(column, wanted.shape)[wanted]
+                    for column in (unit[heads, None], n[heads, None], parts, places)]
+            out = out[wanted]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, keys), _lists(out.real), _lists(out.imag)],
+                                             names=["unit", "n", "part", "place", "re", "im"])
+
+
+def _starts(unit, part):
+    return np.r_[True, (unit[1:] != unit[:-1]) | (part[1:] != part[:-1])]
+
+
+def _whole_groups(batches):
+    """The rows of a sorted partition as arrays, never cut within a group."""
+    held = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = [batch.column(name).to_numpy() for name in ("unit", "n", "part", "place")]
+        numbers = [batch.column(name).flatten().to_numpy().reshape(batch.num_rows, -1) for name in ("re", "im")]
+        rows.append(numbers[0] + 1j * numbers[1])
+        starts = _starts(rows[0], rows[2])
+        starts[0] = bool(held) and (held[-1][0][-1], held[-1][2][-1]) != (rows[0][0], rows[2][0])
+        if starts.any():
+            last = np.flatnonzero(starts)[-1]
+            held.append([column[:last] for column in rows])
+            yield [np.concatenate(columns) for columns in zip(*held)]
+            held = []
+            rows = [column[last:] for column in rows]
+        held.append(rows)
+    if held:
+        yield [np.concatenate(columns) for columns in zip(*held)]
+
+
+def _lists(values: np.ndarray) -> pa.ListArray:
+    rows, width = values.shape
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, np.ascontiguousarray(values).ravel())

@@ -1,276 +1,249 @@
 """Fourier denoising and spectra of per-unit signal series.
 
-Each unit's series (one value per distinct cycle, ascending) is an
-independent signal. Spark shuffles the per-cycle rows by unit and a grouped
-Arrow UDF runs the NumPy FFT kernels on every signal column of the unit in
-one pass. The kernels are small helpers; grouping, ordering and fan-out are
-Spark's.
-
-Kernels follow these rules:
-- principal: keep the floor(percent * n / 100) bins of largest magnitude
-  (rounded to 6 decimals; ties to smaller min(k, n - k), then smaller k), bin
-  0 eligible, zero the rest, invert, keep the real part. Keeping 0 bins
-  returns the series unchanged.
-- peak: among the first n div 2 magnitudes, a peak is higher than both
-  neighbours (a flat run counts once, at its middle); keep X_p and put
-  conj(X_p) at bin n - 1 - p ("shifted" mirror) or n - p ("conjugate").
+Each unit's series (one value per distinct cycle, ascending) is an independent signal. All
+series, short or long, are transformed in one plan (``operators.fft``); choosing bins and
+putting series together are joins, sorts and aggregates, so no task holds a whole series.
+
+- principal: keep the floor(percent * n / 100) bins of largest magnitude (rounded to 6
+  decimals; ties to smaller min(k, n - k), then smaller k), bin 0 eligible, zero the rest,
+  invert, keep the real part. Keeping 0 bins returns the series unchanged.
+- peak: among the first n div 2 magnitudes, a peak is higher than both neighbours (a flat run
+  counts once, at its middle); keep X_p and put conj(X_p) at bin n - 1 - p ("shifted" mirror)
+  or n - p ("conjugate").
 - A null or NaN anywhere in a series makes that series' output null.
+
+Series are real, so bins k and n - k mirror each other and only the first half is computed.
+A series is shifted by its mean (a constant one by its value) before the transform and bin 0
+is set right afterwards. This keeps round-off small beside the signal's changes, and a
+constant series has magnitudes of exactly 0.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetspark.operators import spectral_long
+from fleetspark.operators.fft import dft
 from fleetspark.operators.labels import per_cycle_rows
-from fleetspark.session import ship_package
+from fleetspark.operators.ordering import running_totals, with_global_position
+from fleetspark.session import cut_lineage, ship_package
 
+SERIES = ["unit", "signal"]  # a series is one signal (its place in the list of columns) of one unit
 
-# ---------------------------------------------------------------- kernels
 
-def principal_kernel(x: np.ndarray, percent: int = 30) -> np.ndarray | None:
-    if np.isnan(x).any():
-        return None
-    n = len(x)
-    m = (n * percent) // 100
-    if m == 0:
-        return x.astype(float)
-    spec = np.fft.fft(x)
-    mags = np.round(np.abs(spec), 6)
-    k = np.arange(n)
-    order = np.lexsort((k, np.minimum(k, n - k), -mags))
-    kept = np.zeros(n, dtype=complex)
-    kept[order[:m]] = spec[order[:m]]
-    return np.fft.ifft(kept).real
+# ---------------------------------------------------------------- series and their spectra
 
+def _numbered(df: DataFrame, cols: list[str], by: str, order: str, per_cycle: bool, step: int) -> tuple[DataFrame, DataFrame]:
+    """Rows (unit, cycle, t, x), x an array of all signals, and one row per unit.
 
-def local_peaks(values: np.ndarray) -> list[int]:
-    """Interior local maxima; a flat run higher than both sides counts once at its middle."""
-    peaks = []
-    n = len(values)
-    i = 1
-    while i < n - 1:
-        if values[i] > values[i - 1]:
-            j = i
-            while j + 1 < n and values[j + 1] == values[i]:
-                j += 1
-            if j + 1 < n and values[j + 1] < values[i]:
-                peaks.append((i + j) // 2)
-            i = j + 1
-        else:
-            i += 1
-    return peaks
-
-
-def peak_kernel(x: np.ndarray, mirror: str = "shifted") -> np.ndarray | None:
-    if np.isnan(x).any():
-        return None
-    n = len(x)
-    spec = np.fft.fft(x)
-    half = np.abs(spec[: n // 2])
-    kept = np.zeros(n, dtype=complex)
-    for p in local_peaks(half):
-        kept[p] = spec[p]
-        q = n - 1 - p if mirror == "shifted" else (n - p) % n
-        kept[q] = np.conj(spec[p])
-    return np.fft.ifft(kept).real
+    A unit's row has the series' length ``n``, the number of rows of all units before it
+    (``start``), and for each signal its ``centre`` and whether a value is ``missing``.
+    """
+    base = per_cycle_rows(df, cols, by, order) if per_cycle else df
+    base = base.select(F.col(by).cast("long").alias("unit"), F.col(order).cast("long").alias("cycle"),
+                       *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)])
+    sort = [F.col("unit"), F.col("cycle")]
+    rows = with_global_position(base, sort)
+    if step > 1:
+        starts = rows.groupBy("unit").agg(F.min("position").alias("start"))
+        kept = rows.join(starts, "unit").where((F.col("position") - F.col("start")) % step == 0)
+        rows = with_global_position(kept.drop("position", "start"), sort)
+    xs = [F.col(f"x{i}") for i in range(len(cols))]
+    units = rows.groupBy("unit").agg(
+        F.count("*").alias("n"), F.min("position").alias("start"),
+        F.array(*[F.when(F.min(x) == F.max(x), F.min(x)).otherwise(F.avg(x)) for x in xs]).alias("centre"),
+        F.array(*[F.bool_or(x.isNull() | F.isnan(x)) for x in xs]).alias("missing"))
+    units = cut_lineage(units)
+    rows = rows.join(units.select("unit", "start"), "unit").select(
+        "unit", "cycle", (F.col("position") - F.col("start")).alias("t"), F.array(*xs).alias("x"))
+    return rows, units
 
 
-def positive_spectrum(x: np.ndarray, step: int = 1):
-    """(n, bins, frequencies, magnitudes) at k = 1 .. (n - 1) div 2 of the thinned series."""
-    y = x[::step]
-    n = len(y)
-    bins = np.arange(1, (n - 1) // 2 + 1)
-    if np.isnan(y).any():
-        mags = np.full(len(bins), np.nan)
-    else:
-        mags = np.abs(np.fft.fft(y))[bins] if len(bins) else np.array([])
-    return n, bins, bins / n if n else bins.astype(float), mags
+def _spectra(rows: DataFrame, units: DataFrame) -> DataFrame:
+    """Bins k = 0 .. n div 2 of all series: (unit, k, re, im, magnitude) and the unit's columns."""
+    shifted = F.zip_with("x", "centre", lambda x, c: F.coalesce(F.nanvl(x - c, F.lit(0.0)), F.lit(0.0)))
+    series = rows.join(units, "unit").select("unit", "n", "t", shifted.alias("re"),
+                                             F.transform("x", lambda _: F.lit(0.0)).alias("im"))
+    whole = F.zip_with("re", "centre", lambda r, c: r + c * F.col("n"))
+    bins = dft(series, half=True).drop("n").join(units, "unit")
+    bins = bins.withColumn("re", F.when(F.col("k") == 0, whole).otherwise(F.col("re")))
+    return cut_lineage(bins.withColumn("magnitude", F.zip_with("re", "im", lambda r, i: F.sqrt(r * r + i * i))))
 
 
-# ---------------------------------------------------------------- grouped jobs
+def _by_signal(bins: DataFrame, *keep: str) -> DataFrame:
+    """One row per unit, bin and signal; series with missing values are left out."""
+    return (bins.select("unit", "k", *keep, "missing", F.posexplode("magnitude").alias("signal", "m"))
+            .where(~F.col("missing")[F.col("signal")]).drop("missing"))
 
-# A series longer than this many points is transformed by the distributed
-# path (``spectral_long``) instead of inside one grouped task.
-MAX_SERIES_POINTS = 1 << 20
 
+def _positive() -> Column:
+    return (F.col("k") >= 1) & (2 * F.col("k") < F.col("n"))
 
-def split_by_length(frame: DataFrame, by: str, max_points: int):
-    """(short units' rows, long units' rows or None), by the number of points per unit.
 
-    The list of long units is bounded by rows / max_points.
-    """
-    counts = frame.groupBy(by).agg(F.count("*").alias("_n")).where(F.col("_n") > max_points)
-    long_units = [r[by] for r in counts.select(by).collect()]
-    if not long_units:
-        return frame, None
-    return frame.where(~F.col(by).isin(long_units)), frame.where(F.col(by).isin(long_units))
+def _rounded(magnitude: Column) -> Column:
+    return F.bround(magnitude, 6)
 
 
-def _last_only(df: DataFrame, by: str, order: str) -> DataFrame:
-    last = df.groupBy(by).agg(F.max(order).alias(order))
-    return df.join(last, [by, order], "left_semi")
+def _signal_name(cols: list[str]) -> Column:
+    return F.array(*[F.lit(c) for c in cols])[F.col("signal")]
 
-def _series_frame(df: DataFrame, cols: list[str], by: str, order: str, per_cycle: bool) -> DataFrame:
-    ship_package(df.sparkSession)
-    base = per_cycle_rows(df, cols, by, order) if per_cycle else df
-    return base.select(by, order, *cols)
+
+# ---------------------------------------------------------------- reconstructions
+
+def _weighted(bins: DataFrame, percent: int) -> DataFrame:
+    """Multiply every bin by how many of it and its mirror bin are among the strongest.
+
+    The weakest bin kept is found for each series in one sort of all magnitudes: a series' bins
+    count n together, so its ranks start after those of the units and signals before it.
+    """
+    count = F.floor(F.col("n") * percent / 100)
+    twins = F.when((F.col("k") == 0) | (2 * F.col("k") == F.col("n")), 1).otherwise(2).cast("long")
+    ranked = running_totals(
+        bins.select("unit", "n", "start", "k", F.size("magnitude").alias("width"), twins.alias("twins"),
+                    F.posexplode("magnitude").alias("signal", "m")).withColumn("m", _rounded(F.col("m"))),
+        [F.col("start"), F.col("signal"), F.col("m").desc(), F.col("k")], ["twins"])
+    rest = count - (F.col("twins_total") - F.col("twins") - F.col("width") * F.col("start") - F.col("signal") * F.col("n"))
+    weakest = (ranked.withColumn("rest", rest).where((F.col("rest") > 0) & (F.col("rest") <= F.col("twins")))
+               .groupBy("unit").agg(F.array_sort(F.collect_list(F.struct("signal", "m", "k", "rest"))).alias("weakest")))
+
+    def share(m, last):
+        m = _rounded(m)
+        kept = (m > last["m"]) | ((m == last["m"]) & (F.col("k") < last["k"]))
+        return (F.when(kept, twins).when((m == last["m"]) & (F.col("k") == last["k"]), last["rest"])
+                .otherwise(0).cast("double"))
+    shares = bins.join(weakest, "unit").withColumn("share", F.zip_with("magnitude", "weakest", share))
+    return shares.select("unit", "n", "k", F.zip_with("re", "share", lambda v, s: v * s).alias("re"),
+                         F.zip_with("im", "share", lambda v, s: v * s).alias("im"))
+
+
+def _inverted(spectrum: DataFrame) -> DataFrame:
+    """Real part of the inverse transform of (unit, n, k, re, im): (unit, t, y)."""
+    mirrored = spectrum.select("unit", "n", F.col("k").alias("t"), "re", F.transform("im", lambda v: -v).alias("im"))
+    return dft(mirrored).select("unit", F.col("k").alias("t"), F.transform("re", lambda v: v / F.col("n")).alias("y"))
+
+
+def _newest(spectrum: DataFrame, width: int) -> DataFrame:
+    """The last value of each inverse transform, which is a sum over the bins and needs no transform."""
+    angle = F.lit(2 * math.pi) * F.col("k") / F.col("n")
+    terms = [F.sum(F.col("re")[i] * F.cos(angle) + F.col("im")[i] * F.sin(angle)) / F.first("n") for i in range(width)]
+    return spectrum.groupBy("unit").agg((F.first("n") - 1).alias("t"), F.array(*terms).alias("y"))
+
+
+def _put_back(rows: DataFrame, units: DataFrame, values: DataFrame, cols: list[str], by: str, order: str, prefix: str) -> DataFrame:
+    """Values (unit, t, y) beside their cycles; series without values stay as they are."""
+    joined = rows.join(units.select("unit", "missing"), "unit").join(values, ["unit", "t"], "left")
+    value = F.coalesce("y", "x")
+    return joined.select(F.col("unit").alias(by), F.col("cycle").alias(order),
+                         *[F.when(~F.col("missing")[i], value[i]).alias(f"{prefix}{c}") for i, c in enumerate(cols)])
 
 
 def principal_reconstruction(df: DataFrame, cols: list[str], by: str = "unit_id",
                              order: str = "time_in_cycles", percent: int = 30,
                              per_cycle: bool = True, only_last: bool = False,
-                             prefix: str = "principal_recon_", max_points: int = MAX_SERIES_POINTS) -> DataFrame:
+                             prefix: str = "principal_recon_") -> DataFrame:
     """Adds ``principal_recon_<col>`` per (unit, cycle); ``only_last`` keeps each unit's newest cycle."""
-    frame, long_frame = split_by_length(_series_frame(df, cols, by, order, per_cycle), by, max_points)
-    out_cols = [f"{prefix}{c}" for c in cols]
-    schema = T.StructType([T.StructField(by, T.LongType()), T.StructField(order, T.LongType())]
-                          + [T.StructField(c, T.DoubleType()) for c in out_cols])
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
-        out = pd.DataFrame({by: pdf[by].to_numpy(), order: pdf[order].to_numpy()})
-        for c, oc in zip(cols, out_cols):
-            rec = principal_kernel(pdf[c].to_numpy(dtype=float), percent)
-            out[oc] = rec if rec is not None else None
-        return out.tail(1) if only_last else out
-
-    out = frame.groupBy(by).applyInPandas(run, schema)
-    if long_frame is not None:
-        extra = spectral_long.principal(long_frame, cols, by, order, percent, prefix)
-        out = out.unionByName(_last_only(extra, by, order) if only_last else extra)
-    return out
+    rows, units = _numbered(df, cols, by, order, per_cycle, 1)
+    spectrum = _weighted(_spectra(rows, units), percent)
+    if only_last:
+        last = rows.join(units.select("unit", (F.col("n") - 1).alias("t")), ["unit", "t"], "left_semi")
+        return _put_back(last, units, _newest(spectrum, len(cols)), cols, by, order, prefix)
+    return _put_back(rows, units, _inverted(spectrum), cols, by, order, prefix)
 
 
 def peak_reconstruction(df: DataFrame, cols: list[str], by: str = "unit_id",
                         order: str = "time_in_cycles", mirror: str = "shifted",
-                        per_cycle: bool = True, prefix: str = "peak_recon_",
-                        max_points: int = MAX_SERIES_POINTS) -> DataFrame:
+                        per_cycle: bool = True, prefix: str = "peak_recon_") -> DataFrame:
     """Adds ``peak_recon_<col>`` per (unit, cycle) from the spectral peaks of each series."""
-    frame, long_frame = split_by_length(_series_frame(df, cols, by, order, per_cycle), by, max_points)
-    out_cols = [f"{prefix}{c}" for c in cols]
-    schema = T.StructType([T.StructField(by, T.LongType()), T.StructField(order, T.LongType())]
-                          + [T.StructField(c, T.DoubleType()) for c in out_cols])
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
-        out = pd.DataFrame({by: pdf[by].to_numpy(), order: pdf[order].to_numpy()})
-        for c, oc in zip(cols, out_cols):
-            rec = peak_kernel(pdf[c].to_numpy(dtype=float), mirror)
-            out[oc] = rec if rec is not None else None
-        return out
-
-    out = frame.groupBy(by).applyInPandas(run, schema)
-    if long_frame is not None:
-        out = out.unionByName(spectral_long.peak(long_frame, cols, by, order, mirror, prefix))
-    return out
-
-
-_SPECTRUM_SCHEMA = T.StructType([
-    T.StructField("unit_id", T.LongType()), T.StructField("sensor", T.StringType()),
-    T.StructField("n", T.LongType()), T.StructField("bin", T.LongType()),
-    T.StructField("frequency", T.DoubleType()), T.StructField("magnitude", T.DoubleType()),
-])
-
-
-def _spectrum_job(df: DataFrame, cols: list[str], by: str, order: str, step: int, per_cycle: bool,
-                  select, frame: DataFrame | None = None, schema: T.StructType = _SPECTRUM_SCHEMA) -> DataFrame:
-    """Run ``select(n, bins, frequencies, magnitudes)`` on every unit's positive spectrum of each column."""
-    frame = _series_frame(df, cols, by, order, per_cycle) if frame is None else frame
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
-        unit = int(pdf[by].iloc[0])
-        parts = []
-        for c in cols:
-            n, bins, freqs, mags = positive_spectrum(pdf[c].to_numpy(dtype=float), step)
-            if len(bins) == 0:
-                continue
-            part = select(n, bins, freqs, mags)
-            if part is None or len(part) == 0:
-                continue
-            part.insert(0, "sensor", c)
-            part.insert(0, "unit_id", unit)
-            parts.append(part)
-        if not parts:
-            return pd.DataFrame({f.name: pd.Series(dtype="object") for f in schema.fields})
-        return pd.concat(parts, ignore_index=True)
-
-    return frame.groupBy(by).applyInPandas(run, schema)
+    rows, units = _numbered(df, cols, by, order, per_cycle, 1)
+    bins = _spectra(rows, units)
+    peaks = _peaks(_by_signal(bins.where(F.col("k") < F.floor(F.col("n") / 2))))
+    chosen = bins.join(peaks.groupBy("unit", "k").agg(F.collect_set("signal").alias("signals")), ["unit", "k"], "left")
+
+    def only_peaks(name, sign):
+        return F.transform(name, lambda v, i: F.when(F.array_contains("signals", i), v * sign).otherwise(0.0)).alias(name)
+    twin = F.col("n") - F.col("k") - (1 if mirror == "shifted" else 0)
+    mirrored = chosen.where(F.col("signals").isNotNull()).select("unit", "n", twin.alias("k"), only_peaks("re", 1), only_peaks("im", -1))
+    spectrum = chosen.select("unit", "n", "k", only_peaks("re", 1), only_peaks("im", 1)).unionByName(mirrored)
+    return _put_back(rows, units, _inverted(spectrum), cols, by, order, prefix)
+
+
+# ---------------------------------------------------------------- spectra as rows
+
+def _positions_in_series(df: DataFrame, order: list[Column]) -> DataFrame:
+    ranked = with_global_position(df, [*[F.col(c) for c in SERIES], *order])
+    starts = ranked.groupBy(*SERIES).agg(F.min("position").alias("_first"))
+    return ranked.join(starts, SERIES).withColumn("place", F.col("position") - F.col("_first")).drop("position", "_first")
+
+
+def _peaks(magnitudes: DataFrame) -> DataFrame:
+    """Interior local maxima of (unit, signal, k, m) in bin order; a flat run counts once, at its middle.
+
+    A run of equal magnitudes starts where the value differs from that of the bin before. Runs
+    are numbered within their series, and each is compared with the runs beside it.
+    """
+    before = magnitudes.select(*SERIES, (F.col("k") + 1).alias("k"), F.col("m").alias("_before"))
+    starts = (magnitudes.join(before, [*SERIES, "k"], "left")
+              .where(F.col("_before").isNull() | (F.col("m") != F.col("_before"))).select(*SERIES, "k", "m", "_before"))
+    runs = _positions_in_series(starts, [F.col("k")])
+    after = runs.select(*SERIES, (F.col("place") - 1).alias("place"), F.col("k").alias("_next"), F.col("m").alias("_after"))
+    return (runs.where(F.col("m") > F.col("_before")).join(after, [*SERIES, "place"]).where(F.col("m") > F.col("_after"))
+            .select(*SERIES, F.floor((F.col("k") + F.col("_next") - 1) / 2).cast("long").alias("k")))
+
+
+def _as_rows(found: DataFrame, cols: list[str], *extra: str) -> DataFrame:
+    return found.select(F.col("unit").alias("unit_id"), _signal_name(cols).alias("sensor"), *[c for c in extra if c == "n"],
+                        F.col("k").alias("bin"), (F.col("k") / F.col("n")).alias("frequency"),
+                        F.col("m").alias("magnitude"), *[c for c in extra if c != "n"])
 
 
 def magnitude_spectrum(df: DataFrame, cols: list[str], by: str = "unit_id", order: str = "time_in_cycles",
-                       step: int = 1, per_cycle: bool = True, max_points: int = MAX_SERIES_POINTS) -> DataFrame:
+                       step: int = 1, per_cycle: bool = True) -> DataFrame:
     """Unscaled |X_k| at k = 1 .. (n - 1) div 2 per unit and column (null when the series has gaps)."""
-    frame, long_frame = split_by_length(_series_frame(df, cols, by, order, per_cycle), by, max_points)
-
-    def select(n, bins, freqs, mags):
-        return pd.DataFrame({"n": n, "bin": bins, "frequency": freqs, "magnitude": mags})
-    out = _spectrum_job(df, cols, by, order, step, per_cycle, select, frame)
-    if long_frame is not None:
-        mags, _ = spectral_long.magnitudes(long_frame, cols, by, order, step)
-        out = out.unionByName(mags.select("unit_id", "sensor", "n", F.col("k").alias("bin"),
-                                          (F.col("k") / F.col("n")).alias("frequency"),
-                                          F.col("m").alias("magnitude")))
-    return out
+    bins = _spectra(*_numbered(df, cols, by, order, per_cycle, step)).where(_positive())
+    found = bins.select("unit", "n", "k", "missing", F.posexplode("magnitude").alias("signal", "m"))
+    return _as_rows(found.withColumn("m", F.when(~F.col("missing")[F.col("signal")], F.col("m"))), cols, "n")
 
 
 def spectrum_peaks(df: DataFrame, cols: list[str], by: str = "unit_id", order: str = "time_in_cycles",
-                   step: int = 1, per_cycle: bool = True, max_points: int = MAX_SERIES_POINTS) -> DataFrame:
+                   step: int = 1, per_cycle: bool = True) -> DataFrame:
     """Local maxima of each magnitude spectrum (end bins never count; flat runs once, at the middle)."""
-    frame, long_frame = split_by_length(_series_frame(df, cols, by, order, per_cycle), by, max_points)
-
-    def select(n, bins, freqs, mags):
-        if np.isnan(mags).any():
-            return None
-        idx = local_peaks(mags)
-        return pd.DataFrame({"n": n, "bin": bins[idx], "frequency": freqs[idx], "magnitude": mags[idx]})
-    out = _spectrum_job(df, cols, by, order, step, per_cycle, select, frame).select(
-        "unit_id", "sensor", "bin", "frequency", "magnitude")
-    if long_frame is not None:
-        mags, _ = spectral_long.magnitudes(long_frame, cols, by, order, step)
-        complete = mags.join(mags.where(F.col("m").isNull()).select("unit_id", "sensor").distinct(),
-                             ["unit_id", "sensor"], "left_anti")
-        peaks = spectral_long.peak_bins(complete.select("unit_id", "sensor", "k", "m"))
-        found = complete.join(peaks, ["unit_id", "sensor", "k"], "left_semi")
-        out = out.unionByName(found.select("unit_id", "sensor", F.col("k").alias("bin"),
-                                           (F.col("k") / F.col("n")).alias("frequency"),
-                                           F.col("m").alias("magnitude")))
-    return out
+    magnitudes = _by_signal(_spectra(*_numbered(df, cols, by, order, per_cycle, step)).where(_positive()), "n")
+    return _as_rows(magnitudes.join(_peaks(magnitudes), [*SERIES, "k"], "left_semi"), cols)
 
 
 def principal_frequencies(df: DataFrame, cols: list[str], by: str = "unit_id", order: str = "time_in_cycles",
-                          percent: int = 30, step: int = 1, per_cycle: bool = True,
-                          max_points: int = MAX_SERIES_POINTS) -> DataFrame:
+                          percent: int = 30, step: int = 1, per_cycle: bool = True) -> DataFrame:
     """The floor(percent * n / 100) strongest positive bins (rounded magnitudes, ties to smaller bin)."""
-    frame, long_frame = split_by_length(_series_frame(df, cols, by, order, per_cycle), by, max_points)
-
-    def select(n, bins, freqs, mags):
-        if np.isnan(mags).any():
-            return None
-        m = min((n * percent) // 100, len(bins))
-        order_idx = np.lexsort((bins, -np.round(mags, 6)))[:m]
-        return pd.DataFrame({"n": n, "bin": bins[order_idx], "frequency": freqs[order_idx],
-                             "magnitude": mags[order_idx], "rank": np.arange(1, m + 1)})
-    out_schema = T.StructType(_SPECTRUM_SCHEMA.fields + [T.StructField("rank", T.IntegerType())])
-    out = _spectrum_job(df, cols, by, order, step, per_cycle, select, frame, out_schema).select(
-        "unit_id", "sensor", "bin", "frequency", "magnitude", "rank")
-    if long_frame is not None:
-        _, spec = spectral_long.magnitudes(long_frame, cols, by, order, step)
-        top = spectral_long.top_bins(spec, percent, positive_only=True)
-        out = out.unionByName(top.select("unit_id", "sensor", F.col("k").alias("bin"),
-                                         (F.col("k") / F.col("n")).alias("frequency"),
-                                         F.sqrt(F.col("re") ** 2 + F.col("im") ** 2).alias("magnitude"),
-                                         (F.col("rank0") + 1).cast("int").alias("rank")))
-    return out
+    magnitudes = _by_signal(_spectra(*_numbered(df, cols, by, order, per_cycle, step)).where(_positive()), "n")
+    ranked = _positions_in_series(magnitudes, [_rounded(F.col("m")).desc(), F.col("k")])
+    strongest = ranked.where(F.col("place") < F.floor(F.col("n") * percent / 100))
+    return _as_rows(strongest.withColumn("rank", (F.col("place") + 1).cast("int")), cols, "rank")
 
 
 # ---------------------------------------------------------------- array form, callable from SQL
 
+def principal_kernel(x: np.ndarray, percent: int = 30) -> np.ndarray | None:
+    """Principal reconstruction of one series held in memory."""
+    if np.isnan(x).any():
+        return None
+    n = len(x)
+    m = (n * percent) // 100
+    if m == 0:
+        return x.astype(float)
+    spec = np.fft.fft(x)
+    mags = np.round(np.abs(spec), 6)
+    k = np.arange(n)
+    order = np.lexsort((k, np.minimum(k, n - k), -mags))
+    kept = np.zeros(n, dtype=complex)
+    kept[order[:m]] = spec[order[:m]]
+    return np.fft.ifft(kept).real
+
+
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
 def principal_reconstruction_array(series: pd.Series) -> pd.Series:
     """Principal reconstruction (30%) of each array; null or NaN inside gives null."""
@@ -287,33 +260,19 @@ def principal_reconstruction_array(series: pd.Series) -> pd.Series:
 
 def register_sql_functions(spark) -> None:
     """Make ``principal_reconstruction(array<double>)`` callable from SQL."""
+    ship_package(spark)
     spark.udf.register("principal_reconstruction", principal_reconstruction_array)
 
 
-def series_arrays(df: DataFrame, cols: list[str], by: str = "unit_id", order: str = "time_in_cycles",
-                  per_cycle: bool = True, max_points: int = MAX_SERIES_POINTS) -> DataFrame:
-    """One row per unit with each column's series as an array ordered by cycle.
+def reconstructed_arrays(df: DataFrame, cols: list[str], by: str = "unit_id", order: str = "time_in_cycles",
+                         prefix: str = "principal_recon_") -> DataFrame:
+    """One row per unit: its number of cycles ``n`` and each column's principal reconstruction as an array.
 
-    The array form holds a unit's whole series in one row, so a series longer
-    than ``max_points`` is refused with a clear error; the row form
-    (``principal_reconstruction``) handles series of any length.
+    The arrays are put together from the rows of ``principal_reconstruction``, so only the finished
+    row of a unit is ever in one place. A column with a missing value is null.
     """
-    frame = _series_frame(df, cols, by, order, per_cycle)
-    _, long_frame = split_by_length(frame, by, max_points)
-    if long_frame is not None:
-        units = [r[by] for r in long_frame.select(by).distinct().limit(10).collect()]
-        raise ValueError(f"series of units {units} exceed {max_points} points and cannot be stored as one "
-                         "array per row; use principal_reconstruction for the row form")
-    packed = frame.groupBy(by).agg(F.array_sort(F.collect_list(F.struct(order, *cols))).alias("_s"))
-    return packed.select(by, F.size("_s").cast("long").alias("n"),
-                         *[F.col("_s").getField(c).alias(c) for c in cols])
-
-
-def reconstruct_arrays(arrays: DataFrame, cols: list[str], by: str = "unit_id",
-                       prefix: str = "principal_recon_") -> DataFrame:
-    """Apply the array reconstruction through SQL, as a registered function."""
-    spark = arrays.sparkSession
-    ship_package(spark)
-    register_sql_functions(spark)
-    exprs = ", ".join(f"principal_reconstruction({c}) AS {prefix}{c}" for c in cols)
-    return arrays.selectExpr(by, "n", *[e.strip() for e in exprs.split(",")])
+    names = [f"{prefix}{c}" for c in cols]
+    rows = principal_reconstruction(df, cols, by, order, prefix=prefix)
+    packed = rows.groupBy(by).agg(F.array_sort(F.collect_list(F.struct(order, *names))).alias("_rows"))
+    return packed.select(by, F.size("_rows").cast("long").alias("n"), *[
+        F.when(F.col("_rows")[0][c].isNotNull(), F.col("_rows")[c]).alias(c) for c in names])

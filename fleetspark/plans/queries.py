@@ -77,7 +77,8 @@ def first_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def every_nth_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _readings(spark, data_dir)
-    return ordering.every_nth(df, ordering.sort_columns(df, ["unit_id", "time_in_cycles"]), 60)
+    key = ["unit_id", "time_in_cycles"]
+    return ordering.every_nth(df, ordering.sort_columns(df, key), 60, key=key)
 
 
 def unit_life_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,8 +268,8 @@ def principal_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconstruct_sensor_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    arrays = spectral.series_arrays(_readings(spark, data_dir), SIGNAL_COLUMNS)
-    return spectral.reconstruct_arrays(arrays, SIGNAL_COLUMNS)
+    spectral.register_sql_functions(spark)
+    return spectral.reconstructed_arrays(_readings(spark, data_dir), SIGNAL_COLUMNS)
 
 
 def engine_service_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,24 +33,29 @@ def test_principal_missing_is_null():
     assert spectral.principal_kernel(np.array([1.0, np.nan, 3.0, 4.0])) is None
 
 
-def test_peak_mirror_bins():
-    n = 16
-    t = np.arange(n)
-    x = 3 * np.cos(2 * np.pi * 2 * t / n)
+def _local_peaks(values):
+    """Runs of equal values higher than both neighbours, each at its middle."""
+    edges = [0, *[i for i in range(1, len(values)) if values[i] != values[i - 1]], len(values)]
+    runs = list(zip(edges, edges[1:]))
+    return [(a + b - 1) // 2 for a, b in runs[1:-1] if values[a] > values[a - 1] and values[a] > values[b]]
+
+
+def _peak_reconstructed(x, mirror):
+    n = len(x)
     spec = np.fft.fft(x)
-    for mirror, twin in (("shifted", 13), ("conjugate", 14)):
-        kept = np.zeros(n, dtype=complex)
-        kept[2] = spec[2]
-        kept[twin] = np.conj(spec[2])
-        rec = spectral.peak_kernel(x, mirror)
-        assert np.allclose(rec, np.fft.ifft(kept).real)
-        assert abs(rec.mean()) < 1e-12
+    kept = np.zeros(n, dtype=complex)
+    for p in _local_peaks(np.abs(spec[: n // 2])):
+        kept[p] = spec[p]
+        kept[n - 1 - p if mirror == "shifted" else n - p] = np.conj(spec[p])
+    return np.fft.ifft(kept).real
 
 
-def test_local_peaks_plateau_and_ends():
-    assert spectral.local_peaks(np.array([3, 1, 2, 2, 2, 1, 5])) == [3]
-    assert spectral.local_peaks(np.array([5, 4, 3])) == []
-    assert spectral.local_peaks(np.array([1, 3, 3, 4])) == []
+def test_peaks_of_runs_and_ends(spark):
+    cases = {1: [3, 1, 2, 2, 2, 1, 5], 2: [5, 4, 3], 3: [1, 3, 3, 4], 4: [0, 2, 1, 1, 3, 3, 0], 5: [7], 6: [0, 0, 0]}
+    rows = [(unit, 0, k, float(m)) for unit, values in cases.items() for k, m in enumerate(values)]
+    df = spark.createDataFrame(rows, "unit long, signal int, k long, m double").repartition(4)
+    found = {(r["unit"], r["k"]) for r in spectral._peaks(df).collect()}
+    assert found == {(unit, k) for unit, values in cases.items() for k in _local_peaks(values)} == {(1, 3), (4, 1), (4, 4)}
 
 
 def _dft(x):
@@ -107,6 +112,8 @@ def test_global_position_matches_python_sort(spark):
     assert [key((g[1], g[2])) for g in got] == [key(e) for e in expected]
     thin = every_nth(df, order, 60).orderBy("position").collect()
     assert [r["position"] for r in thin] == list(range(0, len(rows), 60))
+    by_key = every_nth(df, order, 7, key=["a"]).orderBy("position").collect()
+    assert [(r["position"], key((r["a"], r["b"]))) for r in by_key] == [(i, key(expected[i])) for i in range(0, len(rows), 7)]
     head = ordered_slice(df, order, 10, 5).orderBy("position").collect()
     assert [r["position"] for r in head] == list(range(5, 15))
 
@@ -120,32 +127,87 @@ def _canon(df, keys):
     return sorted(rows, key=lambda t: tuple(str(x) for x in t))
 
 
-def test_long_series_path_matches_grouped_path(spark):
+@pytest.fixture(scope="module")
+def mixed_series(spark):
+    """Made-up series of many lengths: with a gap, constant, with a cycle read twice; one is long."""
     rng = np.random.default_rng(21)
-    rows = []
-    for unit, n in ((1, 41), (2, 9), (3, 30)):
-        base = rng.normal(100, 2, n).round(2)
-        for c in range(n):
-            t50 = float(base[c]) + 1.0
-            if unit == 3 and c == 4:
-                t50 = float("nan")                  # a gap makes that series' outputs null
-            rows.append((unit, c + 1, float(base[c]), t50))
-    rows += [(1, 7, 50.0, 51.0)]                    # a cycle with two different rows: averaged
+    series, rows = {}, []
+    for unit, n in enumerate((1, 2, 3, 4, 5, 7, 16, 17, 41, 64, 3001), start=1):
+        noisy = rng.normal(9000, 2, n).round(2)
+        other = np.full(n, 521.7) if n % 2 else rng.normal(0, 1, n)
+        if n == 41:
+            other[4] = np.nan
+        series[unit] = {"t24": noisy, "t50": other}
+        rows += [(unit, 3 * c + 1, float(noisy[c]), float(other[c])) for c in range(n)]
+    unit, cycle, a, b = rows[-1]
+    rows[-1:] = [(unit, cycle, a - 1, b), (unit, cycle, a + 1, b)]
     df = spark.createDataFrame(rows, "unit_id bigint, time_in_cycles bigint, t24 double, t50 double")
+    return series, df.repartition(5).cache()
+
+
+@pytest.mark.parametrize("job, expected", [
+    (spectral.principal_reconstruction, spectral.principal_kernel),
+    (spectral.peak_reconstruction, lambda x: _peak_reconstructed(x, "shifted")),
+    (lambda df, cols: spectral.peak_reconstruction(df, cols, mirror="conjugate"), lambda x: _peak_reconstructed(x, "conjugate")),
+])
+def test_reconstructions_equal_numpy_at_any_length(mixed_series, job, expected):
+    series, df = mixed_series
+    got = job(df, ["t24", "t50"]).orderBy("unit_id", "time_in_cycles").toPandas()
+    for unit, signals in series.items():
+        own = got[got["unit_id"] == unit]
+        assert list(own["time_in_cycles"]) == [3 * c + 1 for c in range(len(signals["t24"]))]
+        for i, x in enumerate(signals.values()):
+            values = own.iloc[:, 2 + i]
+            if np.isnan(x).any():
+                assert values.isna().all()
+            elif i == 1 and len(x) % 2 and expected is not spectral.principal_kernel:
+                assert (values == 0).all()      # a constant series has no peaks; NumPy's round-off may show some
+            else:
+                assert np.allclose(values, expected(x), rtol=0, atol=1e-8)
+
+
+def test_newest_values_and_arrays_equal_the_rows(mixed_series):
+    series, df = mixed_series
     cols = ["t24", "t50"]
-    cases = [
-        (lambda mp: spectral.principal_reconstruction(df, cols, max_points=mp), None),
-        (lambda mp: spectral.principal_reconstruction(df, cols, only_last=True, max_points=mp), None),
-        (lambda mp: spectral.peak_reconstruction(df, cols, max_points=mp), None),
-        (lambda mp: spectral.magnitude_spectrum(df, cols, max_points=mp), None),
-        (lambda mp: spectral.magnitude_spectrum(df, cols, step=3, max_points=mp), None),
-        (lambda mp: spectral.spectrum_peaks(df, cols, max_points=mp), None),
-        (lambda mp: spectral.principal_frequencies(df, cols, max_points=mp), None),
-    ]
-    for build, _ in cases:
-        grouped = _canon(build(1 << 20), None)
-        distributed = _canon(build(8), None)
-        assert grouped == distributed
+    newest = {r["unit_id"]: r for r in spectral.principal_reconstruction(df, cols, only_last=True).collect()}
+    arrays = {r["unit_id"]: r for r in spectral.reconstructed_arrays(df, cols).collect()}
+    assert newest.keys() == arrays.keys() == series.keys()
+    for unit, signals in series.items():
+        assert arrays[unit]["n"] == len(signals["t24"])
+        for name, x in signals.items():
+            expected = spectral.principal_kernel(x)
+            if expected is None:
+                assert arrays[unit][f"principal_recon_{name}"] is newest[unit][f"principal_recon_{name}"] is None
+                continue
+            assert np.allclose(arrays[unit][f"principal_recon_{name}"], expected, rtol=0, atol=1e-8)
+            assert newest[unit][f"principal_recon_{name}"] == pytest.approx(expected[-1], abs=1e-8)
+
+
+def test_spectra_equal_numpy_at_any_length(mixed_series):
+    series, df = mixed_series
+    for step in (1, 3):
+        got = {}
+        for r in spectral.magnitude_spectrum(df, ["t24", "t50"], step=step).collect():
+            got.setdefault((r["unit_id"], r["sensor"]), {})[r["bin"]] = (r["n"], r["magnitude"])
+        for unit, signals in series.items():
+            for name, x in signals.items():
+                thin = x[::step]
+                bins = range(1, (len(thin) - 1) // 2 + 1)
+                own = got.get((unit, name), {})
+                assert sorted(own) == list(bins) and all(n == len(thin) for n, _ in own.values())
+                if np.isnan(thin).any():
+                    assert all(m is None for _, m in own.values())
+                elif own:
+                    assert np.allclose([own[k][1] for k in bins], np.abs(np.fft.fft(thin))[list(bins)], rtol=1e-9, atol=1e-7)
+    constant = spectral.spectrum_peaks(df, ["t50"]).where("unit_id = 11")
+    assert constant.count() == 0
+
+
+def test_empty_table_has_no_series(spark):
+    df = spark.createDataFrame([], "unit_id bigint, time_in_cycles bigint, t24 double")
+    for job in (spectral.principal_reconstruction, spectral.peak_reconstruction, spectral.magnitude_spectrum,
+                spectral.spectrum_peaks, spectral.principal_frequencies, spectral.reconstructed_arrays):
+        assert job(df, ["t24"]).count() == 0
 
 
 def test_exact_quantiles_match_numpy(spark):
@@ -189,13 +251,6 @@ def test_global_positions_use_no_unpartitioned_window(spark):
         assert not list(_unpartitioned_windows(plan))
 
 
-def test_array_form_refuses_oversized_series(spark):
-    df = spark.createDataFrame([(1, c, float(c)) for c in range(1, 20)], "unit_id bigint, time_in_cycles bigint, t24 double")
-    assert spectral.series_arrays(df, ["t24"]).first()["n"] == 19
-    with pytest.raises(ValueError):
-        spectral.series_arrays(df, ["t24"], max_points=8)
-
-
 def test_approx_quartiles_rank_guarantee(spark):
     from fleetspark.operators.profile import approx_quartiles
     rng = np.random.default_rng(17)
