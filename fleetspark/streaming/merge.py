@@ -8,10 +8,10 @@ already applied (a late arrival, or a repeat delivery) are folded again from
 the stored raw changes of those keys, so the result is always the merge in
 sequence order. The target is the state's present keys and values.
 
-The state is versioned per batch id: a batch commits atomically, a replayed
-batch finds its version and is skipped, and Spark runs no batch when no new
-changes have arrived. Raw changes are stored partitioned by a key-hash
-bucket, so re-folding late keys reads only their buckets.
+State and raw changes are stored in buckets by a hash of the key. A batch reads
+and rewrites only the buckets that its changes fall into, and commits them
+atomically; a replayed batch finds its version and is skipped, and Spark runs no
+batch when no new changes have arrived. Re-folding late keys reads only their buckets.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.operators.changes import _compose, change_functions
 from fleetspark.schemas import KEY_COLUMNS, REDUCED_VALUE_COLUMNS
-from fleetspark.streaming.versioned import VersionedTable
+from fleetspark.streaming.buckets import BucketedTable
 
 
 def key_bucket(buckets: int):
@@ -41,27 +41,29 @@ def target_of(state: DataFrame) -> DataFrame:
 
 def read_target(spark: SparkSession, state_path: str) -> DataFrame:
     from fleetspark.schemas import REDUCED_SCHEMA
-    state = VersionedTable(spark, state_path).read()
+    state = BucketedTable(spark, state_path).read()
     return spark.createDataFrame([], REDUCED_SCHEMA) if state is None else target_of(state)
 
 
 def stream_merge(changes: DataFrame, state_path: str, store_path: str, checkpoint: str,
                  interval: str = "1 minute", available_now: bool = False, buckets: int = 16,
                  seq: str = "change_seq"):
+    """Start the merge. All runs on the same state need the same number of ``buckets``."""
     spark = changes.sparkSession
-    state_table = VersionedTable(spark, state_path)
+    state_table = BucketedTable(spark, state_path)
     columns = changes.columns
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if state_table.is_committed(batch_id):
             return
         batch = batch.select(*columns).dropDuplicates().persist()
+        touched = [r[0] for r in batch.select(key_bucket(buckets)).distinct().collect()]
         # One writer task per bucket: a shuffle of this micro-batch only, and one file per bucket.
         (batch.withColumn("bucket", key_bucket(buckets)).repartition(buckets, "bucket")
          .write.mode("overwrite").partitionBy("bucket").parquet(f"{store_path.rstrip('/')}/batch={batch_id}"))
         incoming = _fold(batch, seq).join(batch.groupBy(*KEY_COLUMNS).agg(F.min(seq).alias("min_seq")),
                                           KEY_COLUMNS)
-        current = state_table.read()
+        current = state_table.read(touched)
         if current is None:
             new_state = incoming.drop("min_seq")
         else:
@@ -81,7 +83,7 @@ def stream_merge(changes: DataFrame, state_path: str, store_path: str, checkpoin
                            .drop("batch", "bucket").join(late_keys, KEY_COLUMNS, "left_semi"))
                 new_state = in_order.unionByName(_fold(history, seq))
             late_keys.unpersist()
-        state_table.commit(batch_id, new_state)
+        state_table.commit(batch_id, new_state.withColumn("bucket", key_bucket(buckets)), touched)
         batch.unpersist()
 
     writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)

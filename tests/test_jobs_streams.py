@@ -4,13 +4,16 @@ import datetime as dt
 import json
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fleetspark.operators import changes, operational, quality
 from fleetspark.schemas import READING_COLUMNS, REDUCED_SCHEMA, REDUCED_VALUE_COLUMNS
 from fleetspark.sources import ingest, sinks
 from fleetspark.streaming.latest import stream_latest_per_unit
-from fleetspark.streaming.merge import read_target, stream_merge
+from fleetspark.streaming.buckets import BucketedTable
+from fleetspark.streaming.merge import key_bucket, read_target, stream_merge
 from fleetspark.streaming.messages import land_messages, message_stream
 from fleetspark.streaming.versioned import VersionedTable
 
@@ -105,6 +108,43 @@ def test_stream_merge_late_changes_and_restart(spark, tmp_path):
     assert state == {r["time_in_cycles"]: r[REDUCED_VALUE_COLUMNS[0]] for r in batch.collect()} == {1: 5.0}
 
 
+def test_merge_rewrites_only_touched_buckets_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    src, work = str(tmp_path / "changes"), str(tmp_path / "work")
+
+    def run(part, rows):
+        spark.createDataFrame(rows, CHANGE_SCHEMA).write.parquet(f"{src}/part{part}")
+        resume()
+
+    def resume():
+        schema = spark.createDataFrame([], CHANGE_SCHEMA).schema
+        stream_merge(spark.readStream.schema(schema).parquet(f"{src}/part*"), work + "/state", work + "/store",
+                     work + "/ck", available_now=True).awaitTermination()
+
+    def values():
+        return {r["time_in_cycles"]: r[REDUCED_VALUE_COLUMNS[0]] for r in read_target(spark, work + "/state").collect()}
+
+    run(0, [_chg(c, "INSERT", c, float(c)) for c in range(1, 41)])
+    first = BucketedTable(spark, work + "/state").writers()
+    assert len(first) > 4 and set(first.values()) == {0}
+    run(1, [_chg(50, "UPDATE", 7, 70.0)])
+    changed = spark.createDataFrame([_chg(50, "UPDATE", 7, 70.0)], CHANGE_SCHEMA).select(key_bucket(16)).first()[0]
+    second = BucketedTable(spark, work + "/state").writers()
+    assert second == first | {changed: 1}
+    expected = {c: float(c) for c in range(1, 41)} | {7: 70.0}
+    assert values() == expected
+
+    # The job stops after it has written the rows of a batch, but before they count.
+    commit = VersionedTable.commit
+    monkeypatch.setattr(VersionedTable, "commit", lambda *_: 1 / 0)
+    with pytest.raises(StreamingQueryException):
+        run(2, [_chg(60, "DELETE", 7, None), _chg(61, "UPDATE", 8, 80.0)])
+    assert values() == expected
+    monkeypatch.setattr(VersionedTable, "commit", commit)
+    resume()
+    del expected[7]
+    assert values() == expected | {8: 80.0}
+
+
 def test_stream_latest_per_unit(spark, tmp_path):
     src = str(tmp_path / "msgs")
     spark.createDataFrame([(_reading_line(1, 3),), (_reading_line(1, 3),), (_reading_line(1, 3, 519.0),),
