@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,8 +99,8 @@ def bagged_forest(train: DataFrame, features: list[str], label: str, seed: int =
                   **params) -> BaggedForestModel:
     """Average of forests, each on a bootstrap of rows and a random subset of features.
 
-    Bags are independent and individually seeded; their forests are fitted as
-    concurrent Spark jobs.
+    All bags read one cached table and weigh its rows by how often they drew them, so the same
+    rows give the same model in any order. Their forests are fitted as concurrent Spark jobs.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -110,16 +110,32 @@ def bagged_forest(train: DataFrame, features: list[str], label: str, seed: int =
     plans = [[features[i] for i in sorted(rng.choice(len(features), size=k, replace=False))]
              for _ in range(p["bags"])]
 
+    rows = by_value(train, [*features, label]).withColumn("_row", F.monotonically_increasing_id()).persist()
+
     def fit(b):
         cols = plans[b]
-        sample = train.sample(withReplacement=True, fraction=p["row_fraction"], seed=seed + b)
+        drawn = rows.withColumn("_draws", draws(F.col("_row"), seed + b, p["row_fraction"])).where("_draws > 0")
         rf = random_forest(cols, label, seed + b, numTrees=p["trees"], maxDepth=p["max_depth"],
-                           minInstancesPerNode=p["min_leaf"], featureSubsetStrategy="all")
-        return cols, rf.fit(sample)
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        bags = list(pool.map(fit, range(p["bags"])))
-    return BaggedForestModel(bags)
+                           minInstancesPerNode=p["min_leaf"], featureSubsetStrategy="all", weightCol="_draws")
+        return cols, rf.fit(drawn)
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            return BaggedForestModel(list(pool.map(fit, range(p["bags"]))))
+    finally:
+        rows.unpersist()
+
+
+def draws(row: Column, seed: int, fraction: float) -> Column:
+    """How often a bootstrap that draws ``fraction`` of all rows takes this one: a Poisson number from the row's hash."""
+    uniform = F.pmod(F.xxhash64(row, F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    chance = total = math.exp(-fraction)
+    limits = []
+    while chance > 1e-15 or len(limits) < fraction:
+        limits.append(total)
+        chance *= fraction / len(limits)
+        total += chance
+    return sum(((uniform >= limit).cast("double") for limit in limits), F.lit(0.0))
 
 
 # ------------------------------------------------------------ support vector regression

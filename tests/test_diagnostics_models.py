@@ -190,3 +190,15 @@ def test_split_and_fold_shares_on_tables(spark, sf001):
     folds = modeling.assign_folds(spark, sf001).groupBy("fold").count().collect()
     assert sorted(r["fold"] for r in folds) == [0, 1, 2, 3, 4]
     assert all(abs(r["count"] / n - 0.2) <= tol for r in folds)
+
+
+def test_bags_depend_on_the_rows_alone(spark, planted):
+    df, _, _ = planted
+    small = dict(bags=3, trees=4)
+    features = ["x1", "x2", "x3"]
+    one, other = (models.bagged_forest(rows, features, "y", **small).transform(df).orderBy("unit_id", "time_in_cycles")
+                  .toPandas()["prediction"] for rows in (df, df.orderBy("x3").repartition(7)))
+    assert np.allclose(one, other, rtol=0, atol=1e-9)
+    drawn = spark.range(100_000).select(models.draws(F.col("id"), 1, 0.9).alias("a"), models.draws(F.col("id"), 2, 0.9).alias("b"))
+    mean_a, spread_a, none_a, alike = drawn.agg(F.avg("a"), F.var_samp("a"), F.avg((F.col("a") == 0).cast("int")), F.corr("a", "b")).first()
+    assert abs(mean_a - 0.9) < 0.02 and abs(spread_a - 0.9) < 0.03 and abs(none_a - np.exp(-0.9)) < 0.01 and abs(alike) < 0.02
