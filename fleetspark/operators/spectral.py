@@ -1,8 +1,10 @@
 """Fourier denoising and spectra of per-unit signal series.
 
-Each unit's series (one value per distinct cycle, ascending) is an independent signal. All
-series, short or long, are transformed in one plan (``operators.fft``); choosing bins and
-putting series together are joins, sorts and aggregates, so no task holds a whole series.
+Each unit's series (one value per distinct cycle, ascending) is an independent signal. A unit
+with up to ``WHOLE_ROWS`` rows is shuffled once and transformed as it is, many units to a task.
+The series of longer units are spread over tasks (``operators.fft``); choosing their bins and
+putting them together are joins, sorts and aggregates, so no task holds a whole one. Both ways
+give the same values.
 
 - principal: keep the floor(percent * n / 100) bins of largest magnitude (rounded to 6
   decimals; ties to smaller min(k, n - k), then smaller k), bin 0 eligible, zero the rest,
@@ -21,9 +23,13 @@ constant series has magnitudes of exactly 0.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,9 +40,155 @@ from fleetspark.operators.ordering import running_totals, with_global_position
 from fleetspark.session import cut_lineage, ship_package
 
 SERIES = ["unit", "signal"]  # a series is one signal (its place in the list of columns) of one unit
+WHOLE_ROWS = 1 << 16  # a task takes the series of units with up to so many rows whole: 7 MB for 14 signals
 
 
-# ---------------------------------------------------------------- series and their spectra
+# ---------------------------------------------------------------- units whose series fit a task
+
+def _by_length(df: DataFrame, by: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of units with up to ``WHOLE_ROWS`` rows, and those of longer units if there are any."""
+    df = df.where(F.col(by).isNotNull())
+    long = cut_lineage(df.groupBy(by).agg(F.count("*").alias("_rows")).where(F.col("_rows") > WHOLE_ROWS).select(by))
+    if long.isEmpty():
+        return df, None
+    return df.join(F.broadcast(long), by, "left_anti"), df.join(F.broadcast(long), by, "left_semi")
+
+
+def _each_unit(df: DataFrame, cols: list[str], by: str, order: str, per_cycle: bool, make: Callable, schema: str,
+               keep: list[str] = []) -> DataFrame:
+    """Call ``make`` with each unit's rows (unit, cycle, kept columns), sorted, and the array (cycle, signal) of its values.
+
+    Dealing the rows by unit first lets the per-cycle means and the transform do without further shuffles.
+    """
+    ship_package(df.sparkSession)
+    rows = df.repartition(by)
+    base = per_cycle_rows(rows, list(dict.fromkeys([*cols, *keep])), by, order) if per_cycle else rows
+    base = base.select(F.col(by).cast("long").alias("unit"), F.col(order).cast("long").alias("cycle"), *keep,
+                       *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)])
+
+    def unit(rows: pa.Table) -> pa.Table:
+        rows = rows.take(pc.sort_indices(rows, sort_keys=[("cycle", "ascending")], null_placement="at_start"))
+        return make(rows, np.column_stack([rows.column(f"x{i}").to_numpy() for i in range(len(cols))]))
+
+    return base.groupBy("unit").applyInArrow(unit, schema)
+
+
+def _half_spectrum(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bins 0 .. n div 2 of each column, and their magnitudes."""
+    centre = np.where(x.min(axis=0) == x.max(axis=0), x[0], x.mean(axis=0))
+    bins = np.fft.rfft(x - centre, axis=0)
+    bins[0] += centre * len(x)
+    return bins, np.sqrt(bins.real ** 2 + bins.imag ** 2)
+
+
+def _strongest_kept(percent: int, x: np.ndarray) -> np.ndarray:
+    n = len(x)
+    count = n * percent // 100
+    if count == 0:
+        return x
+    bins, magnitude = _half_spectrum(x)
+    k = np.arange(len(bins))
+    twins = np.where((k == 0) | (2 * k == n), 1, 2)
+    order = np.argsort(-np.round(magnitude, 6), axis=0, kind="stable")
+    ranked = twins[order]
+    share = np.empty_like(magnitude)
+    np.put_along_axis(share, order, np.clip(count - (np.cumsum(ranked, axis=0) - ranked), 0, ranked), axis=0)
+    return np.fft.irfft(bins * (share / twins[:, None]), n, axis=0)
+
+
+def _peaks_kept(mirror: str, x: np.ndarray) -> np.ndarray:
+    n = len(x)
+    bins, magnitude = _half_spectrum(x)
+    kept = np.zeros(x.shape, dtype=complex)
+    for i in range(x.shape[1]):
+        peaks = _local_maxima(magnitude[:n // 2, i])
+        kept[peaks, i] = bins[peaks, i]
+        kept[n - peaks - (1 if mirror == "shifted" else 0), i] = np.conj(bins[peaks, i])
+    return np.fft.ifft(kept, axis=0).real
+
+
+def _local_maxima(m: np.ndarray) -> np.ndarray:
+    """Places of interior local maxima; a flat run counts once, at its middle."""
+    edges = np.r_[0, np.flatnonzero(m[1:] != m[:-1]) + 1, len(m)]
+    runs = m[edges[:-1]] if len(m) else m
+    inner = np.flatnonzero((runs[1:-1] > runs[:-2]) & (runs[1:-1] > runs[2:])) + 1
+    return (edges[inner] + edges[inner + 1] - 1) // 2
+
+
+def _without_gaps(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Series with missing values set to 0, and which they are."""
+    missing = np.isnan(x).any(axis=0)
+    return np.where(missing, 0.0, x), missing
+
+
+def _rows_with_values(rebuilt: Callable, names: list[str], keep: list[str], only_last: bool, rows: pa.Table, x: np.ndarray) -> pa.Table:
+    x, missing = _without_gaps(x)
+    y = rebuilt(x)
+    first = len(y) - 1 if only_last else 0
+    out = rows.select(["unit", "cycle", *keep]).slice(first)
+    for i, name in enumerate(names):
+        out = out.append_column(name, pa.array(y[first:, i], mask=np.full(len(y) - first, missing[i])))
+    return out
+
+
+def _arrays_of_values(rebuilt: Callable, names: list[str], rows: pa.Table, x: np.ndarray) -> pa.Table:
+    x, missing = _without_gaps(x)
+    y = rebuilt(x)
+    arrays = {name: pa.array([None if missing[i] else y[:, i]], pa.list_(pa.float64())) for i, name in enumerate(names)}
+    return pa.table({"unit": rows.column("unit")[:1], "n": pa.array([len(x)]), **arrays})
+
+
+def _rows_of_bins(choose: Callable, gaps_too: bool, step: int, rows: pa.Table, x: np.ndarray) -> pa.Table:
+    """The positive bins that ``choose`` picks from each series' magnitudes, in its order."""
+    x, missing = _without_gaps(x[::step])
+    n = len(x)
+    magnitude = _half_spectrum(x)[1][1:(n - 1) // 2 + 1]
+    found = [choose(magnitude[:, i], n) if gaps_too or not missing[i] else np.zeros(0, dtype=int) for i in range(x.shape[1])]
+    counts = [len(f) for f in found]
+    signal, place = np.repeat(np.arange(len(found)), counts), np.concatenate(found)
+    return pa.table({"unit": np.full(len(place), rows.column("unit")[0].as_py()), "n": np.full(len(place), n),
+                     "signal": signal.astype(np.int32), "k": place + 1,
+                     "m": pa.array(magnitude[place, signal], mask=missing[signal]),
+                     "place": np.concatenate([np.arange(c) for c in counts])})
+
+
+_BINS_SCHEMA = "unit long, n long, signal int, k long, m double, place long"
+
+
+def _every_bin(m: np.ndarray, n: int) -> np.ndarray:
+    return np.arange(len(m))
+
+
+def _peak_bins(m: np.ndarray, n: int) -> np.ndarray:
+    return _local_maxima(m)
+
+
+def _strongest_bins(percent: int, m: np.ndarray, n: int) -> np.ndarray:
+    return np.argsort(-np.round(m, 6), kind="stable")[:n * percent // 100]
+
+
+def _rebuilt_rows(df: DataFrame, cols: list[str], by: str, order: str, per_cycle: bool, prefix: str, keep: list[str],
+                  rebuilt: Callable, spread: Callable, only_last: bool = False) -> DataFrame:
+    """Rows (unit, cycle, kept columns, rebuilt signals): ``rebuilt`` is for units that fit a task, ``spread`` for the others."""
+    short, long = _by_length(df, by)
+    names = [f"{prefix}{c}" for c in cols]
+    types = {c: "double" if per_cycle else df.schema[c].dataType.simpleString() for c in keep}
+    schema = ", ".join(["unit long", "cycle long", *[f"`{c}` {t}" for c, t in types.items()], *[f"`{c}` double" for c in names]])
+    make = partial(_rows_with_values, rebuilt, names, keep, only_last)
+    out = _each_unit(short, cols, by, order, per_cycle, make, schema, keep).withColumnsRenamed({"unit": by, "cycle": order})
+    if long is None:
+        return out
+    if keep:
+        long = cut_lineage(per_cycle_rows(long, list(dict.fromkeys([*cols, *keep])), by, order) if per_cycle else long)
+        rest = spread(long, False)
+        same = [long[by] == rest[by], long[order].eqNullSafe(rest[order])]
+        rest = long.join(rest, same).select(long[by], long[order], *[long[c] for c in keep], *[rest[c] for c in names])
+    else:
+        rest = spread(long, per_cycle)
+    return out.unionByName(rest)
+
+
+# ---------------------------------------------------------------- longer series and their spectra
 
 def _numbered(df: DataFrame, cols: list[str], by: str, order: str, per_cycle: bool, step: int) -> tuple[DataFrame, DataFrame]:
     """Rows (unit, cycle, t, x), x an array of all signals, and one row per unit.
@@ -145,8 +297,17 @@ def _put_back(rows: DataFrame, units: DataFrame, values: DataFrame, cols: list[s
 def principal_reconstruction(df: DataFrame, cols: list[str], by: str = "unit_id",
                              order: str = "time_in_cycles", percent: int = 30,
                              per_cycle: bool = True, only_last: bool = False,
-                             prefix: str = "principal_recon_") -> DataFrame:
-    """Adds ``principal_recon_<col>`` per (unit, cycle); ``only_last`` keeps each unit's newest cycle."""
+                             prefix: str = "principal_recon_", keep: list[str] = []) -> DataFrame:
+    """Adds ``principal_recon_<col>`` per (unit, cycle); ``only_last`` keeps each unit's newest cycle.
+
+    ``keep`` names further columns to return, with their means if ``per_cycle``.
+    """
+    def spread(long, per_cycle):
+        return _principal_spread(long, cols, by, order, percent, per_cycle, only_last, prefix)
+    return _rebuilt_rows(df, cols, by, order, per_cycle, prefix, keep, partial(_strongest_kept, percent), spread, only_last)
+
+
+def _principal_spread(df, cols, by, order, percent, per_cycle, only_last, prefix):
     rows, units = _numbered(df, cols, by, order, per_cycle, 1)
     spectrum = _weighted(_spectra(rows, units), percent)
     if only_last:
@@ -157,8 +318,14 @@ def principal_reconstruction(df: DataFrame, cols: list[str], by: str = "unit_id"
 
 def peak_reconstruction(df: DataFrame, cols: list[str], by: str = "unit_id",
                         order: str = "time_in_cycles", mirror: str = "shifted",
-                        per_cycle: bool = True, prefix: str = "peak_recon_") -> DataFrame:
-    """Adds ``peak_recon_<col>`` per (unit, cycle) from the spectral peaks of each series."""
+                        per_cycle: bool = True, prefix: str = "peak_recon_", keep: list[str] = []) -> DataFrame:
+    """Adds ``peak_recon_<col>`` per (unit, cycle) from the spectral peaks of each series; ``keep`` as above."""
+    def spread(long, per_cycle):
+        return _peaks_spread(long, cols, by, order, mirror, per_cycle, prefix)
+    return _rebuilt_rows(df, cols, by, order, per_cycle, prefix, keep, partial(_peaks_kept, mirror), spread)
+
+
+def _peaks_spread(df, cols, by, order, mirror, per_cycle, prefix):
     rows, units = _numbered(df, cols, by, order, per_cycle, 1)
     bins = _spectra(rows, units)
     peaks = _peaks(_by_signal(bins.where(F.col("k") < F.floor(F.col("n") / 2))))
@@ -201,27 +368,42 @@ def _as_rows(found: DataFrame, cols: list[str], *extra: str) -> DataFrame:
                         F.col("m").alias("magnitude"), *[c for c in extra if c != "n"])
 
 
+def _found_bins(df: DataFrame, cols: list[str], by: str, order: str, step: int, per_cycle: bool, choose: Callable,
+                spread: Callable, gaps_too: bool = False) -> DataFrame:
+    """Rows (unit, n, signal, k, m, place): ``choose`` is for units that fit a task, ``spread`` gets the other units' spectra."""
+    short, long = _by_length(df, by)
+    found = _each_unit(short, cols, by, order, per_cycle, partial(_rows_of_bins, choose, gaps_too, step), _BINS_SCHEMA)
+    if long is None:
+        return found
+    rest = spread(_spectra(*_numbered(long, cols, by, order, per_cycle, step)).where(_positive()))
+    return found.unionByName(rest, allowMissingColumns=True)
+
+
 def magnitude_spectrum(df: DataFrame, cols: list[str], by: str = "unit_id", order: str = "time_in_cycles",
                        step: int = 1, per_cycle: bool = True) -> DataFrame:
     """Unscaled |X_k| at k = 1 .. (n - 1) div 2 per unit and column (null when the series has gaps)."""
-    bins = _spectra(*_numbered(df, cols, by, order, per_cycle, step)).where(_positive())
-    found = bins.select("unit", "n", "k", "missing", F.posexplode("magnitude").alias("signal", "m"))
-    return _as_rows(found.withColumn("m", F.when(~F.col("missing")[F.col("signal")], F.col("m"))), cols, "n")
+    def spread(bins):
+        found = bins.select("unit", "n", "k", "missing", F.posexplode("magnitude").alias("signal", "m"))
+        return found.withColumn("m", F.when(~F.col("missing")[F.col("signal")], F.col("m"))).drop("missing")
+    return _as_rows(_found_bins(df, cols, by, order, step, per_cycle, _every_bin, spread, gaps_too=True), cols, "n")
 
 
 def spectrum_peaks(df: DataFrame, cols: list[str], by: str = "unit_id", order: str = "time_in_cycles",
                    step: int = 1, per_cycle: bool = True) -> DataFrame:
     """Local maxima of each magnitude spectrum (end bins never count; flat runs once, at the middle)."""
-    magnitudes = _by_signal(_spectra(*_numbered(df, cols, by, order, per_cycle, step)).where(_positive()), "n")
-    return _as_rows(magnitudes.join(_peaks(magnitudes), [*SERIES, "k"], "left_semi"), cols)
+    def spread(bins):
+        magnitudes = _by_signal(bins, "n")
+        return magnitudes.join(_peaks(magnitudes), [*SERIES, "k"], "left_semi")
+    return _as_rows(_found_bins(df, cols, by, order, step, per_cycle, _peak_bins, spread), cols)
 
 
 def principal_frequencies(df: DataFrame, cols: list[str], by: str = "unit_id", order: str = "time_in_cycles",
                           percent: int = 30, step: int = 1, per_cycle: bool = True) -> DataFrame:
     """The floor(percent * n / 100) strongest positive bins (rounded magnitudes, ties to smaller bin)."""
-    magnitudes = _by_signal(_spectra(*_numbered(df, cols, by, order, per_cycle, step)).where(_positive()), "n")
-    ranked = _positions_in_series(magnitudes, [_rounded(F.col("m")).desc(), F.col("k")])
-    strongest = ranked.where(F.col("place") < F.floor(F.col("n") * percent / 100))
+    def spread(bins):
+        ranked = _positions_in_series(_by_signal(bins, "n"), [_rounded(F.col("m")).desc(), F.col("k")])
+        return ranked.where(F.col("place") < F.floor(F.col("n") * percent / 100))
+    strongest = _found_bins(df, cols, by, order, step, per_cycle, partial(_strongest_bins, percent), spread)
     return _as_rows(strongest.withColumn("rank", (F.col("place") + 1).cast("int")), cols, "rank")
 
 
@@ -268,11 +450,17 @@ def reconstructed_arrays(df: DataFrame, cols: list[str], by: str = "unit_id", or
                          prefix: str = "principal_recon_") -> DataFrame:
     """One row per unit: its number of cycles ``n`` and each column's principal reconstruction as an array.
 
-    The arrays are put together from the rows of ``principal_reconstruction``, so only the finished
-    row of a unit is ever in one place. A column with a missing value is null.
+    A column with a missing value is null. The arrays of long units are put together from the rows of
+    their reconstruction, so only the finished row of such a unit is ever in one place.
     """
     names = [f"{prefix}{c}" for c in cols]
-    rows = principal_reconstruction(df, cols, by, order, prefix=prefix)
+    short, long = _by_length(df, by)
+    schema = ", ".join(["unit long", "n long", *[f"`{c}` array<double>" for c in names]])
+    make = partial(_arrays_of_values, partial(_strongest_kept, 30), names)
+    out = _each_unit(short, cols, by, order, True, make, schema).withColumnRenamed("unit", by)
+    if long is None:
+        return out
+    rows = _principal_spread(long, cols, by, order, 30, True, False, prefix)
     packed = rows.groupBy(by).agg(F.array_sort(F.collect_list(F.struct(order, *names))).alias("_rows"))
-    return packed.select(by, F.size("_rows").cast("long").alias("n"), *[
-        F.when(F.col("_rows")[0][c].isNotNull(), F.col("_rows")[c]).alias(c) for c in names])
+    return out.unionByName(packed.select(by, F.size("_rows").cast("long").alias("n"), *[
+        F.when(F.col("_rows")[0][c].isNotNull(), F.col("_rows")[c]).alias(c) for c in names]))

@@ -145,6 +145,13 @@ def mixed_series(spark):
     return series, df.repartition(5).cache()
 
 
+@pytest.fixture(params=[spectral.WHOLE_ROWS, 2], ids=["whole", "spread"])
+def whole_rows(request, monkeypatch):
+    """Up to how many rows a unit's series stay in one task."""
+    monkeypatch.setattr(spectral, "WHOLE_ROWS", request.param)
+
+
+@pytest.mark.usefixtures("whole_rows")
 @pytest.mark.parametrize("job, expected", [
     (spectral.principal_reconstruction, spectral.principal_kernel),
     (spectral.peak_reconstruction, lambda x: _peak_reconstructed(x, "shifted")),
@@ -166,6 +173,7 @@ def test_reconstructions_equal_numpy_at_any_length(mixed_series, job, expected):
                 assert np.allclose(values, expected(x), rtol=0, atol=1e-8)
 
 
+@pytest.mark.usefixtures("whole_rows")
 def test_newest_values_and_arrays_equal_the_rows(mixed_series):
     series, df = mixed_series
     cols = ["t24", "t50"]
@@ -183,6 +191,7 @@ def test_newest_values_and_arrays_equal_the_rows(mixed_series):
             assert newest[unit][f"principal_recon_{name}"] == pytest.approx(expected[-1], abs=1e-8)
 
 
+@pytest.mark.usefixtures("whole_rows")
 def test_spectra_equal_numpy_at_any_length(mixed_series):
     series, df = mixed_series
     for step in (1, 3):
@@ -203,6 +212,25 @@ def test_spectra_equal_numpy_at_any_length(mixed_series):
     assert constant.count() == 0
 
 
+def test_bins_are_the_same_however_series_are_spread(mixed_series, monkeypatch):
+    _, df = mixed_series
+    for job in (spectral.spectrum_peaks, spectral.principal_frequencies):
+        found = []
+        for limit in (spectral.WHOLE_ROWS, 20):
+            monkeypatch.setattr(spectral, "WHOLE_ROWS", limit)
+            found.append(job(df, ["t24", "t50"]).drop("magnitude").collect())
+            monkeypatch.undo()
+        assert len(found[0]) > 500 and sorted(found[0]) == sorted(found[1])
+
+
+def test_units_of_usual_length_are_shuffled_once(mixed_series):
+    _, df = mixed_series
+    for job in (spectral.principal_reconstruction, spectral.peak_reconstruction, spectral.magnitude_spectrum,
+                spectral.spectrum_peaks, spectral.principal_frequencies, spectral.reconstructed_arrays):
+        plan = job(df, ["t24", "t50"])._jdf.queryExecution().executedPlan().toString()
+        assert plan.split("InMemoryRelation")[0].count("Exchange hashpartitioning") == 1
+
+
 def test_empty_table_has_no_series(spark):
     df = spark.createDataFrame([], "unit_id bigint, time_in_cycles bigint, t24 double")
     for job in (spectral.principal_reconstruction, spectral.peak_reconstruction, spectral.magnitude_spectrum,
