@@ -33,8 +33,9 @@ BOOSTING_PRESETS = {
     "notebook": dict(maxIter=100, stepSize=0.05, maxDepth=4, minInstancesPerNode=5, featureSubsetStrategy="0.7"),
     "warehouse": dict(maxIter=100, stepSize=0.05, maxDepth=3, minInstancesPerNode=5, featureSubsetStrategy="0.7"),
 }
-# Rows that keep a boosting task busy for longer than it takes to start one.
-ROWS_PER_TASK = 50_000
+# Rows that keep a boosting task busy for longer than it takes to start one, up to so many tasks. Every task of the
+# hundreds of jobs in a fit reports to the driver, so larger tables get more rows a task before they get more tasks.
+ROWS_PER_TASK, USUAL_TASKS, MOST_ROWS_PER_TASK = 50_000, 48, 500_000
 # Tuned forest: 30 trees, depth 5, one row per leaf, every feature at each split.
 FOREST_TUNED = dict(numTrees=30, maxDepth=5, minInstancesPerNode=1, featureSubsetStrategy="all")
 # Tuned bagging: 20 bags of 90% rows (with replacement) and 80% features; forests of 100 trees.
@@ -68,10 +69,14 @@ def fit_boosted_trees(train: DataFrame, features: list[str], label: str, seed: i
     return boosted_trees(features, label, seed, **params).fit(by_value(train, [*features, label]))
 
 
+def task_count(rows: int) -> int:
+    """Over how many tasks a fit spreads so many rows."""
+    return max(1, min(-(-rows // ROWS_PER_TASK), USUAL_TASKS), -(-rows // MOST_ROWS_PER_TASK))
+
+
 def by_value(rows: DataFrame, cols: list[str]) -> DataFrame:
     """The given columns in partitions worth a task each, whose rows and order depend on values alone."""
-    partitions = max(1, -(-rows.count() // ROWS_PER_TASK))
-    return rows.select(*cols).repartition(partitions, *cols).sortWithinPartitions(*cols)
+    return rows.select(*cols).repartition(task_count(rows.count()), *cols).sortWithinPartitions(*cols)
 
 
 def random_forest(features: list[str], label: str, seed: int = 42, **params) -> Pipeline:

@@ -202,3 +202,10 @@ def test_bags_depend_on_the_rows_alone(spark, planted):
     drawn = spark.range(100_000).select(models.draws(F.col("id"), 1, 0.9).alias("a"), models.draws(F.col("id"), 2, 0.9).alias("b"))
     mean_a, spread_a, none_a, alike = drawn.agg(F.avg("a"), F.var_samp("a"), F.avg((F.col("a") == 0).cast("int")), F.corr("a", "b")).first()
     assert abs(mean_a - 0.9) < 0.02 and abs(spread_a - 0.9) < 0.03 and abs(none_a - np.exp(-0.9)) < 0.01 and abs(alike) < 0.02
+
+
+def test_large_fits_get_more_rows_a_task_before_more_tasks():
+    from fleetspark.operators.models import task_count
+    assert [task_count(n) for n in (0, 1, 50_001, 1_265_000)] == [1, 1, 2, 26]
+    assert task_count(12_650_000) == 48
+    assert task_count(75_900_000) == 152
