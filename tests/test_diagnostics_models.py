@@ -204,6 +204,25 @@ def test_bags_depend_on_the_rows_alone(spark, planted):
     assert abs(mean_a - 0.9) < 0.02 and abs(spread_a - 0.9) < 0.03 and abs(none_a - np.exp(-0.9)) < 0.01 and abs(alike) < 0.02
 
 
+def test_polynomial_fit_equals_numpy(spark):
+    from fleetspark.operators.polynomial import polynomial_fit
+    rng = np.random.default_rng(5)
+    x = rng.normal(3, 2, (4000, 2))
+    y = 1 + x[:, 0] - x[:, 1] ** 3 + 0.2 * x[:, 0] ** 2 * x[:, 1] ** 2 + rng.normal(0, 1, len(x))
+    df = spark.createDataFrame([(*map(float, row), float(v)) for row, v in zip(x, y)], "a double, b double, y double")
+    z = (x - x.mean(axis=0)) / x.std(axis=0)
+
+    def error(degree):
+        terms = np.column_stack([z[:, 0] ** i * z[:, 1] ** j for i in range(degree + 1) for j in range(degree + 1 - i)])
+        return np.sqrt(np.mean((y - terms @ np.linalg.lstsq(terms, y, rcond=None)[0]) ** 2))
+
+    for degree, n_terms in ((3, 9), (4, 14)):
+        got = polynomial_fit(df.repartition(3), ["a", "b"], "y", degree).first()
+        assert (got["n_terms"], got["n_rows"]) == (n_terms, 4000)
+        assert got["train_rmse"] == pytest.approx(error(degree), rel=1e-6)
+        assert got["linear_train_rmse"] == pytest.approx(error(1), rel=1e-9)
+
+
 def test_large_fits_get_more_rows_a_task_before_more_tasks():
     from fleetspark.operators.models import task_count
     assert [task_count(n) for n in (0, 1, 50_001, 1_265_000)] == [1, 1, 2, 26]
