@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetspark.schemas import READING_COLUMNS
+from fleetspark.session import cut_lineage
+
+SHARED_UNITS = 1_000_000  # 16 MB
 
 
 def unit_last_cycle(df: DataFrame, unit: str = "unit_id", cycle: str = "time_in_cycles",
@@ -20,10 +23,19 @@ def unit_last_cycle(df: DataFrame, unit: str = "unit_id", cycle: str = "time_in_
     return df.groupBy(unit).agg(F.max(cycle).alias(name))
 
 
+def shared_last_cycles(df: DataFrame) -> DataFrame:
+    """Each unit's last cycle, computed once; up to ``SHARED_UNITS`` units go to every task, so that readings joined with them stay where they are."""
+    last = cut_lineage(unit_last_cycle(df))
+    return F.broadcast(last) if last.count() <= SHARED_UNITS else last
+
+
 def rul_labels(df: DataFrame, unit: str = "unit_id", cycle: str = "time_in_cycles",
-               label: str = "rul") -> DataFrame:
-    """Run-to-failure labels: the unit's last cycle minus the reading's cycle."""
-    last = unit_last_cycle(df, unit, cycle, "_last_cycle")
+               label: str = "rul", last: DataFrame | None = None) -> DataFrame:
+    """Run-to-failure labels: the unit's last cycle minus the reading's cycle.
+
+    ``last`` can name the units' last cycles (unit, last_cycle), so that ``df`` is not computed twice.
+    """
+    last = unit_last_cycle(df, unit, cycle, "_last_cycle") if last is None else last.withColumnRenamed("last_cycle", "_last_cycle")
     return (df.join(last, unit, "inner")
             .withColumn(label, (F.col("_last_cycle") - F.col(cycle)).cast("long"))
             .drop("_last_cycle"))
@@ -31,12 +43,12 @@ def rul_labels(df: DataFrame, unit: str = "unit_id", cycle: str = "time_in_cycle
 
 def rul_from_truth(df: DataFrame, truth: DataFrame, unit: str = "unit_id",
                    cycle: str = "time_in_cycles", truth_col: str = "rul",
-                   label: str = "rul") -> DataFrame:
+                   label: str = "rul", last: DataFrame | None = None) -> DataFrame:
     """In-service labels: last observed cycle + true remaining life - cycle.
 
-    Truth is joined by unit key; a unit without truth gets a null label.
+    Truth is joined by unit key; a unit without truth gets a null label. ``last`` as in ``rul_labels``.
     """
-    last = unit_last_cycle(df, unit, cycle, "_last_cycle")
+    last = unit_last_cycle(df, unit, cycle, "_last_cycle") if last is None else last.withColumnRenamed("last_cycle", "_last_cycle")
     per_unit = last.join(truth.select(unit, F.col(truth_col).alias("_truth")), unit, "left")
     return (df.join(per_unit, unit, "inner")
             .withColumn(label, (F.col("_last_cycle") + F.col("_truth") - F.col(cycle)).cast("long"))

@@ -228,3 +228,9 @@ def test_large_fits_get_more_rows_a_task_before_more_tasks():
     assert [task_count(n) for n in (0, 1, 50_001, 1_265_000)] == [1, 1, 2, 26]
     assert task_count(12_650_000) == 48
     assert task_count(75_900_000) == 152
+
+
+def test_diagnostics_leave_readings_where_they_are(spark, sf0001):
+    from fleetspark.plans import modeling
+    plan = modeling.linear_residuals(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
