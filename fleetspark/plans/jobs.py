@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.schemas import REDUCED_COLUMNS
+from fleetspark.session import cut_lineage
 from fleetspark.sources import sinks
 from fleetspark.sources.readers import read_catalog_table
 
@@ -30,8 +31,9 @@ def predict_readings(spark: SparkSession, lines: DataFrame, model_path: str, out
 
     model = models.load_model(model_path)
     features = models.model_features(model)
-    readings = parse_lines(lines).select(*REDUCED_COLUMNS)
-    feats = per_cycle_features(readings)
+    # Both are read more than once, and parsing and denoising cost more than storing.
+    readings = cut_lineage(parse_lines(lines).select(*REDUCED_COLUMNS))
+    feats = cut_lineage(per_cycle_features(readings))
     complete = ml.complete_rows(feats, features)
     scored = models.score_rul(model, complete).select("unit_id", "time_in_cycles", "rul")
     out = (feats.select("unit_id", "time_in_cycles").join(scored, ["unit_id", "time_in_cycles"], "left"))
@@ -47,7 +49,7 @@ def predict_latest(spark: SparkSession, changes: DataFrame, model_path: str, wor
 
     model = models.load_model(model_path)
     features = models.model_features(model)
-    target = merge_changes(changes)
+    target = cut_lineage(merge_changes(changes))
     denoised = spectral.principal_reconstruction(target, SIGNAL_COLUMNS, per_cycle=False)
     sinks.write_parquet(denoised, f"{work}/denoised_target")
     stored = spark.read.parquet(f"{work}/denoised_target")
