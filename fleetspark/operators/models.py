@@ -1,7 +1,7 @@
 """Remaining-life regressors and their evaluation protocols.
 
-Tree models are MLlib estimators. Two estimators MLlib lacks are built here
-from Spark jobs: a bagged ensemble of random forests (row bootstrap and a
+Forests are MLlib estimators, boosted trees come from ``operators.boosting``. Two
+estimators MLlib lacks are built here from Spark jobs: a bagged ensemble of random forests (row bootstrap and a
 feature subset per bag, predictions averaged), and epsilon-insensitive
 support vector regression on random Fourier features of an RBF kernel
 (Rahimi and Recht, 2007), solved by Newton steps on the squared
@@ -18,14 +18,16 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetspark.operators.boosting import BoostedTrees, BoostedTreesModel, task_count
 from fleetspark.operators.ml import fit_least_squares, rmse_value
 from fleetspark.operators.moments import summed_arrays
-from fleetspark.session import ensure_checkpoint_dir, ship_package
+from fleetspark.session import ship_package
 
 # Boosting presets. "saved" is the stored scoring model's recipe and the default.
 BOOSTING_PRESETS = {
@@ -33,9 +35,6 @@ BOOSTING_PRESETS = {
     "notebook": dict(maxIter=100, stepSize=0.05, maxDepth=4, minInstancesPerNode=5, featureSubsetStrategy="0.7"),
     "warehouse": dict(maxIter=100, stepSize=0.05, maxDepth=3, minInstancesPerNode=5, featureSubsetStrategy="0.7"),
 }
-# Rows that keep a boosting task busy for longer than it takes to start one, up to so many tasks. Every task of the
-# hundreds of jobs in a fit reports to the driver, so larger tables get more rows a task before they get more tasks.
-ROWS_PER_TASK, USUAL_TASKS, MOST_ROWS_PER_TASK = 50_000, 48, 500_000
 # Tuned forest: 30 trees, depth 5, one row per leaf, every feature at each split.
 FOREST_TUNED = dict(numTrees=30, maxDepth=5, minInstancesPerNode=1, featureSubsetStrategy="all")
 # Tuned bagging: 20 bags of 90% rows (with replacement) and 80% features; forests of 100 trees.
@@ -48,30 +47,12 @@ def _assembled(features: list[str], out: str = "features") -> VectorAssembler:
     return VectorAssembler(inputCols=features, outputCol=out, handleInvalid="error")
 
 
-def boosted_trees(features: list[str], label: str, seed: int = 42, preset: str = "saved", **overrides) -> Pipeline:
-    params = {**BOOSTING_PRESETS[preset], **overrides}
-    gbt = GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
-                       lossType="squared", seed=seed, **params)
-    return Pipeline(stages=[_assembled(features), gbt])
+def boosted_trees(features: list[str], label: str, seed: int = 42, preset: str = "saved", **overrides) -> BoostedTrees:
+    return BoostedTrees(features, label, seed, **{**BOOSTING_PRESETS[preset], **overrides})
 
 
-def fit_boosted_trees(train: DataFrame, features: list[str], label: str, seed: int = 42, **params) -> PipelineModel:
-    """Fit boosted trees on partitions worth a task each, with a checkpoint folder at hand.
-
-    Boosting runs several jobs for every round, so the tasks of near-empty partitions would
-    take most of its time. Each round's residuals build on those of the round before; MLlib
-    cuts that chain every ten rounds, but only if the session has a checkpoint folder.
-
-    MLlib picks split candidates from a sample by row position. Rows are therefore dealt and
-    sorted by their values, so that the same rows give the same model wherever they come from.
-    """
-    ensure_checkpoint_dir(train.sparkSession)
-    return boosted_trees(features, label, seed, **params).fit(by_value(train, [*features, label]))
-
-
-def task_count(rows: int) -> int:
-    """Over how many tasks a fit spreads so many rows."""
-    return max(1, min(-(-rows // ROWS_PER_TASK), USUAL_TASKS), -(-rows // MOST_ROWS_PER_TASK))
+def fit_boosted_trees(train: DataFrame, features: list[str], label: str, seed: int = 42, **params) -> BoostedTreesModel:
+    return boosted_trees(features, label, seed, **params).fit(train)
 
 
 def by_value(rows: DataFrame, cols: list[str]) -> DataFrame:
@@ -356,17 +337,23 @@ def cross_validate(kind: str, train: DataFrame, test: DataFrame, features: list[
                                parallelism)[0]
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+def save_model(model: BoostedTreesModel | PipelineModel, path: str) -> None:
+    if isinstance(model, BoostedTreesModel):
+        model.save(SparkSession.active(), path)
+    else:
+        model.write().overwrite().save(path)
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str) -> BoostedTreesModel | PipelineModel:
+    try:
+        return BoostedTreesModel.load(SparkSession.active(), path)
+    except AnalysisException:  # no boosted trees there
+        return PipelineModel.load(path)
 
 
-def model_features(model: PipelineModel) -> list[str]:
-    """The feature list stored with a pipeline (its assembler's input columns)."""
-    return list(model.stages[0].getInputCols())
+def model_features(model: BoostedTreesModel | PipelineModel) -> list[str]:
+    """The feature list stored with a model."""
+    return list(model.features if isinstance(model, BoostedTreesModel) else model.stages[0].getInputCols())
 
 
 def score_rul(model, df: DataFrame, name: str = "rul") -> DataFrame:
