@@ -145,10 +145,12 @@ def mixed_series(spark):
     return series, df.repartition(5).cache()
 
 
-@pytest.fixture(params=[spectral.WHOLE_ROWS, 2], ids=["whole", "spread"])
+@pytest.fixture(params=[(spectral.WHOLE_ROWS, spectral.SERIES_ROWS), (2, spectral.SERIES_ROWS), (2, 2), (10, 50)],
+                ids=["whole", "by signal", "spread", "mixed"])
 def whole_rows(request, monkeypatch):
-    """Up to how many rows a unit's series stay in one task."""
-    monkeypatch.setattr(spectral, "WHOLE_ROWS", request.param)
+    """Up to how many rows a unit's series stay in one task, all together or each by itself."""
+    monkeypatch.setattr(spectral, "WHOLE_ROWS", request.param[0])
+    monkeypatch.setattr(spectral, "SERIES_ROWS", request.param[1])
 
 
 @pytest.mark.usefixtures("whole_rows")
@@ -216,11 +218,12 @@ def test_bins_are_the_same_however_series_are_spread(mixed_series, monkeypatch):
     _, df = mixed_series
     for job in (spectral.spectrum_peaks, spectral.principal_frequencies):
         found = []
-        for limit in (spectral.WHOLE_ROWS, 20):
+        for limit, longer in ((spectral.WHOLE_ROWS, spectral.SERIES_ROWS), (20, 20), (20, spectral.SERIES_ROWS)):
             monkeypatch.setattr(spectral, "WHOLE_ROWS", limit)
+            monkeypatch.setattr(spectral, "SERIES_ROWS", longer)
             found.append(job(df, ["t24", "t50"]).drop("magnitude").collect())
             monkeypatch.undo()
-        assert len(found[0]) > 500 and sorted(found[0]) == sorted(found[1])
+        assert len(found[0]) > 500 and sorted(found[0]) == sorted(found[1]) == sorted(found[2])
 
 
 def test_units_of_usual_length_are_shuffled_once(mixed_series):
