@@ -193,6 +193,16 @@ def test_newest_values_and_arrays_equal_the_rows(mixed_series):
             assert newest[unit][f"principal_recon_{name}"] == pytest.approx(expected[-1], abs=1e-8)
 
 
+@pytest.mark.usefixtures("whole_rows")
+def test_kept_columns_stand_beside_their_own_cycles(mixed_series):
+    series, df = mixed_series
+    rows = spectral.principal_reconstruction(df.where("unit_id > 7"), ["t24"], keep=["t50"]).collect()
+    assert len(rows) == sum(len(x["t24"]) for unit, x in series.items() if unit > 7)
+    for r in rows:
+        expected = series[r["unit_id"]]["t50"][(r["time_in_cycles"] - 1) // 3]
+        assert r["t50"] == pytest.approx(expected, nan_ok=True)
+
+
 @pytest.mark.usefixtures("whole_rows")
 def test_spectra_equal_numpy_at_any_length(mixed_series):
     series, df = mixed_series
