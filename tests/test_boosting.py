@@ -55,3 +55,23 @@ def test_missing_feature_is_an_error(spark):
     df = spark.createDataFrame([(1.0, 1.0), (None, 2.0)], "a double, y double")
     with pytest.raises(Exception, match="missing values"):
         models.boosted_trees(["a"], "y", maxIter=1).fit(df)
+
+
+def test_many_fits_start_no_more_jobs_than_one(spark, steps):
+    df, _, _ = steps
+    folded = df.withColumn("fold", F.pmod(F.xxhash64("c"), F.lit(3)).cast("int"))
+    configs = [{"kind": "boosted_trees", "maxIter": 10, "stepSize": rate} for rate in (0.05, 0.1)]
+
+    def jobs(run):
+        last = max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=0)
+        result = run()
+        return result, max(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - last
+
+    def one():
+        return models.boosted_trees(["a", "b", "c"], "y", maxIter=10, stepSize=0.1).fit(folded.where("fold != 2"))
+
+    def many():
+        return models.cross_validate_many(configs, folded, df, ["a", "b", "c"], "y", folds=3)
+    (model, single), (scores, all_) = jobs(one), jobs(many)
+    assert all_ < 3 * single
+    assert scores[1]["test_rmse"] == pytest.approx(models.rmse_value(model.transform(df), "y"), rel=1e-9)
